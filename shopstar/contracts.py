@@ -6,26 +6,61 @@ kept here as data so that loaders, validators and tests share one definition.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(),
+    "decimal(10,2)": DecimalType(10, 2),
+    "decimal(12,2)": DecimalType(12, 2),
+}
+
+
+def schema(spec: str) -> StructType:
+    """A nullable schema from ``"name type, name type, ..."`` with the types above.
+
+    Built without a Spark session, so the contracts import anywhere.
+    """
+    fields = []
+    for part in spec.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 # --------------------------------------------------------------- source
-CATEGORIES = StructType.fromDDL(
+CATEGORIES = schema(
     "category_id bigint, category_name string, description string, "
     "parent_category_id bigint, created_date timestamp_ntz"
 )
-PRODUCTS = StructType.fromDDL(
+PRODUCTS = schema(
     "product_id bigint, product_name string, category_id bigint, unit_price decimal(10,2), "
     "stock_quantity int, updated_date timestamp_ntz"
 )
-CUSTOMERS = StructType.fromDDL(
+CUSTOMERS = schema(
     "customer_id bigint, first_name string, last_name string, email string, city string, "
     "state string, country string, registration_date date, updated_date timestamp_ntz"
 )
-ORDER_HEADERS = StructType.fromDDL(
+ORDER_HEADERS = schema(
     "order_id bigint, customer_id bigint, order_date date, total_amount decimal(12,2), "
     "order_status string, last_modified_date timestamp_ntz"
 )
-ORDER_ITEMS = StructType.fromDDL(
+ORDER_ITEMS = schema(
     "order_item_id bigint, order_id bigint, product_id bigint, quantity int, "
     "unit_price decimal(10,2), item_total decimal(12,2)"
 )
@@ -111,7 +146,7 @@ CUSTOMER_FILE_COLUMNS = (
 def text_schema(columns: tuple[str, ...], with_file: bool = True) -> StructType:
     """All-text schema of a headed CSV drop, optionally with its file name."""
     cols = list(columns) + (["file_name"] if with_file else [])
-    return StructType.fromDDL(", ".join(f"{c} string" for c in cols))
+    return schema(", ".join(f"{c} string" for c in cols))
 
 
 ORDER_FILES = text_schema(ORDER_FILE_COLUMNS)
@@ -122,16 +157,16 @@ CUSTOMER_FILES = text_schema(CUSTOMER_FILE_COLUMNS)
 ORDER_STATUSES = ("pending", "completed", "shipped", "cancelled")
 
 # --------------------------------------------------------------- control
-SOURCE_CONFIG = StructType.fromDDL(
+SOURCE_CONFIG = schema(
     "source_id bigint, source_name string, source_type string, file_path string, "
     "table_name string, load_type string, watermark_column string, merge_key string, "
     "created_date timestamp_ntz, updated_date timestamp_ntz, is_active boolean"
 )
-WATERMARKS = StructType.fromDDL(
+WATERMARKS = schema(
     "watermark_id bigint, source_id bigint, watermark_column string, "
     "last_watermark_value string, current_watermark_value string, load_date timestamp_ntz"
 )
-RUN_EVENTS = StructType.fromDDL(
+RUN_EVENTS = schema(
     "execution_id bigint, pipeline_run_id string, pipeline_name string, activity_name string, "
     "source_id bigint, event_type string, status string, rows_processed bigint, "
     "rows_failed bigint, error_message string, event_time timestamp_ntz"
