@@ -12,11 +12,20 @@ points the reports at :func:`shopstar.plans.warehouse.load_star` instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopstar.plans import quality, reports, warehouse
+from shopstar.plans import history as history_plans
+from shopstar.plans import ingest, quality, reports, runlog, warehouse
+from shopstar.sources import drops
 from shopstar.sources.lake import Lake
-from shopstar.sources.tables import load_source
+from shopstar.sources.tables import load_source, read_table
+
+
+def _lake(spark: SparkSession, root: str) -> Lake:
+    return Lake.for_source(spark, root)
 
 
 def _star(spark: SparkSession, root: str) -> warehouse.Star:
@@ -28,37 +37,37 @@ def _star(spark: SparkSession, root: str) -> warehouse.Star:
 def category_dim(spark: SparkSession, root: str) -> DataFrame:
     """Load the category dimension and store it, replacing the previous version."""
     src = load_source(spark, root)
-    return Lake(spark).replace(warehouse.category_dim(src.categories), "category_dim")
+    return _lake(spark, root).replace(warehouse.category_dim(src.categories), "category_dim")
 
 
 def product_dim(spark: SparkSession, root: str) -> DataFrame:
     """Load the product dimension (category name copied on) and store it."""
     src = load_source(spark, root)
-    return Lake(spark).replace(warehouse.product_dim(src.products, src.categories), "product_dim")
+    return _lake(spark, root).replace(warehouse.product_dim(src.products, src.categories), "product_dim")
 
 
 def customer_dim(spark: SparkSession, root: str) -> DataFrame:
     """Load the customer dimension (missing locations read Unknown) and store it."""
     src = load_source(spark, root)
-    return Lake(spark).replace(warehouse.customer_dim(src.customers), "customer_dim")
+    return _lake(spark, root).replace(warehouse.customer_dim(src.customers), "customer_dim")
 
 
 def order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Build the order-line fact and store it laid out by order month."""
     src = load_source(spark, root)
-    stored = warehouse.write_order_facts(Lake(spark), warehouse.order_facts(src))
+    stored = warehouse.write_order_facts(_lake(spark, root), warehouse.order_facts(src))
     return stored.select(*warehouse.FACT_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Write the whole star; one row per table with its row count."""
-    return warehouse.build_warehouse(spark, load_source(spark, root), Lake(spark))
+    return warehouse.build_warehouse(spark, load_source(spark, root), _lake(spark, root))
 
 
 def layout_order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact partitioned by order month, date-sorted in files; read it back."""
     src = load_source(spark, root)
-    return warehouse.write_order_facts(Lake(spark), warehouse.order_facts(src), "order_facts_by_month")
+    return warehouse.write_order_facts(_lake(spark, root), warehouse.order_facts(src), "order_facts_by_month")
 
 
 # --------------------------------------------------------------- quality
@@ -219,3 +228,196 @@ def approx_line_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def report_revenue_agreement(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_revenue_agreement(spark, _star(spark, root))
+
+
+# ------------------------------------------------------------- ingestion
+#
+# How this deployment wires its sources: the order drops are source 1, the
+# customer snapshots source 2 and the product drops source 3 of source_config.
+
+ORDER_SOURCE = 1
+CUSTOMER_SOURCE = 2
+PRODUCT_SOURCE = 3
+LOAD_TIME = dt.datetime(2025, 1, 1)
+REFRESH_BOOKMARK = dt.datetime(2024, 12, 1)
+EXTRACT_DATE = dt.date(2025, 1, 1)
+
+
+def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def active_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Sources a load run processes: every active configured source."""
+    return ingest.active_sources(_raw(spark, root, "source_config"))
+
+
+def parse_order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order drop rows with their file, drop date and parse flag."""
+    return ingest.parse_order_files(_raw(spark, root, "order_files"))
+
+
+def quarantine_order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and reasons of every order drop row; bad rows go to a quarantine table."""
+    checked = ingest.check_order_rows(_raw(spark, root, "order_files"))
+    lake = _lake(spark, root)
+    lake.replace(checked.where(~F.col("is_valid")), "quarantine_web_orders")
+    return ingest.quarantine_view(checked)
+
+
+def data_quality_log(spark: SparkSession, root: str) -> DataFrame:
+    """One quality-log row per order drop file, appended to the quality log."""
+    config = ingest.source_row(_raw(spark, root, "source_config"), ORDER_SOURCE)
+    checked = ingest.check_order_rows(_raw(spark, root, "order_files"))
+    now = dt.datetime.now().replace(microsecond=0)
+    log = ingest.data_quality_log(checked, ORDER_SOURCE, config["table_name"], now)
+    return _lake(spark, root).write_batch(log, "etl_data_quality_log", now.strftime("%Y%m%d%H%M%S"))
+
+
+def full_load_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the bronze customer table with the newest full snapshot."""
+    config = ingest.source_row(_raw(spark, root, "source_config"), CUSTOMER_SOURCE)
+    snapshot = ingest.latest_snapshot(_raw(spark, root, "customer_files"))
+    return ingest.full_load(_lake(spark, root), snapshot, config["table_name"])
+
+
+def _incremental(spark: SparkSession, root: str, source_id: int, drop_table: str) -> DataFrame:
+    config = ingest.source_row(_raw(spark, root, "source_config"), source_id)
+    watermarks = _raw(spark, root, "watermarks")
+    bookmark = ingest.stored_bookmark(watermarks, source_id)
+    column = config["watermark_column"]
+    batch = ingest.changed_after(_raw(spark, root, drop_table), column, bookmark)
+    lake = _lake(spark, root)
+    written = ingest.append_batch(lake, batch, config["table_name"], ingest.batch_id_for(bookmark))
+    state = ingest.advance_watermarks(watermarks, [ingest.batch_maximum(written, column, source_id)], LOAD_TIME)
+    lake.replace(state, "etl_watermark")
+    return written
+
+
+def incremental_load_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Append the order drop rows changed after the order bookmark; then move the bookmark."""
+    return _incremental(spark, root, ORDER_SOURCE, "order_files")
+
+
+def incremental_load_products(spark: SparkSession, root: str) -> DataFrame:
+    """Append the product drop rows changed after the product bookmark; then move the bookmark."""
+    return _incremental(spark, root, PRODUCT_SOURCE, "product_files")
+
+
+def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """The bookmark state after loading every active incremental source."""
+    config = _raw(spark, root, "source_config")
+    watermarks = _raw(spark, root, "watermarks")
+    tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
+    maxima = []
+    for s in ingest.active_sources(config).where(F.upper("load_type") == "INCREMENTAL").collect():
+        name = ingest.drop_table_for(s["file_path"], tables)
+        if name is None:
+            continue
+        bookmark = ingest.stored_bookmark(watermarks, s["source_id"])
+        batch = ingest.changed_after(tables[name], s["watermark_column"], bookmark)
+        maxima.append(ingest.batch_maximum(batch, s["watermark_column"], s["source_id"]))
+    state = ingest.advance_watermarks(watermarks, maxima, LOAD_TIME)
+    return _lake(spark, root).replace(state, "etl_watermark")
+
+
+def merge_latest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The silver order table: newest valid version of every order."""
+    checked = ingest.check_order_rows(_raw(spark, root, "order_files"))
+    merged = ingest.merge_latest_orders(checked.where("is_valid"))
+    return _lake(spark, root).replace(merged, "silver_web_orders")
+
+
+def merge_latest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The silver product table: newest version of every product."""
+    merged = ingest.merge_latest_products(_raw(spark, root, "product_files"))
+    return _lake(spark, root).replace(merged, "silver_catalog_products")
+
+
+def assign_category_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive keys for the category names of the product drops."""
+    return ingest.assign_category_keys(_raw(spark, root, "product_files"))
+
+
+def conform_csv_products(spark: SparkSession, root: str) -> DataFrame:
+    """Silver products in the order-entry shape with generated category keys."""
+    raw = _raw(spark, root, "product_files")
+    return ingest.conform_csv_products(ingest.merge_latest_products(raw), ingest.assign_category_keys(raw))
+
+
+def conform_csv_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The newest customer snapshot in the order-entry customer shape."""
+    return ingest.conform_csv_customers(ingest.latest_snapshot(_raw(spark, root, "customer_files")))
+
+
+def conform_csv_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders as order-entry headers with one line each."""
+    checked = ingest.check_order_rows(_raw(spark, root, "order_files"))
+    return ingest.conform_csv_orders(ingest.merge_latest_orders(checked.where("is_valid")))
+
+
+def missed_late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Order changes a once-per-day bookmark load would skip."""
+    bookmark = ingest.stored_bookmark(_raw(spark, root, "watermarks"), ORDER_SOURCE)
+    return ingest.missed_late_changes(_raw(spark, root, "order_files"), "last_modified_date", bookmark)
+
+
+def resume_order_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily bookmark load for every drop day not yet loaded; all loaded rows."""
+    bookmark = ingest.stored_bookmark(_raw(spark, root, "watermarks"), ORDER_SOURCE)
+    return ingest.resume_order_ingest(_lake(spark, root), _raw(spark, root, "order_files"), bookmark)
+
+
+def ingest_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Configured load run over every active CSV source."""
+    tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
+    return ingest.ingest_sources(
+        _lake(spark, root), _raw(spark, root, "source_config"), _raw(spark, root, "watermarks"), tables,
+        as_of=LOAD_TIME, run_id="20250101000000",
+    )
+
+
+# ------------------------------------------------------------- run log
+
+def execution_log(spark: SparkSession, root: str) -> DataFrame:
+    """One execution-log row per run with a start event."""
+    return runlog.execution_log(_raw(spark, root, "run_events"))
+
+
+def run_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and row counts per source and final status."""
+    return runlog.run_status_summary(runlog.execution_log(_raw(spark, root, "run_events")))
+
+
+# ------------------------------------------------------------- history
+
+def scd2_product_history(spark: SparkSession, root: str) -> DataFrame:
+    """List-price history of every product, stored as a new version of the product history."""
+    history = history_plans.product_price_history(_raw(spark, root, "product_files"))
+    return _lake(spark, root).replace(history, "product_dim_history")
+
+
+def scd2_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Region and email history of every customer, stored as a new version of the customer history."""
+    history = history_plans.customer_contact_history(_raw(spark, root, "customer_files"))
+    return _lake(spark, root).replace(history, "customer_dim_history")
+
+
+# --------------------------------------------------- refresh and export
+
+def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fact as of the bookmark, then rewrite only the months of orders changed since."""
+    src = load_source(spark, root)
+    lake = _lake(spark, root)
+    before = src.order_headers.where(F.col("last_modified_date") <= F.lit(REFRESH_BOOKMARK))
+    warehouse.load_live_facts(lake, warehouse.order_facts(src, headers=before))
+    refreshed = warehouse.refresh_order_facts(lake, src, REFRESH_BOOKMARK)
+    return refreshed.select(*warehouse.FACT_COLUMNS)
+
+
+def export_order_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Export the fact as a dated, headed CSV extract and read it back."""
+    src = load_source(spark, root)
+    path = _lake(spark, root).path(f"exports/order_facts/run_date={EXTRACT_DATE.isoformat()}")
+    drops.write_csv_drop(warehouse.order_facts(src), path)
+    return spark.read.option("header", True).schema(warehouse.FACT_SCHEMA).csv(path)

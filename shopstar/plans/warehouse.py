@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.contracts import schema
 from shopstar.functions import date_key, day_name, month_name, week_number, year_month
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import Source
@@ -30,6 +31,10 @@ FACT_COLUMNS = (
     "order_fact_id", "order_id", "product_id", "customer_id", "date_id", "category_id",
     "quantity", "unit_price", "total_amount", "order_status",
 )
+FACT_SCHEMA = schema(
+    "order_fact_id bigint, order_id bigint, product_id bigint, customer_id bigint, date_id int, "
+    "category_id bigint, quantity int, unit_price decimal(10,2), total_amount decimal(12,2), order_status string"
+)
 
 
 def _as_date(value) -> dt.date:
@@ -268,3 +273,56 @@ def build_warehouse(spark: SparkSession, src: Source, lake: Lake, as_of=DEFAULT_
     }
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ----------------------------------------------------- incremental refresh
+
+def _overwrite_periods(facts: DataFrame, path: str) -> None:
+    """Replace the month folders present in ``facts`` under ``path``; others stay."""
+    (facts.repartition("period").sortWithinPartitions("date_id", "customer_id", "product_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(path))
+
+
+def load_live_facts(lake: Lake, facts: DataFrame, name: str = "order_facts_live") -> None:
+    """First load of the month-partitioned live fact table (replaces all of it)."""
+    (with_period(facts).repartition("period").sortWithinPartitions("date_id", "customer_id", "product_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("period").parquet(lake.path(name)))
+
+
+def refresh_order_facts(lake: Lake, src: Source, bookmark, name: str = "order_facts_live",
+                        state: str = "order_facts_bookmark") -> DataFrame:
+    """Rewrite only the fact rows of orders changed after ``bookmark``.
+
+    Changed orders are rebuilt from their current lines. Only the month
+    folders holding a changed order's old or new rows are rewritten: their
+    new content (unchanged rows of the month plus rebuilt rows) is staged as
+    a lake version first, then swapped in with dynamic partition overwrite,
+    so the live table is never read and overwritten by one plan. If a month
+    would end up empty the whole table is rewritten instead, because an
+    empty month cannot replace a folder. The new bookmark is stored after
+    the data.
+    """
+    spark = src.order_headers.sparkSession
+    path = lake.path(name)
+    live = spark.read.parquet(path)
+    changed = src.order_headers.where(F.col("last_modified_date") > F.lit(_as_timestamp(bookmark)))
+    changed_ids = changed.select("order_id")
+    rebuilt = with_period(order_facts(src, headers=changed))
+    old_of_changed = live.join(changed_ids, "order_id", "left_semi")
+    affected = [r[0] for r in rebuilt.select("period").union(old_of_changed.select("period")).distinct().collect()]
+    if affected:
+        kept = live.where(F.col("period").isin(affected)).join(changed_ids, "order_id", "left_anti")
+        staged = lake.replace(kept.unionByName(rebuilt.select(*live.columns)), name + "_staging")
+        filled = {r[0] for r in staged.select("period").distinct().collect()}
+        if filled == set(affected):
+            _overwrite_periods(staged, path)
+        else:
+            untouched = live.where(~F.col("period").isin(affected))
+            whole = lake.replace(untouched.unionByName(staged.select(*untouched.columns)), name + "_rebuild")
+            (whole.repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("period").parquet(path))
+    newest = src.order_headers.agg(F.max("last_modified_date").alias("bookmark"))
+    lake.replace(newest, state)
+    return spark.read.parquet(path)

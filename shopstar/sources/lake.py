@@ -16,6 +16,8 @@ shared storage on a cluster.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 
@@ -67,6 +69,22 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def child(self, name: str) -> "Lake":
+        """A lake in a sub-folder, for example one per source environment."""
+        return Lake(self.spark, self.path(name))
+
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_root: str) -> "Lake":
+        """The lake of the tables loaded from ``source_root``.
+
+        Each source folder gets its own sub-folder (its name plus a short hash
+        of its path), so bookmarks, checkpoints and tables of one environment
+        never mix with another's.
+        """
+        tail = re.sub(r"[^A-Za-z0-9_.-]", "_", source_root.rstrip("/").rsplit("/", 1)[-1]) or "root"
+        digest = hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:8]
+        return cls(spark).child(f"{tail}-{digest}")
+
     # ------------------------------------------------------------ versions
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
