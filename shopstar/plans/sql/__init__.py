@@ -1,17 +1,23 @@
-"""Reference SQL for DuckDB that states what several jobs return.
+"""Reference SQL for DuckDB that states what many jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of the same name over
-the source tables, registered as views under their own names. Files whose
-first line is ``-- uses: star`` continue the common table expressions of
-``star.sql`` (calendar, dimensions and fact). The test suite compares every
-job that has such a file with DuckDB's answer.
+the source tables, registered as views under their own names. A file whose
+first line is ``-- uses: <prelude>`` continues the common table expressions
+of ``<prelude>.sql``: ``star`` (calendar, dimensions and fact),
+``order_checks`` (parsed and checked order drops), ``product_parse`` (parsed
+product drops, category keys and the merged products) and ``order_bookmarks``
+(order drops beside their day's bookmark). The test suite compares every job
+that has such a file with DuckDB's answer.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_STAR_MARK = "-- uses: star"
+PRELUDES = ("star", "order_checks", "product_parse", "order_bookmarks")
+# Columns whose value is the run time, so no fixed answer exists for them.
+UNFIXED_COLUMNS = {"data_quality_log": ("execution_date",)}
+_MARK = "-- uses:"
 
 
 def _read(name: str) -> str:
@@ -23,7 +29,7 @@ def available() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name != "star.sql"
+        if p.name.endswith(".sql") and p.name[:-4] not in PRELUDES
     )
 
 
@@ -31,6 +37,7 @@ def reference_sql(name: str) -> str:
     """The complete DuckDB query for ``name``."""
     body = _read(name)
     first, _, rest = body.partition("\n")
-    if first.strip() == _STAR_MARK:
-        return _read("star") + "\n" + rest
+    if first.strip().startswith(_MARK):
+        prelude = first.strip()[len(_MARK):].strip()
+        return _read(prelude) + "\n" + rest
     return body

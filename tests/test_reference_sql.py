@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shopstar import jobs
-from shopstar.plans.sql import available, reference_sql
-from tests.conftest import duck, rows_of, spark_rows
+from shopstar.plans.sql import UNFIXED_COLUMNS, available, reference_sql
+from tests.conftest import duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -18,5 +18,9 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     expected = con.execute(reference_sql(name))
-    assert [c.lower() for c in df.columns] == [d[0].lower() for d in expected.description]
-    assert spark_rows(df) == rows_of(expected.fetchall())
+    names = [d[0].lower() for d in expected.description]
+    assert [c.lower() for c in df.columns] == names
+    keep = [i for i, c in enumerate(names) if c not in UNFIXED_COLUMNS.get(name, ())]
+    got = [tuple(r[i] for i in keep) for r in df.collect()]
+    want = [tuple(r[i] for i in keep) for r in expected.fetchall()]
+    assert rows_of(got) == rows_of(want)
