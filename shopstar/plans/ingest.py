@@ -210,6 +210,14 @@ SILVER_ORDER_COLUMNS = (
 _DAILY_SCHEMA = contracts.schema(", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", drop_date date")
 
 
+def silver_order_schema():
+    return contracts.schema(
+        "order_id bigint, customer_id bigint, product_id bigint, order_date timestamp_ntz, quantity int, "
+        "unit_price decimal(10,2), order_amount decimal(12,2), order_status string, "
+        "last_modified_date timestamp_ntz, file_name string"
+    )
+
+
 def merge_latest_orders(valid: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Newest valid version of each order: latest change time, then later drop date.
 

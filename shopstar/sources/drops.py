@@ -56,7 +56,7 @@ def read_csv_drop(spark: SparkSession, pattern: str, columns: tuple[str, ...], r
     """
     path = expand_template(pattern, run_date)
     schema = contracts.text_schema(columns, with_file=False)
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    df = csv_reader(spark.read).schema(schema).csv(path)
     full = F.col("_metadata.file_path")
     if root:
         name = F.regexp_replace(full, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
@@ -65,16 +65,47 @@ def read_csv_drop(spark: SparkSession, pattern: str, columns: tuple[str, ...], r
     return df.withColumn("file_name", name)
 
 
+# A null marker that never occurs in text. With it, a quoted empty field ("")
+# reads back as an empty string and only an unquoted empty field as NULL;
+# Spark's default marker ("") would turn both into NULL.
+NULL_MARKER = "\u0001"
+
+
+def csv_reader(reader):
+    """Headed CSV read as text exactly as written, with a declared schema."""
+    return (
+        reader.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARKER)
+    )
+
+
 def write_csv_drop(df: DataFrame, path: str) -> str:
     """Write rows as headed CSV files into one folder, replacing that folder.
 
     Used for dated extracts: one folder per run date, so a rerun for the same
     date replaces its own files and nothing else.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    csv_writer(df.write.mode("overwrite")).csv(path)
     return path
 
 
+def csv_writer(writer):
+    """Headed CSV that keeps every value's text as is.
+
+    Spark's CSV writer trims values by default, which would turn ``' pending'``
+    into ``'pending'``; empty strings stay quoted so they read back as empty,
+    not NULL.
+    """
+    return (
+        writer.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 # -------------------------------------------------------------- parsing
 
 def _flag(raw: Column, parsed: Column) -> Column:
@@ -185,6 +216,8 @@ def as_text_schema(df: DataFrame, schema: StructType) -> DataFrame:
 __all__ = [
     "as_text_schema",
     "change_time",
+    "csv_reader",
+    "csv_writer",
     "expand_template",
     "order_rules",
     "parse_customer_rows",

@@ -98,6 +98,9 @@ class Lake:
         v = self.versions(name)
         return f"{self.path(name)}/{v[-1]}" if v else None
 
+    def path_exists(self, path: str) -> bool:
+        return path_exists(self.spark, path)
+
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
