@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.plans import history as history_plans
-from shopstar.plans import ingest, quality, reports, runlog, warehouse
+from shopstar.plans import ingest, medallion, quality, reports, runlog, warehouse
 from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source, read_table
@@ -421,3 +421,19 @@ def export_order_extract(spark: SparkSession, root: str) -> DataFrame:
     path = _lake(spark, root).path(f"exports/order_facts/run_date={EXTRACT_DATE.isoformat()}")
     drops.write_csv_drop(warehouse.order_facts(src), path)
     return spark.read.option("header", True).schema(warehouse.FACT_SCHEMA).csv(path)
+
+
+def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw drops through bronze, silver and the conformed source to the gold star."""
+    tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
+    return medallion.medallion_refresh(
+        _lake(spark, root).child("medallion"), _raw(spark, root, "source_config"), _raw(spark, root, "watermarks"),
+        tables, _raw(spark, root, "categories"), LOAD_TIME, "20250101000000",
+    )
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Category rows made from the product drops, with the omitted dimension columns defaulted."""
+    keys = ingest.assign_category_keys(_raw(spark, root, "product_files"))
+    rows = keys.select(F.col("category_key").alias("category_id"), "category_name")
+    return ingest.apply_defaults(rows, "category_dim", LOAD_TIME)

@@ -447,6 +447,22 @@ def quarantine_customers(raw: DataFrame) -> DataFrame:
     return drops.with_reasons(parsed, {"missing_customer_id": F.col("customer_id").isNull()})
 
 
+def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+    """Add the declared defaults for columns ``df`` omits; explicit NULLs stay NULL.
+
+    Defaults are 0, ``pending``, true or the load clock (``as_of``), as the
+    order-entry schema declares them; columns already present are untouched.
+    """
+    out = df
+    for column, (type_name, value) in contracts.COLUMN_DEFAULTS.get(table, {}).items():
+        if column in df.columns:
+            continue
+        if value == "clock":
+            value = _ts(as_of).date() if type_name == "date" else _ts(as_of)
+        out = out.withColumn(column, F.lit(value).cast(type_name))
+    return out
+
+
 def run_event_rows(spark: SparkSession, events: list[tuple]) -> DataFrame:
     return spark.createDataFrame(events, contracts.RUN_EVENTS)
 
@@ -563,6 +579,7 @@ __all__ = [
     "active_sources",
     "advance_watermarks",
     "append_batch",
+    "apply_defaults",
     "assign_category_keys",
     "batch_id_for",
     "batch_maximum",

@@ -202,9 +202,17 @@ class Star:
     product_dim: DataFrame
     customer_dim: DataFrame
     order_facts: DataFrame
+    calendar_days: int | None = None
 
     def calendar(self) -> DataFrame:
-        return F.broadcast(self.date_dim)
+        """The calendar for joins: broadcast when its known day count is within the bound.
+
+        A calendar of unknown size (read from storage) is left to the planner,
+        which broadcasts it when its measured size is small.
+        """
+        if self.calendar_days is not None and self.calendar_days <= MAX_BROADCAST_DAYS:
+            return F.broadcast(self.date_dim)
+        return self.date_dim
 
 
 def build_star(spark: SparkSession, src: Source, as_of=DEFAULT_AS_OF,
@@ -216,6 +224,7 @@ def build_star(spark: SparkSession, src: Source, as_of=DEFAULT_AS_OF,
         product_dim=product_dim(src.products, src.categories, as_of),
         customer_dim=customer_dim(src.customers, as_of),
         order_facts=order_facts(src),
+        calendar_days=(_as_date(end) - _as_date(start)).days + 1,
     )
 
 
