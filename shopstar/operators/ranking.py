@@ -5,7 +5,9 @@ rows are range-partitioned on the ranked value instead: equal values always
 land in the same range bucket, so ties never straddle buckets. Each bucket is
 ranked on its own, and every bucket's ranks are shifted by the row count (and
 the distinct-value count, for dense ranks) of all buckets before it. The only
-single-task step sees one row per bucket.
+single-task step sees one row per bucket. A bucket holding one huge tie group
+is still one task, but a sort of one column pair with spill, never a gather
+to the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstar.sources.lake import use_checkpoint_dir
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -36,7 +40,11 @@ def global_ranks(
     value = F.col(value_col)
     order = value.desc_nulls_last() if descending else value.asc_nulls_last()
     n = _bucket_count(df, buckets)
-    bucketed = df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id())
+    # Bucket sizes and in-bucket ranks must see the same bucket of every row, so
+    # the bucketed rows are materialized once in the shared checkpoint folder
+    # rather than range-sampled again by each branch.
+    use_checkpoint_dir(df.sparkSession)
+    bucketed = df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
     sizes = bucketed.groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -522,14 +522,20 @@ def ingest_sources(
     as_of = _ts(as_of) if as_of is not None else dt.datetime.now().replace(microsecond=0)
     run_id = run_id or as_of.strftime("%Y%m%d%H%M%S")
     chosen = active_sources(config, source_id).where(F.upper(F.trim("source_type")) == "CSV").collect()
-    event_seq = [0]
+    pending: list[tuple] = []
+    flushed = [0]
 
     def log(sid, activity, kind, status, processed=None, failed=None, error=None):
-        event_seq[0] += 1
         execution_id = int(run_id[-9:]) * 1000 + (sid or 0) * 10 + (1 if activity == "load_bronze" else 2)
-        row = (execution_id, run_id, pipeline_name, activity, sid, kind, status, processed, failed, error,
-               dt.datetime.now())
-        lake.write_batch(run_event_rows(spark, [row]), "etl_run_events", f"{run_id}-{event_seq[0]:04d}")
+        pending.append((execution_id, run_id, pipeline_name, activity, sid, kind, status, processed, failed, error,
+                        dt.datetime.now()))
+
+    def flush():
+        """Append the buffered events as one idempotent batch of the run-event table."""
+        if pending:
+            flushed[0] += 1
+            lake.append(run_event_rows(spark, list(pending)), "etl_run_events", f"{run_id}-{flushed[0]:04d}")
+            pending.clear()
 
     results, maxima = [], []
     for s in chosen:
@@ -539,6 +545,7 @@ def ingest_sources(
             continue
         raw = drop_tables[drop_name]
         log(sid, "load_bronze", "start", "STARTED")
+        flush()
         if load_type == "FULL":
             batch = latest_snapshot(raw)
             full_load(lake, batch, table)
@@ -555,10 +562,11 @@ def ingest_sources(
         ).collect()[0]
         log(sid, "load_bronze", "end", "SUCCESS", counts["n"], 0)
         log(sid, "validate", "start", "STARTED")
-        lake.write_batch(checked.where(~F.col("is_valid")).drop("is_valid"), f"quarantine_{table}", run_id)
-        lake.write_batch(data_quality_log(checked, sid, table, as_of), "etl_data_quality_log", f"{run_id}-{sid}")
+        lake.append(checked.where(~F.col("is_valid")).drop("is_valid"), f"quarantine_{table}", run_id)
+        lake.append(data_quality_log(checked, sid, table, as_of), "etl_data_quality_log", f"{run_id}-{sid}")
         bad = counts["n"] - counts["ok"]
         log(sid, "validate", "end", "QUARANTINED" if bad else "SUCCESS", counts["n"], bad)
+        flush()
         if column and counts["newest"] is not None:
             maxima.append(spark.createDataFrame([(sid, counts["newest"])], "source_id bigint, batch_max timestamp_ntz"))
         results.append((sid, s["source_name"], load_type, counts["n"], counts["ok"], bad))

@@ -673,7 +673,7 @@ def current_year_daily_sales(star: Star, as_of=dt.date(2024, 12, 31)) -> DataFra
     up to six previous sales days of the same year.
     """
     year = _as_date(as_of).year
-    facts = star.order_facts.where(F.col("date_id").between(year * 10000 + 101, year * 10000 + 1231))
+    facts = star.facts_between(dt.date(year, 1, 1), dt.date(year, 12, 31))
     daily = _daily(star, facts)
     w = Window.orderBy("calendar_date").rowsBetween(-6, 0)
     return daily.select(

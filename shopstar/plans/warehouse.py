@@ -203,6 +203,22 @@ class Star:
     customer_dim: DataFrame
     order_facts: DataFrame
     calendar_days: int | None = None
+    stored_facts: DataFrame | None = None
+
+    def facts_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Fact rows dated from ``first`` to ``last``, both included.
+
+        The range is on the integer date key, so it reaches the Parquet scan;
+        on a stored fact it is also put on the month folders, so only the
+        months of the range are listed and read.
+        """
+        lo = first.year * 10000 + first.month * 100 + first.day
+        hi = last.year * 10000 + last.month * 100 + last.day
+        in_range = F.col("date_id").between(lo, hi)
+        if self.stored_facts is None:
+            return self.order_facts.where(in_range)
+        months = F.col("period").between(f"{first.year:04d}-{first.month:02d}", f"{last.year:04d}-{last.month:02d}")
+        return self.stored_facts.where(months & in_range).select(*FACT_COLUMNS)
 
     def calendar(self) -> DataFrame:
         """The calendar for joins: broadcast when its known day count is within the bound.
@@ -230,13 +246,14 @@ def build_star(spark: SparkSession, src: Source, as_of=DEFAULT_AS_OF,
 
 def load_star(lake: Lake) -> Star:
     """The star as last written by :func:`build_warehouse`."""
-    facts = lake.read("order_facts").select(*FACT_COLUMNS)
+    stored = lake.read("order_facts")
     return Star(
         date_dim=lake.read("date_dim"),
         category_dim=lake.read("category_dim"),
         product_dim=lake.read("product_dim"),
         customer_dim=lake.read("customer_dim"),
-        order_facts=facts,
+        order_facts=stored.select(*FACT_COLUMNS),
+        stored_facts=stored,
     )
 
 

@@ -55,6 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the session's shared checkpoint folder; return it."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 class Lake:
     """Versioned Parquet tables under one root folder."""
 
@@ -139,11 +147,15 @@ class Lake:
         return self.spark.read.parquet(target)
 
     # ------------------------------------------------------------- batches
-    def write_batch(self, df: DataFrame, name: str, batch_id: str) -> DataFrame:
+    def append(self, df: DataFrame, name: str, batch_id: str) -> str:
         """Write one idempotent batch; a replay of ``batch_id`` replaces only it."""
         target = f"{self.path(name)}/batch={batch_id}"
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        return target
+
+    def write_batch(self, df: DataFrame, name: str, batch_id: str) -> DataFrame:
+        """:meth:`append`, then the batch read back."""
+        return self.spark.read.schema(df.schema).parquet(self.append(df, name, batch_id))
 
     def batches(self, name: str) -> list[str]:
         out = []
