@@ -113,9 +113,14 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(col_(first), F.lit(" "), col_(last))
 
 
+# White space removed around text fields: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -143,26 +148,28 @@ def key_year_month(k: Column | str) -> Column:
 
 # --------------------------------------------------------------- parsing
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, cleaned: bool = False) -> Column:
     """Timestamp from text in exactly the form yyyy-MM-dd HH:mm:ss, else NULL.
 
     The result has no time zone, so parsing never depends on the session zone.
+    ``cleaned`` says the text is already trimmed, which saves a second trim.
     """
-    t = strip_ws(c)
+    t = col_(c) if cleaned else strip_ws(c)
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def parse_bigint(c: Column | str) -> Column:
-    return blank_to_null(c).try_cast("bigint")
+def parse_bigint(c: Column | str, cleaned: bool = False) -> Column:
+    return (col_(c) if cleaned else blank_to_null(c)).try_cast("bigint")
 
 
-def parse_int(c: Column | str) -> Column:
-    return blank_to_null(c).try_cast("int")
+def parse_int(c: Column | str, cleaned: bool = False) -> Column:
+    return (col_(c) if cleaned else blank_to_null(c)).try_cast("int")
 
 
-def parse_money(c: Column | str, out: str = "decimal(10,2)") -> Column:
+def parse_money(c: Column | str, out: str = "decimal(10,2)", cleaned: bool = False) -> Column:
     """A decimal number rounded half away from zero to cents, NULL if it does not parse."""
-    return F.round(blank_to_null(c).try_cast("decimal(38,18)"), 2).try_cast(out)
+    t = col_(c) if cleaned else blank_to_null(c)
+    return F.round(t.try_cast("decimal(38,18)"), 2).try_cast(out)
 
 
 def file_drop_date(file_name: Column | str) -> Column:

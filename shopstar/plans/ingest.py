@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -469,20 +470,30 @@ def run_event_rows(spark: SparkSession, events: list[tuple]) -> DataFrame:
 
 # ------------------------------------------------------ configured runs
 
-def drop_table_for(file_path: str, tables: dict[str, DataFrame]) -> str | None:
+def _sample_file_names(tables: dict[str, DataFrame]) -> dict[str, str | None]:
+    """One file name of each drop table (a one-row read each)."""
+    out = {}
+    for name, df in tables.items():
+        sample = df.select("file_name").where(F.col("file_name").isNotNull()).limit(1).collect()
+        out[name] = sample[0][0] if sample else None
+    return out
+
+
+def drop_table_for(file_path: str, tables: dict[str, DataFrame],
+                   samples: dict[str, str | None] | None = None) -> str | None:
     """The drop table whose file names a configured path template produces.
 
     A drop's ``file_name`` is the trailing part of the configured path (for
     example ``orders_2024-10-01.csv`` or ``customers/2024-10-06/customers_full.csv``),
     so the template's last path segments, as many as the file name has, must
-    match it. One sample name per table is read.
+    match it. One sample name per table is read, unless ``samples`` has them.
     """
     segments = file_path.split("/")
-    for name, df in tables.items():
-        sample = df.select("file_name").where(F.col("file_name").isNotNull()).limit(1).collect()
-        if not sample:
+    samples = samples if samples is not None else _sample_file_names(tables)
+    for name in tables:
+        file_name = samples.get(name)
+        if not file_name:
             continue
-        file_name = sample[0][0]
         k = file_name.count("/") + 1
         pattern = drops.template_regex("/".join(segments[-k:]))
         if re.match("^" + pattern, file_name):
@@ -538,9 +549,10 @@ def ingest_sources(
             pending.clear()
 
     results, maxima = [], []
+    samples = _sample_file_names(drop_tables)
     for s in chosen:
         sid, table, load_type = s["source_id"], s["table_name"], (s["load_type"] or "").upper()
-        drop_name = drop_table_for(s["file_path"], drop_tables)
+        drop_name = drop_table_for(s["file_path"], drop_tables, samples)
         if drop_name is None:
             continue
         raw = drop_tables[drop_name]
@@ -555,7 +567,9 @@ def ingest_sources(
             bookmark = stored_bookmark(watermarks, sid)
             batch = changed_after(raw, column, bookmark)
             append_batch(lake, batch, table, batch_id_for(bookmark))
-        checked = _CHECKERS[drop_name](batch)
+        # The checked batch feeds the counts, the quarantine and the quality log;
+        # it is kept (memory, spilling to disk) so the drops are parsed once.
+        checked = _CHECKERS[drop_name](batch).persist(StorageLevel.MEMORY_AND_DISK)
         newest = F.max(parse_timestamp(column)) if column else F.lit(None).cast("timestamp_ntz")
         counts = checked.agg(
             F.count(F.lit(1)).alias("n"), F.count_if("is_valid").alias("ok"), newest.alias("newest")
@@ -567,6 +581,7 @@ def ingest_sources(
         bad = counts["n"] - counts["ok"]
         log(sid, "validate", "end", "QUARANTINED" if bad else "SUCCESS", counts["n"], bad)
         flush()
+        checked.unpersist()
         if column and counts["newest"] is not None:
             maxima.append(spark.createDataFrame([(sid, counts["newest"])], "source_id bigint, batch_max timestamp_ntz"))
         results.append((sid, s["source_name"], load_type, counts["n"], counts["ok"], bad))

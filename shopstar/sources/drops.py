@@ -108,9 +108,18 @@ def csv_writer(writer):
 
 # -------------------------------------------------------------- parsing
 
-def _flag(raw: Column, parsed: Column) -> Column:
-    """True when a non-empty field did not parse."""
-    return blank_to_null(raw).isNotNull() & parsed.isNull()
+def _cleaned(raw: DataFrame, columns, extra=()) -> DataFrame:
+    """Every text field trimmed once, an empty field as NULL, before any typing.
+
+    Typing happens in a second projection over these columns; Spark keeps the
+    two projections apart rather than repeat the trimming in each use.
+    """
+    return raw.select(*[blank_to_null(c).alias(c) for c in columns], "file_name", *extra)
+
+
+def _typed(c: str, parsed: Column) -> tuple[Column, Column]:
+    """The typed value and whether a non-empty field failed to parse."""
+    return parsed.alias(c), F.col(c).isNotNull() & parsed.isNull()
 
 
 def parse_order_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -122,31 +131,31 @@ def parse_order_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     is lower-cased. A non-empty field that does not parse becomes NULL and
     sets ``parse_error``. ``drop_date`` is the date in the file name.
     """
-    typed = {
-        "order_id": parse_bigint("order_id"),
-        "customer_id": parse_bigint("customer_id"),
-        "product_id": parse_bigint("product_id"),
-        "order_date": parse_timestamp("order_date"),
-        "quantity": parse_int("quantity"),
-        "unit_price": parse_money("unit_price", "decimal(10,2)"),
-        "order_amount": parse_money("order_amount", "decimal(12,2)"),
-    }
-    error = F.lit(False)
-    for c, parsed in typed.items():
-        error = error | _flag(F.col(c), parsed)
-    lmd = parse_timestamp("last_modified_date")
-    error = error | _flag(F.col("last_modified_date"), lmd)
-    cols = [typed[c].alias(c) for c in typed]
-    cols += [
-        F.lower(blank_to_null("order_status")).alias("order_status"),
-        lmd.alias("last_modified_date"),
+    extra = [F.col("last_modified_date").alias("raw_last_modified_date")] if keep_raw else []
+    t = _cleaned(raw, contracts.ORDER_FILE_COLUMNS, extra)
+    typed = [
+        _typed("order_id", parse_bigint("order_id", cleaned=True)),
+        _typed("customer_id", parse_bigint("customer_id", cleaned=True)),
+        _typed("product_id", parse_bigint("product_id", cleaned=True)),
+        _typed("order_date", parse_timestamp("order_date", cleaned=True)),
+        _typed("quantity", parse_int("quantity", cleaned=True)),
+        _typed("unit_price", parse_money("unit_price", "decimal(10,2)", cleaned=True)),
+        _typed("order_amount", parse_money("order_amount", "decimal(12,2)", cleaned=True)),
+    ]
+    lmd, lmd_error = _typed("last_modified_date", parse_timestamp("last_modified_date", cleaned=True))
+    error = lmd_error
+    for _, flag in typed:
+        error = error | flag
+    cols = [value for value, _ in typed] + [
+        F.lower("order_status").alias("order_status"),
+        lmd,
         F.col("file_name"),
         file_drop_date("file_name").alias("drop_date"),
         error.alias("parse_error"),
     ]
     if keep_raw:
-        cols.append(F.col("last_modified_date").alias("raw_last_modified_date"))
-    return raw.select(*cols)
+        cols.append("raw_last_modified_date")
+    return t.select(*cols)
 
 
 # Quarantine rules of order drop rows, named by their reason, in alphabetical order.
@@ -174,14 +183,14 @@ def with_reasons(parsed: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 def parse_product_rows(raw: DataFrame) -> DataFrame:
     """Type product drop rows: trimmed text, empty to NULL, strict times, money to cents."""
-    return raw.select(
-        parse_bigint("product_id").alias("product_id"),
-        blank_to_null("product_name").alias("product_name"),
-        blank_to_null("category").alias("category"),
-        parse_money("unit_price", "decimal(10,2)").alias("unit_price"),
-        parse_int("stock_quantity").alias("stock_quantity"),
-        parse_timestamp("created_date").alias("created_date"),
-        parse_timestamp("updated_at").alias("updated_at"),
+    return _cleaned(raw, contracts.PRODUCT_FILE_COLUMNS).select(
+        parse_bigint("product_id", cleaned=True).alias("product_id"),
+        "product_name",
+        "category",
+        parse_money("unit_price", "decimal(10,2)", cleaned=True).alias("unit_price"),
+        parse_int("stock_quantity", cleaned=True).alias("stock_quantity"),
+        parse_timestamp("created_date", cleaned=True).alias("created_date"),
+        parse_timestamp("updated_at", cleaned=True).alias("updated_at"),
         F.col("file_name"),
         file_drop_date("file_name").alias("drop_date"),
     )
@@ -189,15 +198,15 @@ def parse_product_rows(raw: DataFrame) -> DataFrame:
 
 def parse_customer_rows(raw: DataFrame) -> DataFrame:
     """Type customer snapshot rows: trimmed text, empty to NULL, strict times."""
-    return raw.select(
-        parse_bigint("customer_id").alias("customer_id"),
-        blank_to_null("customer_name").alias("customer_name"),
-        blank_to_null("email").alias("email"),
-        blank_to_null("region").alias("region"),
-        blank_to_null("status").alias("status"),
-        parse_money("customer_lifetime_value", "decimal(12,2)").alias("customer_lifetime_value"),
-        parse_timestamp("created_date").alias("created_date"),
-        parse_timestamp("updated_date").alias("updated_date"),
+    return _cleaned(raw, contracts.CUSTOMER_FILE_COLUMNS).select(
+        parse_bigint("customer_id", cleaned=True).alias("customer_id"),
+        "customer_name",
+        "email",
+        "region",
+        "status",
+        parse_money("customer_lifetime_value", "decimal(12,2)", cleaned=True).alias("customer_lifetime_value"),
+        parse_timestamp("created_date", cleaned=True).alias("created_date"),
+        parse_timestamp("updated_date", cleaned=True).alias("updated_date"),
         F.col("file_name"),
         file_drop_date("file_name").alias("drop_date"),
     )
