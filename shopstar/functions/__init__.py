@@ -20,6 +20,7 @@ from shopstar.functions.columns import (
     ratio_round,
     round_money,
     strip_ws,
+    timestamp_literal,
     week_number,
     year_month,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "ratio_round",
     "round_money",
     "strip_ws",
+    "timestamp_literal",
     "week_number",
     "year_month",
 ]

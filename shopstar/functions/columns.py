@@ -21,6 +21,16 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def timestamp_literal(value) -> Column:
+    """A zone-free timestamp literal of a Python datetime (or its text).
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 # ---------------------------------------------------------------- calendar
 
 def date_key(d: Column | str) -> Column:

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.functions import timestamp_literal
 from shopstar.plans import history as history_plans
 from shopstar.plans import ingest, medallion, quality, reports, runlog, warehouse
 from shopstar.sources import drops
@@ -60,8 +61,16 @@ def order_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Write the whole star; one row per table with its row count."""
-    return warehouse.build_warehouse(spark, load_source(spark, root), _lake(spark, root))
+    """Write the whole star, then reconcile the stored fact with its source.
+
+    Returns one row per written table with its row count; the reconciliation
+    verdicts are stored beside the star as the ``reconciliation`` table.
+    """
+    src = load_source(spark, root)
+    lake = _lake(spark, root)
+    counts = warehouse.build_warehouse(spark, src, lake)
+    lake.replace(quality.reconcile_warehouse(src, warehouse.load_star(lake).order_facts), "reconciliation")
+    return counts
 
 
 def layout_order_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +418,7 @@ def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load the fact as of the bookmark, then rewrite only the months of orders changed since."""
     src = load_source(spark, root)
     lake = _lake(spark, root)
-    before = src.order_headers.where(F.col("last_modified_date") <= F.lit(REFRESH_BOOKMARK))
+    before = src.order_headers.where(F.col("last_modified_date") <= timestamp_literal(REFRESH_BOOKMARK))
     warehouse.load_live_facts(lake, warehouse.order_facts(src, headers=before))
     refreshed = warehouse.refresh_order_facts(lake, src, REFRESH_BOOKMARK)
     return refreshed.select(*warehouse.FACT_COLUMNS)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar import contracts
-from shopstar.functions import blank_to_null, file_drop_date, parse_timestamp
+from shopstar.functions import blank_to_null, file_drop_date, parse_timestamp, timestamp_literal
 from shopstar.operators.latest import latest_per_key
 from shopstar.operators.ranking import consecutive_keys
 from shopstar.sources import drops
@@ -109,7 +109,7 @@ def changed_after(raw: DataFrame, column: str, bookmark) -> DataFrame:
     Rows on or before the bookmark, or without a parseable time, are left out.
     Values stay as the text given.
     """
-    return raw.where(parse_timestamp(column) > F.lit(_ts(bookmark)))
+    return raw.where(parse_timestamp(column) > timestamp_literal(_ts(bookmark)))
 
 
 def append_batch(lake: Lake, batch: DataFrame, table_name: str, batch_id: str) -> DataFrame:
@@ -140,14 +140,14 @@ def advance_watermarks(watermarks: DataFrame, maxima: list[DataFrame], as_of) ->
         batch = batch.groupBy("source_id").agg(F.max("batch_max").alias("batch_max"))
     else:
         batch = watermarks.sparkSession.createDataFrame([], "source_id bigint, batch_max timestamp_ntz")
-    current = F.coalesce(parse_timestamp("current_watermark_value"), F.lit(_ts(contracts.NEVER_LOADED)))
+    current = F.coalesce(parse_timestamp("current_watermark_value"), timestamp_literal(_ts(contracts.NEVER_LOADED)))
     moves = F.col("batch_max").isNotNull() & (F.col("batch_max") > current)
     return watermarks.join(F.broadcast(batch), "source_id", "left").select(
         "source_id",
         "watermark_column",
         F.when(moves, F.col("current_watermark_value")).otherwise(F.col("last_watermark_value")).alias("last_watermark_value"),
         F.when(moves, F.date_format("batch_max", TS_FORMAT)).otherwise(F.col("current_watermark_value")).alias("current_watermark_value"),
-        F.when(moves, F.lit(_ts(as_of))).otherwise(F.col("load_date")).cast("timestamp_ntz").alias("load_date"),
+        F.when(moves, timestamp_literal(_ts(as_of))).otherwise(F.col("load_date")).cast("timestamp_ntz").alias("load_date"),
     )
 
 
@@ -191,7 +191,7 @@ def data_quality_log(checked: DataFrame, source_id: int, table_name: str, as_of=
         .groupBy("file_name")
         .agg(F.array_join(F.sort_array(F.collect_list("reason")), ", ").alias("quarantine_reason"))
     )
-    clock = F.lit(_ts(as_of)) if as_of is not None else F.localtimestamp()
+    clock = timestamp_literal(_ts(as_of)) if as_of is not None else F.localtimestamp()
     return counts.join(reasons, "file_name", "left").select(
         F.lit(source_id).cast("bigint").alias("source_id"),
         F.lit(table_name).alias("table_name"),
@@ -347,7 +347,7 @@ def daily_bookmarks(raw: DataFrame, column: str, initial) -> DataFrame:
     the initial one and every parseable change time in earlier days' files.
     The window sees one row per drop day.
     """
-    start = F.lit(_ts(initial))
+    start = timestamp_literal(_ts(initial))
     per_day = raw.groupBy(file_drop_date("file_name").alias("drop_date")).agg(
         F.max(parse_timestamp(column)).alias("day_max")
     ).where(F.col("drop_date").isNotNull())
@@ -381,7 +381,7 @@ def missed_late_changes(raw: DataFrame, column: str, initial) -> DataFrame:
     bookmark past them. Repeats are kept; values are as given.
     """
     marked = with_day_bookmark(raw, column, initial)
-    late = (F.col("_changed") > F.lit(_ts(initial))) & (F.col("_changed") <= F.col("bookmark"))
+    late = (F.col("_changed") > timestamp_literal(_ts(initial))) & (F.col("_changed") <= F.col("bookmark"))
     return marked.where(late).select("order_id", column, "file_name", "bookmark")
 
 
@@ -459,8 +459,11 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
         if column in df.columns:
             continue
         if value == "clock":
-            value = _ts(as_of).date() if type_name == "date" else _ts(as_of)
-        out = out.withColumn(column, F.lit(value).cast(type_name))
+            clock = _ts(as_of)
+            fill = F.lit(clock.date()) if type_name == "date" else timestamp_literal(clock)
+        else:
+            fill = F.lit(value).cast(type_name)
+        out = out.withColumn(column, fill)
     return out
 
 

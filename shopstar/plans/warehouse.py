@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.contracts import schema
-from shopstar.functions import date_key, day_name, month_name, week_number, year_month
+from shopstar.functions import date_key, day_name, month_name, timestamp_literal, week_number, year_month
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import Source
 
@@ -107,7 +107,7 @@ def category_dim(categories: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "category_name",
         "parent_category_id",
         F.lit(True).alias("is_active"),
-        F.lit(_as_timestamp(as_of)).cast("timestamp_ntz").alias("created_at"),
+        timestamp_literal(_as_timestamp(as_of)).alias("created_at"),
     )
 
 
@@ -333,7 +333,7 @@ def refresh_order_facts(lake: Lake, src: Source, bookmark, name: str = "order_fa
     spark = src.order_headers.sparkSession
     path = lake.path(name)
     live = spark.read.parquet(path)
-    changed = src.order_headers.where(F.col("last_modified_date") > F.lit(_as_timestamp(bookmark)))
+    changed = src.order_headers.where(F.col("last_modified_date") > timestamp_literal(_as_timestamp(bookmark)))
     changed_ids = changed.select("order_id")
     rebuilt = with_period(order_facts(src, headers=changed))
     old_of_changed = live.join(changed_ids, "order_id", "left_semi")

@@ -48,10 +48,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session.
+
+    When the session names none, a ``_checkpoints`` folder of the lake is used,
+    which lives on the same shared storage as the tables.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = Lake(spark).path("_checkpoints")
     return d.rstrip("/")
 
 
