@@ -412,6 +412,19 @@ def scd2_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return _lake(spark, root).replace(history, "customer_dim_history")
 
 
+def order_price_vs_list(spark: SparkSession, root: str) -> DataFrame:
+    """Merged CSV orders beside the list price valid on their order date, and the gap."""
+    checked = ingest.check_order_rows(_raw(spark, root, "order_files"))
+    orders = ingest.merge_latest_orders(checked.where("is_valid"))
+    prices = history_plans.product_price_history(_raw(spark, root, "product_files"))
+    return history_plans.list_price_at_order(orders, prices)
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status changes between consecutive valid versions of the drop orders."""
+    return ingest.order_status_transitions(ingest.check_order_rows(_raw(spark, root, "order_files")))
+
+
 # --------------------------------------------------- refresh and export
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -95,3 +95,32 @@ def customer_contact_history(customer_files: DataFrame) -> DataFrame:
         F.col("first.drop_date").alias("effective_date"),
         "end_date",
     ).withColumn("is_current", F.col("end_date").isNull())
+
+
+def list_price_at_order(orders: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Each order line beside the product's list price valid on its order date.
+
+    An as-of lookup into the type-2 history: equal product, and the order date
+    inside ``[effective_date, end_date)``. Versions of a product never overlap,
+    so a line meets at most one; lines before a product's first version keep
+    a NULL list price. The equi-join on the product id carries the date range
+    as a join condition, so each product's few versions meet only its lines.
+    """
+    lines = orders.select("order_id", "product_id", F.to_date("order_date").alias("order_day"), "unit_price")
+    versions = price_history.select(
+        F.col("product_id").alias("_pid"), "list_price", "effective_date", "end_date"
+    )
+    cond = (
+        (lines.product_id == versions._pid)
+        & (versions.effective_date <= lines.order_day)
+        & (versions.end_date.isNull() | (lines.order_day < versions.end_date))
+    )
+    joined = lines.join(versions, cond, "left")
+    return joined.select(
+        "order_id",
+        "product_id",
+        F.col("order_day").alias("order_date"),
+        F.col("unit_price").alias("paid_price"),
+        "list_price",
+        (F.col("unit_price") - F.col("list_price")).cast("decimal(12,2)").alias("price_gap"),
+    )

@@ -235,6 +235,26 @@ def merge_latest_orders(valid: DataFrame, current: DataFrame | None = None) -> D
     return latest.select(*SILVER_ORDER_COLUMNS)
 
 
+def order_status_transitions(checked: DataFrame) -> DataFrame:
+    """How orders move between statuses across their valid drop versions.
+
+    Each order's valid versions are taken in change-time order (then drop
+    date); consecutive versions with different statuses make one transition.
+    One row per ``from_status, to_status`` with the number of transitions and
+    of distinct orders making it. The window sees one order's versions only.
+    """
+    versions = checked.where("is_valid").select(
+        "order_id", "order_status", "last_modified_date", file_drop_date("file_name").alias("drop_date")
+    )
+    w = Window.partitionBy("order_id").orderBy("last_modified_date", "drop_date", "order_status")
+    steps = versions.select(
+        "order_id", F.lag("order_status").over(w).alias("from_status"), F.col("order_status").alias("to_status")
+    ).where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
+    )
+
+
 def conform_csv_orders(silver_orders: DataFrame) -> DataFrame:
     """Each one-product CSV order as a header and one line of the order-entry shape."""
     return silver_orders.select(
@@ -624,6 +644,7 @@ __all__ = [
     "merge_latest_orders",
     "merge_latest_products",
     "missed_late_changes",
+    "order_status_transitions",
     "parse_order_files",
     "quarantine_customers",
     "quarantine_products",
