@@ -59,6 +59,7 @@ def customer_contact_history(customer_files: DataFrame) -> DataFrame:
     parsed = drops.parse_customer_rows(customer_files).where(F.col("customer_id").isNotNull())
     snapshots = parsed.select("drop_date").where(F.col("drop_date").isNotNull()).distinct()
     order = Window.orderBy("drop_date")
+    # At most one row per calendar day of drops, so the numbering is broadcast.
     numbered = F.broadcast(snapshots.select(
         "drop_date",
         F.row_number().over(order).alias("snap"),

@@ -317,7 +317,7 @@ def conform_csv_products(silver_products: DataFrame, category_keys: DataFrame) -
     """Silver products in the order-entry product shape, category names replaced by keys."""
     return (
         silver_products.withColumn("_cat", category_name_key("category"))
-        .join(F.broadcast(category_keys.withColumnRenamed("category_name", "_cat")), "_cat", "left")
+        .join(category_keys.withColumnRenamed("category_name", "_cat"), "_cat", "left")
         .select(
             "product_id",
             "product_name",
@@ -382,6 +382,7 @@ def daily_bookmarks(raw: DataFrame, column: str, initial) -> DataFrame:
 
 def with_day_bookmark(raw: DataFrame, column: str, initial) -> DataFrame:
     """Raw rows beside the bookmark in force for their drop day (``bookmark``) and parsed time."""
+    # One row per drop day, so the day bookmarks are broadcast to the rows.
     days = F.broadcast(daily_bookmarks(raw, column, initial).select("drop_date", "bookmark"))
     return raw.withColumn("drop_date", file_drop_date("file_name")).withColumn(
         "_changed", parse_timestamp(column)
