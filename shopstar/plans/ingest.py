@@ -427,7 +427,8 @@ def resume_order_ingest(lake: Lake, raw: DataFrame, initial, table: str = "bronz
     days = daily_bookmarks(pending, "last_modified_date", start)
     loaded = bookmark_loaded_rows(pending, "last_modified_date", start).select(*ORDER_COLUMNS, "drop_date")
     target = lake.path(table)
-    (loaded.repartition("drop_date").write.mode("overwrite")
+    # Range on day, then change time and order: a busy day spreads over tasks.
+    (loaded.repartitionByRange("drop_date", "last_modified_date", "order_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("drop_date").parquet(target))
     previous = lake.read(state) if lake.exists(state) else None
     new_state = days.select("drop_date", "bookmark_after")

@@ -268,15 +268,26 @@ def with_period(facts: DataFrame) -> DataFrame:
     )
 
 
+def clustered_by_date(facts: DataFrame) -> DataFrame:
+    """Rows range-partitioned on date key, then line id, ahead of a month-partitioned write.
+
+    Each task then writes a few adjacent months with date-ordered rows. The
+    line id in the range key lets a very busy day or month spread over many
+    tasks instead of landing in one, as it would with a key of dates alone.
+    """
+    return facts.repartitionByRange("date_id", "order_fact_id")
+
+
 def write_order_facts(lake: Lake, facts: DataFrame, name: str = "order_facts") -> DataFrame:
     """Store the fact partitioned by order month and sorted by date inside files.
 
-    Rows are range-partitioned on the date key first, so each task writes a few
-    month folders with date-ordered files instead of every task writing a file
-    into every month. A date-range filter then prunes folders and row groups.
+    Rows are range-partitioned on the date key (and line id) first, so each
+    task writes a few month folders with date-ordered files instead of every
+    task writing a file into every month. A date-range filter then prunes
+    folders and row groups.
     """
     return lake.replace(
-        with_period(facts).repartitionByRange("date_id"),
+        clustered_by_date(with_period(facts)),
         name,
         partition_by=["period"],
         sort_within=["date_id", "customer_id", "product_id"],
@@ -305,14 +316,14 @@ def build_warehouse(spark: SparkSession, src: Source, lake: Lake, as_of=DEFAULT_
 
 def _overwrite_periods(facts: DataFrame, path: str) -> None:
     """Replace the month folders present in ``facts`` under ``path``; others stay."""
-    (facts.repartition("period").sortWithinPartitions("date_id", "customer_id", "product_id")
+    (clustered_by_date(facts).sortWithinPartitions("date_id", "customer_id", "product_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(path))
 
 
 def load_live_facts(lake: Lake, facts: DataFrame, name: str = "order_facts_live") -> None:
     """First load of the month-partitioned live fact table (replaces all of it)."""
-    (with_period(facts).repartition("period").sortWithinPartitions("date_id", "customer_id", "product_id")
+    (clustered_by_date(with_period(facts)).sortWithinPartitions("date_id", "customer_id", "product_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("period").parquet(lake.path(name)))
 
@@ -347,7 +358,7 @@ def refresh_order_facts(lake: Lake, src: Source, bookmark, name: str = "order_fa
         else:
             untouched = live.where(~F.col("period").isin(affected))
             whole = lake.replace(untouched.unionByName(staged.select(*untouched.columns)), name + "_rebuild")
-            (whole.repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (clustered_by_date(whole).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("period").parquet(path))
     newest = src.order_headers.agg(F.max("last_modified_date").alias("bookmark"))
     lake.replace(newest, state)
