@@ -35,6 +35,21 @@ def _star(spark: SparkSession, root: str) -> warehouse.Star:
 
 # ------------------------------------------------------------- warehouse
 
+def date_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Write the calendar dimension for the calendar years the orders span; read it back.
+
+    The range comes from the earliest and latest order dates of the source
+    (a one-row aggregate), widened to whole years.
+    """
+    span = load_source(spark, root).order_headers.agg(
+        F.min("order_date").alias("lo"), F.max("order_date").alias("hi")
+    ).first()
+    lo = span["lo"] or warehouse.CALENDAR_START
+    hi = span["hi"] or warehouse.CALENDAR_END
+    cal = warehouse.date_dim(spark, dt.date(lo.year, 1, 1), dt.date(hi.year, 12, 31))
+    return _lake(spark, root).replace(cal, "date_dim")
+
+
 def category_dim(spark: SparkSession, root: str) -> DataFrame:
     """Load the category dimension and store it, replacing the previous version."""
     src = load_source(spark, root)
