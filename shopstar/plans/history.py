@@ -125,3 +125,67 @@ def list_price_at_order(orders: DataFrame, price_history: DataFrame) -> DataFram
         "list_price",
         (F.col("unit_price") - F.col("list_price")).cast("decimal(12,2)").alias("price_gap"),
     )
+
+
+HISTORY_COLUMNS = ("customer_id", "region", "email", "effective_date", "end_date", "is_current")
+
+
+def snapshot_rows(customer_files: DataFrame, drop_date) -> DataFrame:
+    """One row per customer of the snapshot dropped on ``drop_date`` (repeats once)."""
+    parsed = drops.parse_customer_rows(customer_files).where(
+        F.col("customer_id").isNotNull() & (F.col("drop_date") == F.lit(drop_date))
+    )
+    return latest_per_key(parsed.select("customer_id", "region", "email"), ["customer_id"], ["region", "email"])
+
+
+def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date) -> DataFrame:
+    """Type-2 merge of one full customer snapshot taken on ``snapshot_date``.
+
+    ``snapshot_date`` is later than every date in ``history``. An open version
+    whose customer is missing from the snapshot is closed on that date; one
+    whose region or email changed (trimmed, case-insensitive, NULL-safe) is
+    closed and a new version opens with the snapshot's values; unchanged open
+    versions stay open; customers without an open version open one. Closed
+    versions pass through. One full outer join of the open versions with the
+    snapshot on the customer id does all of it.
+    """
+    day = F.lit(snapshot_date)
+    current = history.where(F.col("end_date").isNull()).select(
+        "customer_id", F.col("region").alias("o_region"), F.col("email").alias("o_email"),
+        F.col("effective_date").alias("o_from"), F.lit(True).alias("o_here"),
+    )
+    incoming = snapshot.select(
+        "customer_id", F.col("region").alias("s_region"), F.col("email").alias("s_email"), F.lit(True).alias("s_here")
+    )
+    both = current.join(incoming, "customer_id", "full_outer")
+    here_o, here_s = F.col("o_here").isNotNull(), F.col("s_here").isNotNull()
+    same = (
+        here_o & here_s
+        & normalize_key("o_region").eqNullSafe(normalize_key("s_region"))
+        & normalize_key("o_email").eqNullSafe(normalize_key("s_email"))
+    )
+    kept = both.where(same).select(
+        "customer_id", F.col("o_region").alias("region"), F.col("o_email").alias("email"),
+        F.col("o_from").alias("effective_date"), F.lit(None).cast("date").alias("end_date"),
+    )
+    ended = both.where(here_o & ~same).select(
+        "customer_id", F.col("o_region").alias("region"), F.col("o_email").alias("email"),
+        F.col("o_from").alias("effective_date"), day.alias("end_date"),
+    )
+    opened = both.where(here_s & ~same).select(
+        "customer_id", F.col("s_region").alias("region"), F.col("s_email").alias("email"),
+        day.alias("effective_date"), F.lit(None).cast("date").alias("end_date"),
+    )
+    closed = history.where(F.col("end_date").isNotNull()).select(
+        "customer_id", "region", "email", "effective_date", "end_date"
+    )
+    merged = closed.unionByName(kept).unionByName(ended).unionByName(opened)
+    return merged.withColumn("is_current", F.col("end_date").isNull()).select(*HISTORY_COLUMNS)
+
+
+def empty_customer_history(spark) -> DataFrame:
+    from shopstar.contracts import schema
+
+    return spark.createDataFrame([], schema(
+        "customer_id bigint, region string, email string, effective_date date, end_date date, is_current boolean"
+    ))

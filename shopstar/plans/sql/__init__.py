@@ -18,6 +18,7 @@ PRELUDES = ("star", "order_checks", "product_parse", "order_bookmarks")
 # Columns whose value is the run time, so no fixed answer exists for them.
 UNFIXED_COLUMNS = {"data_quality_log": ("execution_date",)}
 _MARK = "-- uses:"
+_SAME = "-- same as:"
 
 
 def _read(name: str) -> str:
@@ -34,9 +35,15 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The complete DuckDB query for ``name``."""
+    """The complete DuckDB query for ``name``.
+
+    A file holding only ``-- same as: <other>`` states that the job returns
+    exactly what ``<other>`` returns.
+    """
     body = _read(name)
     first, _, rest = body.partition("\n")
+    if first.strip().startswith(_SAME):
+        return reference_sql(first.strip()[len(_SAME):].strip())
     if first.strip().startswith(_MARK):
         prelude = first.strip()[len(_MARK):].strip()
         return _read(prelude) + "\n" + rest

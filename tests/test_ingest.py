@@ -180,3 +180,24 @@ def test_defaults_fill_only_omitted_columns(spark):
     row = out.first()
     assert row["order_status"] is None
     assert row["last_modified_date"] == dt.datetime(2025, 1, 1, 6) and row["order_date"] == dt.date(2025, 1, 1)
+
+
+def test_snapshot_merges_fold_to_the_batch_history(spark):
+    def snap(day):
+        return f"customers/{day}/customers_full.csv"
+
+    rows = [
+        ("1", "A_B", "a@x.io", "North", "Active", "1", "", "", snap("2024-10-06")),
+        ("1", "A_B", "A@X.IO", "north ", "Active", "1", "", "", snap("2024-10-20")),
+        ("2", "C_D", "c@x.io", None, "Active", "1", "", "", snap("2024-10-06")),
+        ("2", "C_D", "c@x.io", "East", "Active", "1", "", "", snap("2024-11-03")),
+        ("3", "E_F", "e@x.io", "West", "Active", "1", "", "", snap("2024-10-20")),
+        ("3", "E_F", "e@x.io", "West", "Active", "1", "", "", snap("2024-10-20")),
+    ]
+    raw = spark.createDataFrame(rows, contracts.CUSTOMER_FILES)
+    merged = history.empty_customer_history(spark)
+    for day in (dt.date(2024, 10, 6), dt.date(2024, 10, 20), dt.date(2024, 11, 3)):
+        merged = history.merge_snapshot(merged, history.snapshot_rows(raw, day), day)
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(
+        tuple(r) for r in history.customer_contact_history(raw).collect())
+    assert merged.where("customer_id = 1 AND is_current").count() == 0
