@@ -198,6 +198,5 @@ def test_snapshot_merges_fold_to_the_batch_history(spark):
     merged = history.empty_customer_history(spark)
     for day in (dt.date(2024, 10, 6), dt.date(2024, 10, 20), dt.date(2024, 11, 3)):
         merged = history.merge_snapshot(merged, history.snapshot_rows(raw, day), day)
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(
-        tuple(r) for r in history.customer_contact_history(raw).collect())
+    assert sorted(merged.collect(), key=repr) == sorted(history.customer_contact_history(raw).collect(), key=repr)
     assert merged.where("customer_id = 1 AND is_current").count() == 0
