@@ -184,7 +184,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date) -> Da
 
 
 def empty_customer_history(spark) -> DataFrame:
-    from shopstar.contracts import schema
+    from shopstar.schemas import schema
 
     return spark.createDataFrame([], schema(
         "customer_id bigint, region string, email string, effective_date date, end_date date, is_current boolean"

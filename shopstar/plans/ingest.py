@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.functions import blank_to_null, file_drop_date, parse_timestamp, timestamp_literal
 from shopstar.operators.latest import latest_per_key
 from shopstar.operators.ranking import consecutive_keys
@@ -32,7 +32,7 @@ ORDER_COLUMNS = (
     "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
     "order_amount", "order_status", "last_modified_date", "file_name",
 )
-_DAILY_SCHEMA = contracts.schema(", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", drop_date date")
+_DAILY_SCHEMA = schemas.schema(", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", drop_date date")
 PRODUCT_COLUMNS = (
     "product_id", "product_name", "category", "unit_price", "stock_quantity",
     "created_date", "updated_at", "file_name",
@@ -74,7 +74,7 @@ def source_row(config: DataFrame, source_id: int) -> Row:
 def stored_bookmark(watermarks: DataFrame, source_id: int) -> dt.datetime:
     """The current bookmark of a source; a source never loaded starts at 1900-01-01."""
     rows = watermarks.where(F.col("source_id") == source_id).select("current_watermark_value").limit(1).collect()
-    value = rows[0][0] if rows and rows[0][0] else contracts.NEVER_LOADED
+    value = rows[0][0] if rows and rows[0][0] else schemas.NEVER_LOADED
     return _ts(value)
 
 
@@ -140,7 +140,7 @@ def advance_watermarks(watermarks: DataFrame, maxima: list[DataFrame], as_of) ->
         batch = batch.groupBy("source_id").agg(F.max("batch_max").alias("batch_max"))
     else:
         batch = watermarks.sparkSession.createDataFrame([], "source_id bigint, batch_max timestamp_ntz")
-    current = F.coalesce(parse_timestamp("current_watermark_value"), timestamp_literal(_ts(contracts.NEVER_LOADED)))
+    current = F.coalesce(parse_timestamp("current_watermark_value"), timestamp_literal(_ts(schemas.NEVER_LOADED)))
     moves = F.col("batch_max").isNotNull() & (F.col("batch_max") > current)
     return watermarks.join(F.broadcast(batch), "source_id", "left").select(
         "source_id",
@@ -208,11 +208,10 @@ SILVER_ORDER_COLUMNS = (
     "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
     "order_amount", "order_status", "last_modified_date", "file_name",
 )
-_DAILY_SCHEMA = contracts.schema(", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", drop_date date")
 
 
 def silver_order_schema():
-    return contracts.schema(
+    return schemas.schema(
         "order_id bigint, customer_id bigint, product_id bigint, order_date timestamp_ntz, quantity int, "
         "unit_price decimal(10,2), order_amount decimal(12,2), order_status string, "
         "last_modified_date timestamp_ntz, file_name string"
@@ -477,7 +476,7 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
     order-entry schema declares them; columns already present are untouched.
     """
     out = df
-    for column, (type_name, value) in contracts.COLUMN_DEFAULTS.get(table, {}).items():
+    for column, (type_name, value) in schemas.COLUMN_DEFAULTS.get(table, {}).items():
         if column in df.columns:
             continue
         if value == "clock":
@@ -490,7 +489,7 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
 
 
 def run_event_rows(spark: SparkSession, events: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(events, contracts.RUN_EVENTS)
+    return spark.createDataFrame(events, schemas.RUN_EVENTS)
 
 
 # ------------------------------------------------------ configured runs

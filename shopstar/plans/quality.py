@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.functions import format_money, normalize_key
 from shopstar.operators import checks
 from shopstar.plans.warehouse import Star, order_facts
@@ -22,7 +22,7 @@ TOLERANCE = Decimal("0.01")
 
 
 def _first_column(src: Source, table: str) -> str:
-    return contracts.SOURCE_SCHEMAS[table].fields[0].name
+    return schemas.SOURCE_SCHEMAS[table].fields[0].name
 
 
 def table_row_counts(src: Source) -> DataFrame:
@@ -112,7 +112,7 @@ def not_null_violations(src: Source) -> DataFrame:
     """NULL counts of the columns the source schema declares required."""
     tables = src.tables()
     return checks.union_all([
-        checks.null_counts(tables[t], t, cols) for t, cols in contracts.REQUIRED_COLUMNS.items()
+        checks.null_counts(tables[t], t, cols) for t, cols in schemas.REQUIRED_COLUMNS.items()
     ])
 
 
@@ -132,7 +132,7 @@ def foreign_key_violations(src: Source) -> DataFrame:
     """Non-NULL references that point at no parent row, for every declared foreign key."""
     tables = src.tables()
     frames = []
-    for child, col, parent, parent_col in contracts.FOREIGN_KEYS:
+    for child, col, parent, parent_col in schemas.FOREIGN_KEYS:
         row_id = _first_column(src, child)
         bad = checks.missing_parents(tables[child], col, tables[parent], parent_col)
         frames.append(bad.select(
@@ -150,7 +150,7 @@ def rule_violations(src: Source) -> DataFrame:
             F.lit(t).alias("table_name"), F.col(_first_column(src, t)).cast("bigint").alias("row_id"),
             F.lit(name).alias("rule"),
         )
-        for t, name, predicate in contracts.VALUE_RULES
+        for t, name, predicate in schemas.VALUE_RULES
     ])
 
 
@@ -162,7 +162,7 @@ def type_violations(src: Source) -> DataFrame:
             F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
             F.col(_first_column(src, t)).cast("bigint").alias("row_id"), "length",
         )
-        for t, c, w in contracts.TEXT_WIDTHS
+        for t, c, w in schemas.TEXT_WIDTHS
     ])
 
 

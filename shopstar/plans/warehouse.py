@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.contracts import schema
+from shopstar.schemas import schema
 from shopstar.functions import date_key, day_name, month_name, timestamp_literal, week_number, year_month
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import Source

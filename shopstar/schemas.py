@@ -34,7 +34,7 @@ _TYPES: dict[str, DataType] = {
 def schema(spec: str) -> StructType:
     """A nullable schema from ``"name type, name type, ..."`` with the types above.
 
-    Built without a Spark session, so the contracts import anywhere.
+    Built without a Spark session, so this module imports anywhere.
     """
     fields = []
     for part in spec.split(", "):

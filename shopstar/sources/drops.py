@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.functions import (
     blank_to_null,
     file_drop_date,
@@ -55,7 +55,7 @@ def read_csv_drop(spark: SparkSession, pattern: str, columns: tuple[str, ...], r
     file's path relative to ``root`` (or its base name without a root).
     """
     path = expand_template(pattern, run_date)
-    schema = contracts.text_schema(columns, with_file=False)
+    schema = schemas.text_schema(columns, with_file=False)
     df = csv_reader(spark.read).schema(schema).csv(path)
     full = F.col("_metadata.file_path")
     if root:
@@ -132,7 +132,7 @@ def parse_order_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     sets ``parse_error``. ``drop_date`` is the date in the file name.
     """
     extra = [F.col("last_modified_date").alias("raw_last_modified_date")] if keep_raw else []
-    t = _cleaned(raw, contracts.ORDER_FILE_COLUMNS, extra)
+    t = _cleaned(raw, schemas.ORDER_FILE_COLUMNS, extra)
     typed = [
         _typed("order_id", parse_bigint("order_id", cleaned=True)),
         _typed("customer_id", parse_bigint("customer_id", cleaned=True)),
@@ -160,7 +160,7 @@ def parse_order_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 # Quarantine rules of order drop rows, named by their reason, in alphabetical order.
 def order_rules() -> dict[str, Column]:
-    statuses = list(contracts.ORDER_STATUSES)
+    statuses = list(schemas.ORDER_STATUSES)
     rules = {
         "bad_amount": F.coalesce(F.col("order_amount") < 0, F.lit(True)),
         "bad_modified_date": F.col("last_modified_date").isNull(),
@@ -183,7 +183,7 @@ def with_reasons(parsed: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 def parse_product_rows(raw: DataFrame) -> DataFrame:
     """Type product drop rows: trimmed text, empty to NULL, strict times, money to cents."""
-    return _cleaned(raw, contracts.PRODUCT_FILE_COLUMNS).select(
+    return _cleaned(raw, schemas.PRODUCT_FILE_COLUMNS).select(
         parse_bigint("product_id", cleaned=True).alias("product_id"),
         "product_name",
         "category",
@@ -198,7 +198,7 @@ def parse_product_rows(raw: DataFrame) -> DataFrame:
 
 def parse_customer_rows(raw: DataFrame) -> DataFrame:
     """Type customer snapshot rows: trimmed text, empty to NULL, strict times."""
-    return _cleaned(raw, contracts.CUSTOMER_FILE_COLUMNS).select(
+    return _cleaned(raw, schemas.CUSTOMER_FILE_COLUMNS).select(
         parse_bigint("customer_id", cleaned=True).alias("customer_id"),
         "customer_name",
         "email",

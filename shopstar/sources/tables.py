@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstar import contracts
+from shopstar import schemas
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,7 +37,7 @@ def scan_table(spark: SparkSession, location: str, schema: StructType | None = N
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One named source, control or drop table under ``root``."""
-    schema = contracts.SOURCE_SCHEMAS.get(name) or contracts.CONTROL_SCHEMAS.get(name)
+    schema = schemas.SOURCE_SCHEMAS.get(name) or schemas.CONTROL_SCHEMAS.get(name)
     return scan_table(spark, table_path(root, name), schema)
 
 
@@ -52,9 +52,9 @@ class Source:
     order_items: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in contracts.SOURCE_TABLES}
+        return {name: getattr(self, name) for name in schemas.SOURCE_TABLES}
 
 
 def load_source(spark: SparkSession, root: str) -> Source:
     """Typed, lazy scans of the normalized source under ``root``."""
-    return Source(**{name: read_table(spark, root, name) for name in contracts.SOURCE_TABLES})
+    return Source(**{name: read_table(spark, root, name) for name in schemas.SOURCE_TABLES})

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.plans import runlog
 from shopstar.sources.lake import Lake
 
@@ -21,7 +21,7 @@ def stream_execution_log(spark: SparkSession, events_dir: str, lake: Lake, check
                          name: str = "etl_execution_log_state", files_per_batch: int = 1) -> DataFrame:
     """Fold a stream of run events into the execution log; return the log."""
     events = (
-        spark.readStream.schema(contracts.RUN_EVENTS)
+        spark.readStream.schema(schemas.RUN_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(events_dir)
     )
@@ -47,7 +47,7 @@ def stream_execution_log(spark: SparkSession, events_dir: str, lake: Lake, check
 
 
 def runlog_schema():
-    return contracts.schema(
+    return schemas.schema(
         "execution_id bigint, pipeline_run_id string, pipeline_name string, activity_name string, "
         "source_id bigint, status string, execution_date timestamp_ntz, completion_date timestamp_ntz, "
         "rows_processed bigint, rows_failed bigint, error_message string"

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.sources.tables import Source
 
 D = Decimal
@@ -31,11 +31,11 @@ def source(spark, categories=None, products=None, customers=None, headers=None,
     lines = items if items is not None else []
     make = spark.createDataFrame
     return Source(
-        categories=make(cats, contracts.CATEGORIES),
-        products=make(prods, contracts.PRODUCTS),
-        customers=make(custs, contracts.CUSTOMERS),
-        order_headers=make(heads, contracts.ORDER_HEADERS),
-        order_items=make(lines, contracts.ORDER_ITEMS),
+        categories=make(cats, schemas.CATEGORIES),
+        products=make(prods, schemas.PRODUCTS),
+        customers=make(custs, schemas.CUSTOMERS),
+        order_headers=make(heads, schemas.ORDER_HEADERS),
+        order_items=make(lines, schemas.ORDER_ITEMS),
     )
 
 

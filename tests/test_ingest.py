@@ -10,14 +10,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.plans import history, ingest, runlog
 from shopstar.sources.lake import Lake
 from tests.builders import D
 
 
 def orders(spark, rows):
-    return spark.createDataFrame(rows, contracts.ORDER_FILES)
+    return spark.createDataFrame(rows, schemas.ORDER_FILES)
 
 
 def test_quarantine_lists_every_broken_rule_alphabetically(spark):
@@ -102,7 +102,7 @@ def test_watermarks_move_forward_only(spark):
         (1, 1, "last_modified_date", "2024-10-08 00:00:00", "2024-10-15 00:00:00", dt.datetime(2024, 10, 15)),
         (2, 3, "updated_at", None, "1900-01-01 00:00:00", dt.datetime(2024, 9, 20)),
         (3, 4, "return_date", None, "2024-12-01 00:00:00", dt.datetime(2024, 9, 20)),
-    ], contracts.WATERMARKS)
+    ], schemas.WATERMARKS)
     batch = spark.createDataFrame([(1, dt.datetime(2024, 11, 1, 5)), (4, dt.datetime(2024, 11, 1))],
                                   "source_id bigint, batch_max timestamp_ntz")
     got = {r["source_id"]: tuple(r)[2:] for r in ingest.advance_watermarks(marks, [batch], dt.datetime(2025, 1, 1)).collect()}
@@ -121,7 +121,7 @@ def test_execution_log_folds_events(spark):
         (1, "r1", "p", "load", 1, "end", "success", 9, 0, None, t + dt.timedelta(minutes=2)),
         (2, "r2", "p", "copy", None, "start", "STARTED", None, None, None, t),
         (3, "r3", "p", "copy", 2, "end", "SUCCESS", 4, 0, None, t),
-    ], contracts.RUN_EVENTS)
+    ], schemas.RUN_EVENTS)
     log = {r["execution_id"]: (r["status"], r["rows_processed"], r["rows_failed"], r["error_message"])
            for r in runlog.execution_log(ev).collect()}
     assert log == {1: ("SUCCESS", 9, 0, None), 2: ("STARTED", 0, 0, None)}
@@ -145,7 +145,7 @@ def test_customer_history_closes_missing_and_ignores_case(spark):
         ("2", "C_D", "c@x.io", "East", "Active", "1", "2022-01-01 00:00:00", "", snap("2024-11-03")),
         ("x", "E_F", "e@x.io", "East", "Active", "1", "2022-01-01 00:00:00", "", snap("2024-11-03")),
     ]
-    raw = spark.createDataFrame(rows, contracts.CUSTOMER_FILES)
+    raw = spark.createDataFrame(rows, schemas.CUSTOMER_FILES)
     got = sorted(tuple(r) for r in history.customer_contact_history(raw).collect())
     d = dt.date
     assert got == [
@@ -168,7 +168,7 @@ def test_product_history_versions_on_price_changes(spark):
         p("12.001", "2024-10-03 09:00:00", "2024-10-04"),  # rounds to the same price: extends
         p("9", "2024-10-05 09:00:00", "2024-10-06"),
         p("-1", "2024-10-06 09:00:00", "2024-10-07"),   # not a price above 0: ignored
-    ], contracts.PRODUCT_FILES)
+    ], schemas.PRODUCT_FILES)
     got = sorted(tuple(r) for r in history.product_price_history(raw).collect())
     d = dt.date
     assert got == [(7, D("9.00"), d(2024, 10, 5), None, True), (7, D("12.00"), d(2024, 10, 1), d(2024, 10, 5), False)]
@@ -194,7 +194,7 @@ def test_snapshot_merges_fold_to_the_batch_history(spark):
         ("3", "E_F", "e@x.io", "West", "Active", "1", "", "", snap("2024-10-20")),
         ("3", "E_F", "e@x.io", "West", "Active", "1", "", "", snap("2024-10-20")),
     ]
-    raw = spark.createDataFrame(rows, contracts.CUSTOMER_FILES)
+    raw = spark.createDataFrame(rows, schemas.CUSTOMER_FILES)
     merged = history.empty_customer_history(spark)
     for day in (dt.date(2024, 10, 6), dt.date(2024, 10, 20), dt.date(2024, 11, 3)):
         merged = history.merge_snapshot(merged, history.snapshot_rows(raw, day), day)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopstar import contracts
+from shopstar import schemas
 from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import read_table
@@ -20,10 +20,10 @@ def test_csv_drops_round_trip_text_exactly(spark, sf001, scratch):
         rows = raw.where(F.col("file_name") == name).drop("file_name")
         drops.write_csv_drop(rows, os.path.join(landing, f"orders_{day}.csv"))
     pattern = os.path.join(landing, "orders_[YYYY-MM-DD].csv")
-    back = drops.read_csv_drop(spark, pattern, contracts.ORDER_FILE_COLUMNS, root=landing)
+    back = drops.read_csv_drop(spark, pattern, schemas.ORDER_FILE_COLUMNS, root=landing)
     back = back.withColumn("file_name", F.regexp_extract("file_name", r"^([^/]+\.csv)/", 1))
     assert sorted(back.collect(), key=repr) == sorted(raw.collect(), key=repr)
-    one_day = drops.read_csv_drop(spark, pattern, contracts.ORDER_FILE_COLUMNS, run_date="2024-10-02", root=landing)
+    one_day = drops.read_csv_drop(spark, pattern, schemas.ORDER_FILE_COLUMNS, run_date="2024-10-02", root=landing)
     assert one_day.count() == raw.where(F.col("file_name") == "orders_2024-10-02.csv").count()
 
 
