@@ -230,6 +230,10 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_revenue(_star(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cohort_retention(_star(spark, root))
+
+
 def category_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_hierarchy(_star(spark, root))
 

@@ -619,6 +619,42 @@ def cohort_revenue(star: Star) -> DataFrame:
     )
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """Share of each first-purchase cohort buying again, by months since the first purchase.
+
+    ``cohort_size`` is every customer whose first purchase fell in the cohort
+    month; ``active_customers`` those of them buying in the month
+    ``months_since_first`` later; ``retention_rate`` their share, rounded half
+    away from zero to four decimals. Month 0 is always 1.0000.
+    """
+    facts = star.order_facts.join(star.customer_dim.select("customer_id"), "customer_id", "left_semi")
+    months = facts.select(
+        "customer_id", (F.floor(F.col("date_id") / 10000) * 12 + F.floor((F.col("date_id") % 10000) / 100) - 1)
+        .cast("int").alias("month_no")
+    ).distinct()
+    first = F.min("month_no").over(Window.partitionBy("customer_id"))
+    with_first = months.withColumn("first_no", first)
+    sizes = with_first.where(F.col("month_no") == F.col("first_no")).groupBy("first_no").agg(
+        F.count(F.lit(1)).alias("cohort_size")
+    )
+    active = with_first.groupBy("first_no", (F.col("month_no") - F.col("first_no")).alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    label = F.format_string("%04d-%02d", F.floor(F.col("first_no") / 12).cast("int"), (F.col("first_no") % 12 + 1).cast("int"))
+    return (
+        active.join(sizes, "first_no")
+        .select(
+            label.alias("cohort"),
+            "months_since_first",
+            "cohort_size",
+            "active_customers",
+            ratio_round(F.col("active_customers").cast("decimal(20,0)"), F.col("cohort_size").cast("decimal(20,0)"),
+                        4, "decimal(5,4)").alias("retention_rate"),
+        )
+        .orderBy(F.col("cohort").desc(), "months_since_first")
+    )
+
+
 def category_hierarchy(star: Star, max_depth: int = 100) -> DataFrame:
     """Each category reachable from a root, with its id path and depth.
 
