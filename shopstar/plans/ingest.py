@@ -584,13 +584,13 @@ def ingest_sources(
         flush()
         if load_type == "FULL":
             batch = latest_snapshot(raw)
-            full_load(lake, batch, table)
+            written = lake.replace_counted(batch, table)
             column = None
         else:
             column = s["watermark_column"]
             bookmark = stored_bookmark(watermarks, sid)
             batch = changed_after(raw, column, bookmark)
-            append_batch(lake, batch, table, batch_id_for(bookmark))
+            written = lake.append_counted(batch, table, batch_id_for(bookmark))
         # The checked batch feeds the counts, the quarantine and the quality log;
         # it is kept (memory, spilling to disk) so the drops are parsed once.
         checked = _CHECKERS[drop_name](batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -598,7 +598,7 @@ def ingest_sources(
         counts = checked.agg(
             F.count(F.lit(1)).alias("n"), F.count_if("is_valid").alias("ok"), newest.alias("newest")
         ).collect()[0]
-        log(sid, "load_bronze", "end", "SUCCESS", counts["n"], 0)
+        log(sid, "load_bronze", "end", "SUCCESS", written, 0)
         log(sid, "validate", "start", "STARTED")
         lake.append(checked.where(~F.col("is_valid")).drop("is_valid"), f"quarantine_{table}", run_id)
         lake.append(data_quality_log(checked, sid, table, as_of), "etl_data_quality_log", f"{run_id}-{sid}")

@@ -21,7 +21,8 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 LAKE_DIR_CONF = "spark.shopstar.lake.dir"
 _VERSION_PREFIX = "v-"
@@ -157,6 +158,22 @@ class Lake:
         df.write.mode("overwrite").parquet(target)
         return target
 
+    def append_counted(self, df: DataFrame, name: str, batch_id: str) -> int:
+        """:meth:`append` that also returns the number of rows written.
+
+        The count is an observed metric of the write itself, so the rows are
+        not read a second time to count them.
+        """
+        seen = Observation(f"{name}-{batch_id}")
+        self.append(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, batch_id)
+        return int(seen.get["rows"])
+
+    def replace_counted(self, df: DataFrame, name: str) -> int:
+        """:meth:`replace` that also returns the number of rows written, observed during the write."""
+        seen = Observation(f"{name}-replace")
+        self.replace(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+        return int(seen.get["rows"])
+
     def write_batch(self, df: DataFrame, name: str, batch_id: str) -> DataFrame:
         """:meth:`append`, then the batch read back."""
         return self.spark.read.schema(df.schema).parquet(self.append(df, name, batch_id))

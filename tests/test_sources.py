@@ -55,3 +55,10 @@ def test_reruns_do_not_double_tables(spark, sf0001):
     assert first == second
     assert jobs.export_order_extract(spark, sf0001).count() == jobs.export_order_extract(spark, sf0001).count() \
         == first["order_facts"]
+
+
+def test_counted_writes_report_rows_written(spark, scratch):
+    lake = Lake(spark, os.path.join(scratch, "lake-counted"))
+    assert lake.append_counted(spark.range(7), "c", "one") == 7
+    assert lake.replace_counted(spark.range(4).where("id % 2 = 0"), "r") == 2
+    assert lake.read("r").count() == 2
