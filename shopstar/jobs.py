@@ -255,7 +255,7 @@ def approx_line_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_revenue_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_revenue_agreement(spark, _star(spark, root))
+    return reports.report_revenue_agreement(_star(spark, root))
 
 
 # ------------------------------------------------------------- ingestion

@@ -24,10 +24,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataF
     latest = df.groupBy(*keys).agg(F.max(packed).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order_by + rest]).select(*df.columns)
 
-
-def earliest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per key: the row with the smallest ``order_by`` values."""
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest]).alias("_v")
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_v"))
-    return first.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order_by + rest]).select(*df.columns)

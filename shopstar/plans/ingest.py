@@ -33,10 +33,6 @@ ORDER_COLUMNS = (
     "order_amount", "order_status", "last_modified_date", "file_name",
 )
 _DAILY_SCHEMA = schemas.schema(", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", drop_date date")
-PRODUCT_COLUMNS = (
-    "product_id", "product_name", "category", "unit_price", "stock_quantity",
-    "created_date", "updated_at", "file_name",
-)
 
 
 def _ts(value) -> dt.datetime:

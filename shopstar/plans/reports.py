@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import (
@@ -756,7 +756,7 @@ def approx_line_value_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
 
 # ---------------------------------------------------------------- checks
 
-def report_revenue_agreement(spark: SparkSession, star: Star) -> DataFrame:
+def report_revenue_agreement(star: Star) -> DataFrame:
     """Revenue totals of five reports against the fact's revenue.
 
     The reports are planned as usual and summed; the five one-row sums and the

@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOG_COLUMNS = (
-    "execution_id", "pipeline_run_id", "pipeline_name", "activity_name", "source_id", "status",
-    "execution_date", "completion_date", "rows_processed", "rows_failed", "error_message",
-)
-
 
 def _kind(name: str):
     return F.lower(F.trim(F.col("event_type"))) == name

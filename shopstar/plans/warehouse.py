@@ -91,13 +91,6 @@ def date_dim(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
     )
 
 
-def calendar_for_join(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    """The calendar, broadcast when its day count is within the proven bound."""
-    cal = date_dim(spark, start, end)
-    days = (_as_date(end) - _as_date(start)).days + 1
-    return F.broadcast(cal) if days <= MAX_BROADCAST_DAYS else cal
-
-
 # ----------------------------------------------------------- dimensions
 
 def category_dim(categories: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

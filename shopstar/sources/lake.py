@@ -130,7 +130,6 @@ class Lake:
         name: str,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
-        repartition_by: list | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.
 
@@ -141,8 +140,6 @@ class Lake:
         version = f"{_VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{version}"
         out = df
-        if repartition_by:
-            out = out.repartition(*repartition_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         w = out.write.mode("errorifexists")
