@@ -189,3 +189,59 @@ def empty_customer_history(spark) -> DataFrame:
     return spark.createDataFrame([], schema(
         "customer_id bigint, region string, email string, effective_date date, end_date date, is_current boolean"
     ))
+
+
+def daily_price_changes(product_files: DataFrame, day) -> DataFrame:
+    """``product_id, list_price``: each product's last valid price change on calendar ``day``."""
+    parsed = drops.parse_product_rows(product_files).where(
+        F.col("product_id").isNotNull() & F.col("updated_at").isNotNull() & (F.col("unit_price") > 0)
+        & (F.to_date("updated_at") == F.lit(day))
+    )
+    latest = latest_per_key(
+        parsed.select("product_id", "updated_at", "drop_date", "unit_price"), ["product_id"], ["updated_at", "drop_date"]
+    )
+    return latest.select("product_id", F.col("unit_price").alias("list_price"))
+
+
+def merge_price_changes(history: DataFrame, changes: DataFrame, day) -> DataFrame:
+    """Type-2 merge of one day's price changes into the product price history.
+
+    ``day`` is later than every date in ``history``. A product whose price
+    differs from its open version gets that version closed on ``day`` and a
+    new one opened; an equal price extends the open version; a new product
+    opens one. Closed versions pass through. Merging each day's changes in
+    date order gives the same history as :func:`product_price_history` over
+    all of them.
+    """
+    on = F.lit(day)
+    current = history.where(F.col("end_date").isNull()).select(
+        "product_id", F.col("list_price").alias("o_price"), F.col("effective_date").alias("o_from"),
+        F.lit(True).alias("o_here"),
+    )
+    incoming = changes.select("product_id", F.col("list_price").alias("c_price"), F.lit(True).alias("c_here"))
+    both = current.join(incoming, "product_id", "full_outer")
+    here_o, here_c = F.col("o_here").isNotNull(), F.col("c_here").isNotNull()
+    moved = here_o & here_c & (F.col("o_price") != F.col("c_price"))
+    kept = both.where(here_o & ~moved).select(
+        "product_id", F.col("o_price").alias("list_price"), F.col("o_from").alias("effective_date"),
+        F.lit(None).cast("date").alias("end_date"),
+    )
+    ended = both.where(moved).select(
+        "product_id", F.col("o_price").alias("list_price"), F.col("o_from").alias("effective_date"),
+        on.alias("end_date"),
+    )
+    opened = both.where(here_c & (moved | ~here_o)).select(
+        "product_id", F.col("c_price").alias("list_price"), on.alias("effective_date"),
+        F.lit(None).cast("date").alias("end_date"),
+    )
+    closed = history.where(F.col("end_date").isNotNull()).select("product_id", "list_price", "effective_date", "end_date")
+    merged = closed.unionByName(kept).unionByName(ended).unionByName(opened)
+    return merged.withColumn("is_current", F.col("end_date").isNull())
+
+
+def empty_price_history(spark) -> DataFrame:
+    from shopstar.schemas import schema
+
+    return spark.createDataFrame([], schema(
+        "product_id bigint, list_price decimal(10,2), effective_date date, end_date date, is_current boolean"
+    ))

@@ -200,3 +200,19 @@ def test_snapshot_merges_fold_to_the_batch_history(spark):
         merged = history.merge_snapshot(merged, history.snapshot_rows(raw, day), day)
     assert sorted(merged.collect(), key=repr) == sorted(history.customer_contact_history(raw).collect(), key=repr)
     assert merged.where("customer_id = 1 AND is_current").count() == 0
+
+
+def test_daily_price_merges_fold_to_the_batch_history(spark):
+    def p(pid, price, at, day):
+        return (pid, "Kite", "Toys", price, "1", "2022-01-01 00:00:00", at, f"products_{day}.csv")
+
+    raw = spark.createDataFrame([
+        p("7", "10", "2024-10-01 08:00:00", "2024-10-02"), p("7", "12", "2024-10-01 09:00:00", "2024-10-02"),
+        p("7", "12.004", "2024-10-03 09:00:00", "2024-10-04"), p("7", "9", "2024-10-05 09:00:00", "2024-10-06"),
+        p("7", "12", "2024-10-07 09:00:00", "2024-10-08"), p("8", "5", "2024-10-03 10:00:00", "2024-10-04"),
+        p("8", "0", "2024-10-05 10:00:00", "2024-10-06"), p("9", "3", "2024-10-07 10:00:00", "2024-10-08"),
+    ], schemas.PRODUCT_FILES)
+    merged = history.empty_price_history(spark)
+    for day in sorted({dt.date(2024, 10, d) for d in (1, 3, 5, 7)}):
+        merged = history.merge_price_changes(merged, history.daily_price_changes(raw, day), day)
+    assert sorted(merged.collect(), key=repr) == sorted(history.product_price_history(raw).collect(), key=repr)
