@@ -390,6 +390,11 @@ def missed_late_changes(spark: SparkSession, root: str) -> DataFrame:
     return ingest.missed_late_changes(_raw(spark, root, "order_files"), "last_modified_date", bookmark)
 
 
+def drop_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """How late the rows of each order drop file arrive after their change time."""
+    return ingest.drop_arrival_lateness(_raw(spark, root, "order_files"), "last_modified_date")
+
+
 def resume_order_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily bookmark load for every drop day not yet loaded; all loaded rows."""
     bookmark = ingest.stored_bookmark(_raw(spark, root, "watermarks"), ORDER_SOURCE)

@@ -390,6 +390,24 @@ def bookmark_loaded_rows(raw: DataFrame, column: str, initial) -> DataFrame:
     return marked.where(F.col("_changed") > F.col("bookmark"))
 
 
+def drop_arrival_lateness(raw: DataFrame, column: str) -> DataFrame:
+    """Per drop file: how many days after their change time its rows arrived.
+
+    ``lag_days`` of a row is its drop date minus the date of its change time.
+    One row per file with its drop date, rows, rows with a parseable change
+    time, the largest lag and the rows more than one day late, the ones a
+    bookmark load without a look-back risks skipping.
+    """
+    lag = F.datediff(file_drop_date("file_name"), F.to_date(parse_timestamp(column)))
+    return raw.groupBy("file_name").agg(
+        F.first(file_drop_date("file_name")).alias("drop_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(lag).alias("dated_rows"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > 1).alias("rows_over_one_day"),
+    )
+
+
 def missed_late_changes(raw: DataFrame, column: str, initial) -> DataFrame:
     """Changes a daily bookmark load skips: after the stored bookmark, yet not after their day's.
 
@@ -634,6 +652,7 @@ __all__ = [
     "conform_csv_products",
     "daily_bookmarks",
     "data_quality_log",
+    "drop_arrival_lateness",
     "drop_table_for",
     "full_load",
     "ingest_sources",
