@@ -596,7 +596,10 @@ def cohort_revenue(star: Star) -> DataFrame:
     not the cohort's size. Aggregated per customer and month first; the cohort
     window then sees at most one row per month for each customer.
     """
-    facts = star.order_facts.join(star.customer_dim.select("customer_id"), "customer_id", "left_semi")
+    facts = (
+        star.order_facts.join(star.customer_dim.select("customer_id"), "customer_id", "left_semi")
+        .join(star.calendar().select("date_id"), "date_id", "left_semi")
+    )
     monthly = facts.groupBy(
         "customer_id",
         F.floor(F.col("date_id") / 10000).cast("int").alias("purchase_year"),
