@@ -18,6 +18,7 @@ PLAIN_JOBS = [
     "current_year_daily_sales", "approx_monthly_buyers", "approx_line_value_quantiles", "orphan_order_items",
     "order_total_mismatches", "foreign_key_violations", "parse_order_files", "conform_csv_products",
     "execution_log", "missed_late_changes", "scd2_customer_history", "scd2_product_history",
+    "cohort_retention", "drop_arrival_lateness", "order_status_transitions", "order_price_vs_list",
 ]
 
 
