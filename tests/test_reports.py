@@ -118,3 +118,19 @@ def test_tree_revenue_rolls_up_to_roots(spark):
                    categories=cats, products=prods)
     got = {r["category_id"]: tuple(r)[1:] for r in reports.category_tree_revenue(star).collect()}
     assert got == {1: (1, D("1.00"), D("11.00"), 2), 2: (2, D("0.00"), D("10.00"), 1), 3: (3, D("10.00"), D("10.00"), 1)}
+
+
+def test_cohort_retention_counts_returning_customers(spark):
+    star = star_of(
+        spark,
+        [header(1, 1, dt.date(2024, 1, 5), "0"), header(2, 2, dt.date(2024, 1, 9), "0"),
+         header(3, 3, dt.date(2024, 1, 20), "0"), header(4, 1, dt.date(2024, 3, 2), "0"),
+         header(5, 3, dt.date(2024, 2, 2), "0")],
+        [line(100 + i, i, 10, 1, "1.00") for i in range(1, 6)],
+    )
+    rows = [tuple(r) for r in reports.cohort_retention(star).collect()]
+    assert rows == [
+        ("2024-01", 0, 3, 3, D("1.0000")),
+        ("2024-01", 1, 3, 1, D("0.3333")),
+        ("2024-01", 2, 3, 1, D("0.3333")),
+    ]
