@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import decontamination, jaccard_join, language_id, secret_scan, source_mixing, token_count, toxicity, url_filter, vector_search
+from shopstar.llm import decontamination, jaccard_join, language_id, repeated_passages, secret_scan, source_mixing, token_count, toxicity, url_filter, vector_search
 from shopstar.sources.tables import table_path
 
 
@@ -127,3 +127,12 @@ def search_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return jaccard_join.join_near_duplicates(_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already holds in passages of 50 bytes or more, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
