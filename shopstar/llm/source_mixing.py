@@ -60,6 +60,8 @@ def _shared_out(nodes: DataFrame, parent: Sequence[str], weight: Column) -> Data
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: int, max_epochs: int) -> DataFrame:
     """Tokens that each leaf shall give, from ``leaves`` (levels and ``tokens``)."""
+    for level in levels:  # what is left out gives its parents no room
+        leaves = leaves.where(_weight(level, weights.get(level, {})) > 0)
     leaves = leaves.withColumn("room", F.col("tokens") * max_epochs)
     budgets = None
     for depth, level in enumerate(levels):
