@@ -13,8 +13,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-#: Strings that one loser tree puts in order.
-STRINGS_PER_TREE = 400
+#: Strings that one loser tree puts in order; as many as there are runs, if these are more.
+STRINGS_PER_TREE = 100
 
 
 def shared_prefixes(strings: np.ndarray) -> np.ndarray:
@@ -107,23 +107,25 @@ def merge_runs(runs: list[np.ndarray], shared: list[np.ndarray]) -> np.ndarray:
 
     ``shared`` has what each string shares with the one before in its run.
     """
-    strings = np.concatenate(runs)
+    strings, known = np.concatenate(runs), np.concatenate(shared).astype(np.int64)
     if len(runs) == 1 or not len(strings):
         return np.arange(len(strings))
-    padded = np.pad(strings, [(0, 0), (0, -strings.shape[1] % 8)])
-    words = padded.view(">u8").astype(np.uint64)
     begin = np.r_[0, np.cumsum([len(r) for r in runs])]
-    # Strings with the same first word stay in one tree.
-    some = np.sort(words[:, 0])[STRINGS_PER_TREE::STRINGS_PER_TREE]
-    cuts = np.unique(some)
-    bounds = np.stack([np.r_[a, a + np.searchsorted(words[a:b, 0], cuts), b] for a, b in zip(begin[:-1], begin[1:], strict=True)], 1)
-    known = np.concatenate(shared).astype(np.int64)
-    trees = _LoserTrees(words, np.where(known == strings.shape[1], words.shape[1], known // 8), bounds[:-1], bounds[1:])
-    sizes = (bounds[1:] - bounds[:-1]).sum(1)
-    place = np.r_[0, np.cumsum(sizes)[:-1]]
+    # Strings that repeat within a run follow the first of them.
+    heads = np.flatnonzero(known < strings.shape[1])
+    sizes, begin = np.diff(heads, append=len(strings)), np.searchsorted(heads, begin)
+    strings, known = strings[heads], known[heads]
+    words = np.pad(strings, [(0, 0), (0, -strings.shape[1] % 8)]).view(">u8").astype(np.uint64)
+    # Equal strings stay in one tree.
+    plain, per_tree = strings.view(f"S{strings.shape[1]}").ravel(), max(STRINGS_PER_TREE, len(runs))
+    cuts = np.unique(np.sort(plain[:: per_tree // 8])[8::8])
+    bounds = np.stack([np.r_[a, a + np.searchsorted(plain[a:b], cuts), b] for a, b in zip(begin[:-1], begin[1:], strict=True)], 1)
+    trees = _LoserTrees(words, known // 8, bounds[:-1], bounds[1:])
+    place = np.r_[0, np.cumsum((bounds[1:] - bounds[:-1]).sum(1))[:-1]]
     order = np.empty(len(strings), np.int64)
     while (trees.top >= 0).any():
         own, taken = trees.take()
         order[place[own]] = taken
         place[own] += 1
-    return order
+    first, sizes = heads[order], sizes[order]
+    return np.repeat(first - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
