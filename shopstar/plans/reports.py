@@ -658,26 +658,26 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
-def category_hierarchy(star: Star, max_depth: int = 100) -> DataFrame:
+def category_hierarchy(star: Star) -> DataFrame:
     """Each category reachable from a root, with its id path and depth.
 
     Roots have no parent and level 1. Categories with a missing parent or on
     a cycle are never reached and are absent.
     """
-    tree = walk_tree(star.category_dim, "category_id", "parent_category_id", max_depth=max_depth)
+    tree = walk_tree(star.category_dim, "category_id", "parent_category_id")
     return tree.join(star.category_dim.select("category_id", "category_name"), "category_id").select(
         "category_id", "category_name", "category_path", "category_level"
     ).orderBy("category_path")
 
 
-def category_tree_revenue(star: Star, max_depth: int = 100) -> DataFrame:
+def category_tree_revenue(star: Star) -> DataFrame:
     """Revenue rolled up the category tree: own sales and those of all descendants.
 
     Every reachable category lists its ancestors in its path; exploding the
     path pairs each category with itself and its ancestors, and one grouped
     sum rolls the per-category totals up. Categories without sales show 0.
     """
-    tree = walk_tree(star.category_dim, "category_id", "parent_category_id", max_depth=max_depth)
+    tree = walk_tree(star.category_dim, "category_id", "parent_category_id")
     own = star.order_facts.groupBy("category_id").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )

@@ -45,6 +45,13 @@ def test_walk_tree_skips_missing_parents_and_cycles(spark):
     assert got == [(1, "1", 1), (2, "1>2", 2), (5, "5", 1), (10, "1>10", 2), (100, "1>10>100", 3)]
 
 
+def test_walk_tree_reaches_any_depth(spark):
+    chain = [(i, i - 1 if i > 1 else None) for i in range(1, 151)] + [(200, 202), (201, 200), (202, 201), (203, 200)]
+    got = {r["category_id"]: r for r in walk_tree(spark.createDataFrame(chain, "category_id bigint, parent bigint"), "category_id", "parent").collect()}
+    assert sorted(got) == list(range(1, 151))
+    assert all(r["category_level"] == i and r["category_path"] == ">".join(map(str, range(1, i + 1))) for i, r in got.items())
+
+
 def test_latest_per_key_is_idempotent_and_order_free(spark):
     rows = [(1, 3, "c"), (1, 5, "e"), (2, 1, "x"), (1, 5, "d"), (3, None, "n")]
     df = spark.createDataFrame(rows, "k bigint, t int, v string")
