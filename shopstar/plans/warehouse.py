@@ -271,6 +271,10 @@ def clustered_by_date(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange("date_id", "order_fact_id")
 
 
+#: Order of rows in the fact's files. Spark sorts by the folder column itself unless ours comes first.
+FACT_ORDER = ("period", "date_id", "customer_id", "product_id")
+
+
 def write_order_facts(lake: Lake, facts: DataFrame, name: str = "order_facts") -> DataFrame:
     """Store the fact partitioned by order month and sorted by date inside files.
 
@@ -283,7 +287,7 @@ def write_order_facts(lake: Lake, facts: DataFrame, name: str = "order_facts") -
         clustered_by_date(with_period(facts)),
         name,
         partition_by=["period"],
-        sort_within=["date_id", "customer_id", "product_id"],
+        sort_within=list(FACT_ORDER),
     )
 
 
@@ -309,14 +313,14 @@ def build_warehouse(spark: SparkSession, src: Source, lake: Lake, as_of=DEFAULT_
 
 def _overwrite_periods(facts: DataFrame, path: str) -> None:
     """Replace the month folders present in ``facts`` under ``path``; others stay."""
-    (clustered_by_date(facts).sortWithinPartitions("date_id", "customer_id", "product_id")
+    (clustered_by_date(facts).sortWithinPartitions(*FACT_ORDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(path))
 
 
 def load_live_facts(lake: Lake, facts: DataFrame, name: str = "order_facts_live") -> None:
     """First load of the month-partitioned live fact table (replaces all of it)."""
-    (clustered_by_date(with_period(facts)).sortWithinPartitions("date_id", "customer_id", "product_id")
+    (clustered_by_date(with_period(facts)).sortWithinPartitions(*FACT_ORDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("period").parquet(lake.path(name)))
 
@@ -351,7 +355,7 @@ def refresh_order_facts(lake: Lake, src: Source, bookmark, name: str = "order_fa
         else:
             untouched = live.where(~F.col("period").isin(affected))
             whole = lake.replace(untouched.unionByName(staged.select(*untouched.columns)), name + "_rebuild")
-            (clustered_by_date(whole).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (clustered_by_date(whole).sortWithinPartitions(*FACT_ORDER).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("period").parquet(path))
     newest = src.order_headers.agg(F.max("last_modified_date").alias("bookmark"))
     lake.replace(newest, state)
