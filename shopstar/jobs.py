@@ -13,10 +13,12 @@ points the reports at :func:`shopstar.plans.warehouse.load_star` instead.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar import schemas
 from shopstar.functions import timestamp_literal
 from shopstar.plans import history as history_plans
 from shopstar.plans import ingest, medallion, quality, reports, runlog, warehouse
@@ -148,6 +150,16 @@ def verify_source_integrity(spark: SparkSession, root: str) -> DataFrame:
     return quality.verify_source_integrity(load_source(spark, root))
 
 
+def duplicate_key_values(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values in columns that the source and control tables declare unique."""
+    return quality.duplicate_key_values({t: _raw(spark, root, t) for t, _ in schemas.UNIQUE_COLUMNS})
+
+
+def facts_without_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Order facts whose date, category, product or customer has no dimension row."""
+    return quality.facts_without_dimension(_star(spark, root))
+
+
 def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_warehouse(load_source(spark, root))
 
@@ -309,16 +321,20 @@ def full_load_customers(spark: SparkSession, root: str) -> DataFrame:
     return ingest.full_load(_lake(spark, root), snapshot, config["table_name"])
 
 
+#: The drops that each configured source delivers.
+SOURCE_DROPS = {ORDER_SOURCE: "order_files", CUSTOMER_SOURCE: "customer_files", PRODUCT_SOURCE: "product_files"}
+
+
 def _incremental(spark: SparkSession, root: str, source_id: int, drop_table: str) -> DataFrame:
     config = ingest.source_row(_raw(spark, root, "source_config"), source_id)
     watermarks = _raw(spark, root, "watermarks")
-    bookmark = ingest.stored_bookmark(watermarks, source_id)
     column = config["watermark_column"]
+    bookmark = ingest.stored_bookmark(watermarks, source_id, column)
     batch = ingest.changed_after(_raw(spark, root, drop_table), column, bookmark)
     lake = _lake(spark, root)
     written = ingest.append_batch(lake, batch, config["table_name"], ingest.batch_id_for(bookmark))
     state = ingest.advance_watermarks(watermarks, [ingest.batch_maximum(written, column, source_id)], LOAD_TIME)
-    lake.replace(state, "etl_watermark")
+    ingest.store_bookmarks(lake, state)
     return written
 
 
@@ -339,14 +355,12 @@ def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
     tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
     maxima = []
     for s in ingest.active_sources(config).where(F.upper("load_type") == "INCREMENTAL").collect():
-        name = ingest.drop_table_for(s["file_path"], tables)
-        if name is None:
-            continue
-        bookmark = ingest.stored_bookmark(watermarks, s["source_id"])
-        batch = ingest.changed_after(tables[name], s["watermark_column"], bookmark)
+        bookmark = ingest.stored_bookmark(watermarks, s["source_id"], s["watermark_column"])
+        batch = ingest.changed_after(tables[ingest.drop_table_of(s, SOURCE_DROPS)], s["watermark_column"], bookmark)
         maxima.append(ingest.batch_maximum(batch, s["watermark_column"], s["source_id"]))
     state = ingest.advance_watermarks(watermarks, maxima, LOAD_TIME)
-    return _lake(spark, root).replace(state, "etl_watermark")
+    ingest.store_bookmarks(_lake(spark, root), state)
+    return state
 
 
 def merge_latest_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -405,7 +419,7 @@ def ingest_sources(spark: SparkSession, root: str) -> DataFrame:
     """Configured load run over every active CSV source."""
     tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
     return ingest.ingest_sources(
-        _lake(spark, root), _raw(spark, root, "source_config"), _raw(spark, root, "watermarks"), tables,
+        _lake(spark, root), _raw(spark, root, "source_config"), _raw(spark, root, "watermarks"), tables, SOURCE_DROPS,
         as_of=LOAD_TIME, run_id="20250101000000",
     )
 
@@ -486,7 +500,7 @@ def export_order_extract(spark: SparkSession, root: str) -> DataFrame:
     src = load_source(spark, root)
     path = _lake(spark, root).path(f"exports/order_facts/run_date={EXTRACT_DATE.isoformat()}")
     drops.write_csv_drop(warehouse.order_facts(src), path)
-    return spark.read.option("header", True).schema(warehouse.FACT_SCHEMA).csv(path)
+    return drops.csv_reader(spark.read).schema(warehouse.FACT_SCHEMA).csv(path)
 
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -494,12 +508,26 @@ def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables = {t: _raw(spark, root, t) for t in ("order_files", "product_files", "customer_files")}
     return medallion.medallion_refresh(
         _lake(spark, root).child("medallion"), _raw(spark, root, "source_config"), _raw(spark, root, "watermarks"),
-        tables, _raw(spark, root, "categories"), LOAD_TIME, "20250101000000",
+        tables, SOURCE_DROPS, _raw(spark, root, "categories"), LOAD_TIME, "20250101000000",
     )
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
-    """Category rows made from the product drops, with the omitted dimension columns defaulted."""
-    keys = ingest.assign_category_keys(_raw(spark, root, "product_files"))
-    rows = keys.select(F.col("category_key").alias("category_id"), "category_name")
-    return ingest.apply_defaults(rows, "category_dim", LOAD_TIME)
+    """Rows of the drops that omit defaulted columns, completed; one row per order, product and category.
+
+    Orders come without a status, products without stock and categories without
+    their flag. The products' change time is given, and stays NULL where it is.
+    """
+    products = _raw(spark, root, "product_files")
+    orders = ingest.merge_latest_orders(ingest.check_order_rows(_raw(spark, root, "order_files")).where("is_valid"))
+    keys = ingest.assign_category_keys(products)
+    inputs = {
+        "order_headers": orders.select("order_id", "order_date", "last_modified_date"),
+        "products": ingest.merge_latest_products(products).select("product_id", F.col("updated_at").alias("updated_date")),
+        "category_dim": keys.select(F.col("category_key").alias("category_id")),
+    }
+    filled = [
+        ingest.apply_defaults(rows, table, LOAD_TIME).withColumnRenamed(rows.columns[0], "id").withColumn("table_name", F.lit(table))
+        for table, rows in inputs.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), filled)

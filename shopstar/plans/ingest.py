@@ -14,7 +14,8 @@ bookmark moves last, as a new version of the watermark table.
 from __future__ import annotations
 
 import datetime as dt
-import re
+import hashlib
+from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -67,9 +68,10 @@ def source_row(config: DataFrame, source_id: int) -> Row:
     return rows[0]
 
 
-def stored_bookmark(watermarks: DataFrame, source_id: int) -> dt.datetime:
-    """The current bookmark of a source; a source never loaded starts at 1900-01-01."""
-    rows = watermarks.where(F.col("source_id") == source_id).select("current_watermark_value").limit(1).collect()
+def stored_bookmark(watermarks: DataFrame, source_id: int, column: str | None = None) -> dt.datetime:
+    """The current bookmark of a source (and column, if given); a source never loaded starts at 1900-01-01."""
+    own = F.col("source_id") == source_id
+    rows = watermarks.where(own & (F.col("watermark_column") == column) if column else own).select("current_watermark_value").limit(1).collect()
     value = rows[0][0] if rows and rows[0][0] else schemas.NEVER_LOADED
     return _ts(value)
 
@@ -113,40 +115,62 @@ def append_batch(lake: Lake, batch: DataFrame, table_name: str, batch_id: str) -
     return lake.write_batch(batch, table_name, batch_id)
 
 
+BOOKMARKS = "etl_watermark"
+BATCH_MAXIMUM = "source_id bigint, watermark_column string, batch_max timestamp_ntz"
+
+
 def batch_maximum(batch: DataFrame, column: str, source_id: int) -> DataFrame:
-    """``source_id, batch_max``: the newest parseable change time in a batch."""
+    """``source_id, watermark_column, batch_max``: the newest parseable change time in a batch."""
     return batch.agg(F.max(parse_timestamp(column)).alias("batch_max")).select(
-        F.lit(source_id).cast("bigint").alias("source_id"), "batch_max"
+        F.lit(source_id).cast("bigint").alias("source_id"), F.lit(column).alias("watermark_column"), "batch_max"
     )
 
 
 def advance_watermarks(watermarks: DataFrame, maxima: list[DataFrame], as_of) -> DataFrame:
-    """New bookmark state after a load, one row per watermark row.
+    """New bookmark state after a load, one row per source and watermark column.
 
     A source whose batch holds a change later than its current bookmark moves:
     the current value becomes the last one, the batch's newest change time
     (as yyyy-MM-dd HH:mm:ss) the current one, and the load time is ``as_of``.
-    Empty batches, FULL and inactive sources keep their row; a bookmark never
-    moves backwards.
+    Empty batches, FULL and inactive sources keep their row, and a source
+    loaded for the first time gets one; a bookmark never moves backwards.
     """
     if maxima:
         batch = maxima[0]
         for m in maxima[1:]:
             batch = batch.unionByName(m)
-        batch = batch.groupBy("source_id").agg(F.max("batch_max").alias("batch_max"))
+        batch = batch.groupBy("source_id", "watermark_column").agg(F.max("batch_max").alias("batch_max")).where("batch_max is not null")
     else:
-        batch = watermarks.sparkSession.createDataFrame([], "source_id bigint, batch_max timestamp_ntz")
+        batch = watermarks.sparkSession.createDataFrame([], BATCH_MAXIMUM)
     current = F.coalesce(parse_timestamp("current_watermark_value"), timestamp_literal(_ts(schemas.NEVER_LOADED)))
     moves = F.col("batch_max").isNotNull() & (F.col("batch_max") > current)
-    return watermarks.join(F.broadcast(batch), "source_id", "left").select(
-        "source_id",
-        "watermark_column",
+    batch = batch.select(F.col("source_id").alias("loaded"), F.col("watermark_column").alias("loaded_column"), "batch_max")
+    same = (F.col("source_id") == F.col("loaded")) & F.col("watermark_column").eqNullSafe(F.col("loaded_column"))
+    return watermarks.join(batch, same, "full").select(
+        F.coalesce("source_id", "loaded").alias("source_id"),
+        F.coalesce("watermark_column", "loaded_column").alias("watermark_column"),
         F.when(moves, F.col("current_watermark_value")).otherwise(F.col("last_watermark_value")).alias("last_watermark_value"),
         F.when(moves, F.date_format("batch_max", TS_FORMAT)).otherwise(F.col("current_watermark_value")).alias("current_watermark_value"),
         F.when(moves, timestamp_literal(_ts(as_of))).otherwise(F.col("load_date")).cast("timestamp_ntz").alias("load_date"),
     )
 
 
+def current_bookmarks(lake: Lake, watermarks: DataFrame) -> DataFrame:
+    """``watermarks`` brought up to what the lake has stored: per source and column the bookmark furthest on."""
+    columns = ["source_id", "watermark_column", "last_watermark_value", "current_watermark_value", "load_date"]
+    states = watermarks.select(*columns)
+    if lake.exists(BOOKMARKS):
+        states = states.unionByName(lake.read(BOOKMARKS).select(*columns))
+    reached = F.struct(parse_timestamp("current_watermark_value"), "load_date")
+    newest = states.groupBy(*columns[:2]).agg(F.max_by(F.struct(*columns[2:]), reached).alias("row"))
+    return newest.select(*columns[:2], "row.*")
+
+
+def store_bookmarks(lake: Lake, state: DataFrame) -> None:
+    """Store a load's bookmarks beside those of other loads; none moves backwards."""
+    lake.replace(current_bookmarks(lake, state), BOOKMARKS)
+
+
 # -------------------------------------------------------------- orders
 
 def parse_order_files(raw: DataFrame) -> DataFrame:
@@ -508,35 +532,17 @@ def run_event_rows(spark: SparkSession, events: list[tuple]) -> DataFrame:
 
 # ------------------------------------------------------ configured runs
 
-def _sample_file_names(tables: dict[str, DataFrame]) -> dict[str, str | None]:
-    """One file name of each drop table (a one-row read each)."""
-    out = {}
-    for name, df in tables.items():
-        sample = df.select("file_name").where(F.col("file_name").isNotNull()).limit(1).collect()
-        out[name] = sample[0][0] if sample else None
-    return out
+def drop_table_of(source: Row, source_drops: Mapping[int, str]) -> str:
+    """The drop table that a configured source loads; a source without one is a configuration error."""
+    if source["source_id"] not in source_drops:
+        raise ValueError(f"source {source['source_id']} ({source['source_name']}) is active, but no drops are assigned to it")
+    return source_drops[source["source_id"]]
 
 
-def drop_table_for(file_path: str, tables: dict[str, DataFrame],
-                   samples: dict[str, str | None] | None = None) -> str | None:
-    """The drop table whose file names a configured path template produces.
-
-    A drop's ``file_name`` is the trailing part of the configured path (for
-    example ``orders_2024-10-01.csv`` or ``customers/2024-10-06/customers_full.csv``),
-    so the template's last path segments, as many as the file name has, must
-    match it. One sample name per table is read, unless ``samples`` has them.
-    """
-    segments = file_path.split("/")
-    samples = samples if samples is not None else _sample_file_names(tables)
-    for name in tables:
-        file_name = samples.get(name)
-        if not file_name:
-            continue
-        k = file_name.count("/") + 1
-        pattern = drops.template_regex("/".join(segments[-k:]))
-        if re.match("^" + pattern, file_name):
-            return name
-    return None
+def execution_id(run_id: str, source_id: int | None, activity: str) -> int:
+    """A number for one activity of a run that no other run, source or activity shares; a replay gets it again."""
+    digest = hashlib.blake2b(f"{run_id}/{source_id}/{activity}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big") >> 1
 
 
 _CHECKERS = {
@@ -551,6 +557,7 @@ def ingest_sources(
     config: DataFrame,
     watermarks: DataFrame,
     drop_tables: dict[str, DataFrame],
+    source_drops: Mapping[int, str],
     source_id: int | None = None,
     as_of=None,
     run_id: str | None = None,
@@ -558,6 +565,8 @@ def ingest_sources(
 ) -> DataFrame:
     """Load every active CSV source (or one) by its load type; one result row per source.
 
+    ``source_drops`` names the table of ``drop_tables`` that each source id loads.
+    To go on where the last run ended, pass ``current_bookmarks`` as ``watermarks``.
     FULL sources replace their bronze table with the latest snapshot;
     INCREMENTAL sources append the rows changed after their bookmark as a
     batch keyed by that bookmark. Rows are checked by the source's rules,
@@ -575,8 +584,7 @@ def ingest_sources(
     flushed = [0]
 
     def log(sid, activity, kind, status, processed=None, failed=None, error=None):
-        execution_id = int(run_id[-9:]) * 1000 + (sid or 0) * 10 + (1 if activity == "load_bronze" else 2)
-        pending.append((execution_id, run_id, pipeline_name, activity, sid, kind, status, processed, failed, error,
+        pending.append((execution_id(run_id, sid, activity), run_id, pipeline_name, activity, sid, kind, status, processed, failed, error,
                         dt.datetime.now()))
 
     def flush():
@@ -587,12 +595,9 @@ def ingest_sources(
             pending.clear()
 
     results, maxima = [], []
-    samples = _sample_file_names(drop_tables)
     for s in chosen:
         sid, table, load_type = s["source_id"], s["table_name"], (s["load_type"] or "").upper()
-        drop_name = drop_table_for(s["file_path"], drop_tables, samples)
-        if drop_name is None:
-            continue
+        drop_name = drop_table_of(s, source_drops)
         raw = drop_tables[drop_name]
         log(sid, "load_bronze", "start", "STARTED")
         flush()
@@ -602,7 +607,7 @@ def ingest_sources(
             column = None
         else:
             column = s["watermark_column"]
-            bookmark = stored_bookmark(watermarks, sid)
+            bookmark = stored_bookmark(watermarks, sid, column)
             batch = changed_after(raw, column, bookmark)
             written = lake.append_counted(batch, table, batch_id_for(bookmark))
         # The checked batch feeds the counts, the quarantine and the quality log;
@@ -621,9 +626,10 @@ def ingest_sources(
         flush()
         checked.unpersist()
         if column and counts["newest"] is not None:
-            maxima.append(spark.createDataFrame([(sid, counts["newest"])], "source_id bigint, batch_max timestamp_ntz"))
+            maxima.append(spark.createDataFrame([(sid, column, counts["newest"])], BATCH_MAXIMUM))
         results.append((sid, s["source_name"], load_type, counts["n"], counts["ok"], bad))
-    state = lake.replace(advance_watermarks(watermarks, maxima, as_of), "etl_watermark")
+    state = advance_watermarks(watermarks, maxima, as_of)
+    store_bookmarks(lake, state)
     marks = {r["source_id"]: r["current_watermark_value"] for r in state.collect()}
     out = [
         (sid, name, lt, n, ok, bad, marks.get(sid) if lt == "INCREMENTAL" else None)
@@ -650,10 +656,12 @@ __all__ = [
     "conform_csv_customers",
     "conform_csv_orders",
     "conform_csv_products",
+    "current_bookmarks",
     "daily_bookmarks",
     "data_quality_log",
     "drop_arrival_lateness",
-    "drop_table_for",
+    "drop_table_of",
+    "execution_id",
     "full_load",
     "ingest_sources",
     "latest_snapshot",
@@ -668,5 +676,6 @@ __all__ = [
     "replay_order_day",
     "resume_order_ingest",
     "source_row",
+    "store_bookmarks",
     "stored_bookmark",
 ]

@@ -121,13 +121,38 @@ def duplicate_customer_emails(src: Source) -> DataFrame:
     keyed = src.customers.where(F.col("email").isNotNull()).select(
         normalize_key("email").alias("email_key"), "customer_id"
     )
-    return (
-        keyed.groupBy("email_key")
-        .agg(F.count(F.lit(1)).alias("num_customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
-        .where("num_customers > 1")
+    # Most emails are unique: only the ids of shared ones are gathered.
+    shared = checks.duplicate_keys(keyed, ["email_key"]).select("email_key")
+    return keyed.join(shared, "email_key", "left_semi").groupBy("email_key").agg(
+        F.count(F.lit(1)).alias("num_customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
     )
 
 
+def duplicate_key_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each declared unique column with repeated values: how many values, and how many rows hold them."""
+    return checks.union_all([
+        checks.duplicate_keys(tables[t].where(F.col(c).isNotNull()), [c])
+        .agg(F.count(F.lit(1)).alias("repeated_values"), F.sum("row_count").alias("rows"))
+        .where("repeated_values > 0")
+        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "repeated_values", "rows")
+        for t, c in schemas.UNIQUE_COLUMNS
+    ])
+
+
+def facts_without_dimension(star: Star) -> DataFrame:
+    """Fact rows per dimension whose key has no row there; a day outside the calendar counts as well."""
+    dimensions = {
+        "date_id": star.date_dim, "category_id": star.category_dim, "product_id": star.product_dim, "customer_id": star.customer_dim,
+    }
+    # One row per key value is joined instead of every fact row, so a hot key weighs no more than others.
+    return checks.union_all([
+        checks.unmatched(star.order_facts.groupBy(key).agg(F.count(F.lit(1)).alias("n")), key, dimension, key)
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("fact_rows"))
+        .select(F.lit(key).alias("key_column"), "fact_rows")
+        for key, dimension in dimensions.items()
+    ])
+
+
 def foreign_key_violations(src: Source) -> DataFrame:
     """Non-NULL references that point at no parent row, for every declared foreign key."""
     tables = src.tables()

@@ -83,6 +83,19 @@ REQUIRED_COLUMNS = {
     "order_items": ("order_item_id", "order_id", "product_id", "quantity", "unit_price", "item_total"),
 }
 
+# Columns whose values are declared unique, in source and control tables.
+UNIQUE_COLUMNS = (
+    ("categories", "category_id"),
+    ("categories", "category_name"),
+    ("products", "product_id"),
+    ("customers", "customer_id"),
+    ("order_headers", "order_id"),
+    ("order_items", "order_item_id"),
+    ("source_config", "source_id"),
+    ("source_config", "source_name"),
+    ("watermarks", "watermark_id"),
+)
+
 # Declared text widths in characters: (table, column, width).
 TEXT_WIDTHS = (
     ("categories", "category_name", 100),

@@ -103,8 +103,8 @@ def test_watermarks_move_forward_only(spark):
         (2, 3, "updated_at", None, "1900-01-01 00:00:00", dt.datetime(2024, 9, 20)),
         (3, 4, "return_date", None, "2024-12-01 00:00:00", dt.datetime(2024, 9, 20)),
     ], schemas.WATERMARKS)
-    batch = spark.createDataFrame([(1, dt.datetime(2024, 11, 1, 5)), (4, dt.datetime(2024, 11, 1))],
-                                  "source_id bigint, batch_max timestamp_ntz")
+    batch = spark.createDataFrame([(1, "last_modified_date", dt.datetime(2024, 11, 1, 5)), (4, "return_date", dt.datetime(2024, 11, 1))],
+                                  ingest.BATCH_MAXIMUM)
     got = {r["source_id"]: tuple(r)[2:] for r in ingest.advance_watermarks(marks, [batch], dt.datetime(2025, 1, 1)).collect()}
     assert got == {
         1: ("2024-10-15 00:00:00", "2024-11-01 05:00:00", dt.datetime(2025, 1, 1)),

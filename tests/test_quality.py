@@ -105,3 +105,11 @@ def test_fact_grain_keeps_lines_and_reports_pairs(spark):
     star = warehouse.build_star(spark, src)
     assert star.order_facts.count() == 3
     assert [tuple(r) for r in quality.fact_grain_check(star).collect()] == [(1, 10, 2)]
+
+
+def test_facts_without_dimension_counts_rows_per_key(spark):
+    # made-up orders: one is dated before the calendar begins
+    src = source(spark, headers=[header(1, 1, dt.date(2024, 5, 1), "10.00"), header(2, 1, dt.date(1999, 5, 1), "40.00")],
+                 items=[line(1, 1, 10, 1, "10.00"), line(2, 2, 11, 1, "20.00"), line(3, 2, 12, 1, "20.00")])
+    found = {r["key_column"]: r["fact_rows"] for r in quality.facts_without_dimension(warehouse.build_star(spark, src)).collect()}
+    assert found == {"date_id": 2, "category_id": 0, "product_id": 0, "customer_id": 0}

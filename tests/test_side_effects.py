@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from shopstar import jobs
-from shopstar.plans import ingest
+from shopstar.plans import ingest, warehouse
+from shopstar.sources import drops
 from shopstar.sources.lake import Lake
-from shopstar.sources.tables import read_table
+from shopstar.sources.tables import load_source, read_table
 
 
 def test_configured_run_logs_each_source_and_activity(spark, sf0001, scratch):
     lake = Lake(spark, os.path.join(scratch, "side-run"))
     tables = {t: read_table(spark, sf0001, t) for t in ("order_files", "product_files", "customer_files")}
     out = ingest.ingest_sources(lake, read_table(spark, sf0001, "source_config"),
-                                read_table(spark, sf0001, "watermarks"), tables, as_of="2025-01-01 00:00:00",
+                                read_table(spark, sf0001, "watermarks"), tables, jobs.SOURCE_DROPS, as_of="2025-01-01 00:00:00",
                                 run_id="20250101000000")
     results = {r["source_id"]: r for r in out.collect()}
     events = lake.read_batches("etl_run_events").collect()
@@ -32,7 +38,7 @@ def test_configured_run_logs_each_source_and_activity(spark, sf0001, scratch):
     marks = {r["source_id"]: r["current_watermark_value"] for r in lake.read("etl_watermark").collect()}
     assert marks[1] == results[1]["new_watermark"]
     again = {r["source_id"]: r["rows_read"] for r in ingest.ingest_sources(
-        lake, read_table(spark, sf0001, "source_config"), read_table(spark, sf0001, "watermarks"), tables,
+        lake, read_table(spark, sf0001, "source_config"), read_table(spark, sf0001, "watermarks"), tables, jobs.SOURCE_DROPS,
         as_of="2025-01-01 00:00:00", run_id="20250101000000").collect()}
     assert again == {s: r["rows_read"] for s, r in results.items()}
     assert len(lake.read_batches("etl_run_events").collect()) == len(events)
@@ -46,3 +52,73 @@ def test_incremental_load_replay_replaces_its_batch(spark, sf0001):
     state = {r["source_id"]: r for r in lake.read("etl_watermark").collect()}
     assert state[1]["last_watermark_value"] == "2024-10-15 00:00:00"
     assert state[1]["current_watermark_value"] > "2024-10-15 00:00:00"
+
+
+def _inputs(spark, folder):
+    tables = {t: read_table(spark, folder, t) for t in ("order_files", "product_files", "customer_files")}
+    return read_table(spark, folder, "source_config"), read_table(spark, folder, "watermarks"), tables
+
+
+def test_loads_of_different_sources_keep_each_others_bookmarks(spark, sf0001):
+    lake = Lake.for_source(spark, sf0001)
+    seen = {}
+    for load in (jobs.incremental_load_orders, jobs.incremental_load_products, jobs.advance_watermarks, jobs.incremental_load_orders):
+        load(spark, sf0001)
+        marks = {r["source_id"]: r["current_watermark_value"] for r in lake.read(ingest.BOOKMARKS).collect()}
+        assert all(marks[s] >= m for s, m in seen.items())
+        seen = marks
+    assert seen[1] > "2024-10-15 00:00:00" and seen[3] > "1900-01-01 00:00:00"
+
+
+def test_a_scheduled_run_goes_on_from_the_stored_bookmarks(spark, sf0001, scratch):
+    lake = Lake(spark, os.path.join(scratch, "scheduled"))
+    config, watermarks, tables = _inputs(spark, sf0001)
+    watermarks = watermarks.where("source_id != 3")  # a source that has never been loaded has no bookmark row
+    runs = []
+    for run_id in ("20250101000000", "20250102000000"):
+        known = ingest.current_bookmarks(lake, watermarks)
+        out = ingest.ingest_sources(lake, config, known, tables, jobs.SOURCE_DROPS, as_of="2025-01-01 00:00:00", run_id=run_id)
+        runs.append({r["source_id"]: (r["rows_read"], r["new_watermark"]) for r in out.collect()})
+    assert runs[0][1][0] > 0 and runs[0][3][0] > 0
+    assert runs[1][1] == (0, runs[0][1][1]) and runs[1][3] == (0, runs[0][3][1])
+
+
+def test_every_active_source_is_loaded_or_refused(spark, sf0001, scratch):
+    config, watermarks, tables = _inputs(spark, sf0001)
+    lake = Lake(spark, os.path.join(scratch, "explicit"))
+    tables["product_files"] = tables["product_files"].limit(0)
+    stray = tables["order_files"].limit(1).withColumn("file_name", F.lit("README.txt"))
+    tables["order_files"] = stray.unionByName(tables["order_files"])
+    out = ingest.ingest_sources(lake, config, watermarks, tables, jobs.SOURCE_DROPS, as_of="2025-01-01 00:00:00")
+    read = {r["source_id"]: r["rows_read"] for r in out.collect()}
+    assert sorted(read) == [1, 2, 3] and read[3] == 0 and read[1] > 0
+    with pytest.raises(ValueError, match="no drops are assigned"):
+        ingest.ingest_sources(lake, config, watermarks, tables, {1: "order_files"}, as_of="2025-01-01 00:00:00")
+
+
+def test_execution_ids_differ_between_runs_sources_and_activities():
+    runs = [f"{year}{month:02}01000000" for year in (2025, 2026) for month in range(1, 13)]
+    ids = [ingest.execution_id(r, s, a) for r in runs for s in (None, 1, 10, 100, 101, 1100) for a in ("load_bronze", "validate")]
+    assert len(set(ids)) == len(ids) and all(0 <= i < 2**63 for i in ids)
+
+
+def _date_ids_by_file(folder: str) -> list[list[int]]:
+    return [pq.ParquetFile(f).read(["date_id"])["date_id"].to_pylist() for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)]
+
+
+def test_stored_facts_are_sorted_by_date_within_files(spark, sf0001, scratch):
+    lake = Lake(spark, os.path.join(scratch, "sorted"))
+    facts = warehouse.order_facts(load_source(spark, sf0001))
+    warehouse.write_order_facts(lake, facts)
+    warehouse.load_live_facts(lake, facts)
+    for name in ("order_facts", "order_facts_live"):
+        files = _date_ids_by_file(lake.path(name))
+        assert len(files) > 12 and any(len(set(f)) > 1 for f in files)
+        assert all(f == sorted(f) for f in files)
+
+
+def test_extracts_keep_blank_and_missing_text_apart(spark, scratch):
+    rows = [(1, ""), (2, None), (3, " pending"), (None, "x")]
+    path = drops.write_csv_drop(spark.createDataFrame(rows, "n int, status string"), os.path.join(scratch, "extract"))
+    back = drops.csv_reader(spark.read).schema("n int, status string").csv(path)
+    assert {tuple(r) for r in back.collect()} == set(rows)
