@@ -103,7 +103,8 @@ def order_total_mismatches(src: Source, tol=TOLERANCE) -> DataFrame:
 
 def fact_grain_check(star: Star) -> DataFrame:
     """Order and product pairs on more than one fact row (warnings, not errors)."""
-    return checks.duplicate_keys(star.order_facts, ["order_id", "product_id"]).select(
+    repeated = checks.duplicate_keys(star.product_lines, ["order_id", "product_id"])
+    return repeated.join(star.product_dim.select("product_id"), "product_id", "left_semi").select(
         "order_id", "product_id", F.col("row_count").alias("line_count")
     )
 

@@ -47,8 +47,12 @@ def _money_sum(c: str) -> Column:
     return F.sum(c).cast(MONEY)
 
 
-def _per_product(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("product_id").agg(
+def _per_product(star: Star) -> DataFrame:
+    """Totals of each product sold, with its name and category.
+
+    The totals come first, so a product on a third of all lines is one row in the join.
+    """
+    totals = star.product_lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("total_amount").alias("revenue"),
@@ -56,6 +60,7 @@ def _per_product(facts: DataFrame) -> DataFrame:
         F.count("unit_price").alias("price_n"),
         F.count("total_amount").alias("amount_n"),
     )
+    return totals.join(star.product_dim.select("product_id", "product_name", "category_id", "category_name"), "product_id")
 
 
 def _per_order(facts: DataFrame) -> DataFrame:
@@ -172,10 +177,8 @@ def top_products_brief(star: Star, n: int = 5) -> DataFrame:
 
     ``num_items_ordered`` counts lines.
     """
-    agg = _per_product(star.order_facts)
-    top = _top(agg, "revenue", "product_id", n)
     return (
-        top.join(star.product_dim.select("product_id", "product_name"), "product_id")
+        _top(_per_product(star), "revenue", "product_id", n)
         .select(
             "product_id",
             "product_name",
@@ -193,10 +196,8 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
     ``num_orders`` counts lines, not orders; ``avg_price`` is the plain mean of
     the prices paid and ``avg_order_value`` the mean line total.
     """
-    agg = _per_product(star.order_facts)
-    top = _top(agg, "revenue", "product_id", n)
     return (
-        top.join(star.product_dim.select("product_id", "product_name", "category_name"), "product_id")
+        _top(_per_product(star), "revenue", "product_id", n)
         .select(
             "product_id",
             "product_name",
@@ -217,11 +218,8 @@ def revenue_by_category(star: Star) -> DataFrame:
     Aggregated per product first, so the distinct product count is a row count.
     ``avg_item_value`` is the mean line total.
     """
-    per_product = _per_product(star.order_facts).join(
-        star.product_dim.select("product_id", "category_id", "category_name"), "product_id"
-    )
     return (
-        per_product.groupBy("category_id", "category_name")
+        _per_product(star).groupBy("category_id", "category_name")
         .agg(
             F.count(F.lit(1)).alias("num_products"),
             F.sum("lines").alias("num_items_sold"),
@@ -546,7 +544,7 @@ def product_rankings(star: Star) -> DataFrame:
     range buckets across the cluster, not in one task (see
     :func:`shopstar.operators.ranking.global_ranks`).
     """
-    revenue = star.order_facts.groupBy("product_id").agg(F.sum("total_amount").cast(MONEY).alias("total_revenue"))
+    revenue = _per_product(star).select("product_id", F.col("revenue").cast(MONEY).alias("total_revenue"))
     ranked = global_ranks(revenue, "total_revenue", "product_id", descending=True)
     return (
         ranked.join(star.product_dim.select("product_id", "product_name", "category_name"), "product_id")
@@ -746,11 +744,10 @@ def approx_line_value_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
     Uses Spark's mergeable quantile sketch; the rank error is at most
     1 / ``accuracy`` of the lines.
     """
-    facts = star.order_facts.join(star.product_dim.select("product_id", F.col("category_id").alias("dim_category_id")),
-                                  "product_id")
+    lines = star.product_lines.select("product_id", "total_amount").join(star.product_dim.select("product_id", "category_id"), "product_id")
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9], accuracy)
     return (
-        facts.groupBy(F.col("dim_category_id").alias("category_id"))
+        lines.groupBy("category_id")
         .agg(F.count(F.lit(1)).alias("num_lines"), q.alias("q"))
         .select("category_id", "num_lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
         .orderBy("category_id")

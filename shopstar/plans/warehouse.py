@@ -147,15 +147,11 @@ def fact_status(status) -> "F.Column":
     return F.coalesce(F.lower(F.trim(status)), F.lit("unknown"))
 
 
-def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
-    """One row per order line whose order, customer, product and category exist.
-
-    ``order_fact_id`` is the line id. Customer, date key and status come from
-    the header; category from the product; quantity, price paid and line total
-    from the line. Every status counts, cancelled included. ``headers`` and
-    ``items`` narrow the build to some orders (used by the incremental refresh).
+def ordered_lines(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+    """The fact's rows and columns before products are looked up: lines whose order and customer exist.
 
-    Existence checks are semi-joins, so a line can never be repeated by them.
+    Totals per product start from these, so that a product on a third of all
+    lines meets the product table as one row.
     """
     headers = src.order_headers if headers is None else headers
     items = src.order_items if items is None else items
@@ -165,36 +161,49 @@ def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame
         date_key("order_date").alias("date_id"),
         fact_status(F.col("order_status")).alias("order_status"),
     )
+    return items.join(live_headers, "order_id", "inner").select(
+        F.col("order_item_id").alias("order_fact_id"),
+        "order_id",
+        "product_id",
+        "customer_id",
+        "date_id",
+        "quantity",
+        "unit_price",
+        F.col("item_total").alias("total_amount"),
+        "order_status",
+    )
+
+
+def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+    """One row per order line whose order, customer, product and category exist.
+
+    ``order_fact_id`` is the line id. Customer, date key and status come from
+    the header; category from the product; quantity, price paid and line total
+    from the line. Every status counts, cancelled included. ``headers`` and
+    ``items`` narrow the build to some orders (used by the incremental refresh).
+
+    Existence checks are semi-joins, so a line can never be repeated by them.
+    """
     live_products = src.products.join(
         src.categories.select("category_id"), "category_id", "left_semi"
     ).select("product_id", "category_id")
-    return (
-        items.join(live_headers, "order_id", "inner")
-        .join(live_products, "product_id", "inner")
-        .select(
-            F.col("order_item_id").alias("order_fact_id"),
-            "order_id",
-            "product_id",
-            "customer_id",
-            "date_id",
-            "category_id",
-            "quantity",
-            "unit_price",
-            F.col("item_total").alias("total_amount"),
-            "order_status",
-        )
-    )
+    return ordered_lines(src, headers, items).join(live_products, "product_id", "inner").select(*FACT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Star:
-    """The warehouse: calendar, three dimensions and the order-line fact."""
+    """The warehouse: calendar, three dimensions and the order-line fact.
+
+    ``product_lines`` are lines to total per product and then join to
+    ``product_dim``, which drops those without a product.
+    """
 
     date_dim: DataFrame
     category_dim: DataFrame
     product_dim: DataFrame
     customer_dim: DataFrame
     order_facts: DataFrame
+    product_lines: DataFrame
     calendar_days: int | None = None
     stored_facts: DataFrame | None = None
 
@@ -233,6 +242,7 @@ def build_star(spark: SparkSession, src: Source, as_of=DEFAULT_AS_OF,
         product_dim=product_dim(src.products, src.categories, as_of),
         customer_dim=customer_dim(src.customers, as_of),
         order_facts=order_facts(src),
+        product_lines=ordered_lines(src),
         calendar_days=(_as_date(end) - _as_date(start)).days + 1,
     )
 
@@ -246,6 +256,7 @@ def load_star(lake: Lake) -> Star:
         product_dim=lake.read("product_dim"),
         customer_dim=lake.read("customer_dim"),
         order_facts=stored.select(*FACT_COLUMNS),
+        product_lines=stored.select(*FACT_COLUMNS),
         stored_facts=stored,
     )
 
@@ -311,52 +322,33 @@ def build_warehouse(spark: SparkSession, src: Source, lake: Lake, as_of=DEFAULT_
 
 # ----------------------------------------------------- incremental refresh
 
-def _overwrite_periods(facts: DataFrame, path: str) -> None:
-    """Replace the month folders present in ``facts`` under ``path``; others stay."""
-    (clustered_by_date(facts).sortWithinPartitions(*FACT_ORDER)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(path))
+def _replace_months(lake: Lake, facts: DataFrame, name: str, months: list[str] | None) -> DataFrame:
+    """Publish ``facts`` as the content of ``months`` (None: of the whole table)."""
+    return lake.replace_parts(clustered_by_date(facts).sortWithinPartitions(*FACT_ORDER), name, "period", months)
 
 
-def load_live_facts(lake: Lake, facts: DataFrame, name: str = "order_facts_live") -> None:
-    """First load of the month-partitioned live fact table (replaces all of it)."""
-    (clustered_by_date(with_period(facts)).sortWithinPartitions(*FACT_ORDER)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("period").parquet(lake.path(name)))
+def load_live_facts(lake: Lake, facts: DataFrame, name: str = "order_facts_live") -> DataFrame:
+    """First load of the live fact table, which is kept by month (replaces all of it)."""
+    return _replace_months(lake, with_period(facts), name, None)
 
 
 def refresh_order_facts(lake: Lake, src: Source, bookmark, name: str = "order_facts_live",
                         state: str = "order_facts_bookmark") -> DataFrame:
     """Rewrite only the fact rows of orders changed after ``bookmark``.
 
-    Changed orders are rebuilt from their current lines. Only the month
-    folders holding a changed order's old or new rows are rewritten: their
-    new content (unchanged rows of the month plus rebuilt rows) is staged as
-    a lake version first, then swapped in with dynamic partition overwrite,
-    so the live table is never read and overwritten by one plan. If a month
-    would end up empty the whole table is rewritten instead, because an
-    empty month cannot replace a folder. The new bookmark is stored after
-    the data.
+    Changed orders are rebuilt from their current lines, once, and stored. Only
+    the months that hold a changed order's old or new rows are written again,
+    beside the old ones; readers see all of them change at once. A month left
+    without rows disappears. The new bookmark is stored after the data.
     """
-    spark = src.order_headers.sparkSession
-    path = lake.path(name)
-    live = spark.read.parquet(path)
+    live = lake.read_parts(name)
     changed = src.order_headers.where(F.col("last_modified_date") > timestamp_literal(_as_timestamp(bookmark)))
     changed_ids = changed.select("order_id")
-    rebuilt = with_period(order_facts(src, headers=changed))
-    old_of_changed = live.join(changed_ids, "order_id", "left_semi")
-    affected = [r[0] for r in rebuilt.select("period").union(old_of_changed.select("period")).distinct().collect()]
-    if affected:
-        kept = live.where(F.col("period").isin(affected)).join(changed_ids, "order_id", "left_anti")
-        staged = lake.replace(kept.unionByName(rebuilt.select(*live.columns)), name + "_staging")
-        filled = {r[0] for r in staged.select("period").distinct().collect()}
-        if filled == set(affected):
-            _overwrite_periods(staged, path)
-        else:
-            untouched = live.where(~F.col("period").isin(affected))
-            whole = lake.replace(untouched.unionByName(staged.select(*untouched.columns)), name + "_rebuild")
-            (clustered_by_date(whole).sortWithinPartitions(*FACT_ORDER).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("period").parquet(path))
-    newest = src.order_headers.agg(F.max("last_modified_date").alias("bookmark"))
-    lake.replace(newest, state)
-    return spark.read.parquet(path)
+    rebuilt = lake.replace(with_period(order_facts(src, headers=changed)), name + "_changed")
+    outdated = live.join(changed_ids, "order_id", "left_semi")
+    months = [r[0] for r in rebuilt.select("period").union(outdated.select("period")).distinct().collect()]
+    if months:
+        kept = live.where(F.col("period").isin(months)).join(changed_ids, "order_id", "left_anti")
+        live = _replace_months(lake, kept.unionByName(rebuilt), name, months)
+    lake.replace(src.order_headers.agg(F.max("last_modified_date").alias("bookmark")), state)
+    return live

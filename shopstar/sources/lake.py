@@ -6,6 +6,14 @@ adds a version and readers take the newest complete one, the one carrying the
 instead of appending to it, a job may read a table and write its next version
 in one plan, and a failed write leaves the previous version in place.
 
+A table kept in parts (months, for example) also lists, in a small versioned
+table, the folder that holds each part now. A write puts the changed parts into
+a new folder and then publishes the next list, so a stop at any point leaves
+the old table or the new one, never a mixture.
+
+The lake deletes nothing. Old versions and parts stay until the storage's own
+retention rules remove them.
+
 Batch folders (``batch=<id>``) hold appends that must be idempotent: a replay
 of a batch overwrites its own folder and nothing else.
 
@@ -17,12 +25,14 @@ shared storage on a cluster.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAKE_DIR_CONF = "spark.shopstar.lake.dir"
 _VERSION_PREFIX = "v-"
@@ -148,6 +158,36 @@ class Lake:
         w.parquet(target)
         return self.spark.read.parquet(target)
 
+    # --------------------------------------------------------------- parts
+    def replace_parts(self, df: DataFrame, name: str, part: str, replaced: list[str] | None = None) -> DataFrame:
+        """Publish ``df`` as the new content of the ``replaced`` parts; return the whole table.
+
+        ``part`` is the text column that tells the parts apart. Its values are
+        plain folder names, few enough to list on the driver. A replaced part without rows in ``df`` disappears;
+        parts not named stay as they are. ``None`` replaces the whole table.
+        """
+        folder = f"write=w{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(part).parquet(f"{self.path(name)}/{folder}")
+        current = [f"{folder}/{d}" for d in list_dirs(self.spark, f"{self.path(name)}/{folder}") if d.startswith(f"{part}=")]
+        if replaced is not None:
+            gone = {f"{part}={p}" for p in replaced}
+            current += [p for p in self._part_folders(name) if p.split("/")[1] not in gone]
+        listing = self.spark.createDataFrame([(df.schema.json(), sorted(current))], "columns string, folders array<string>")
+        self.replace(listing.coalesce(1), f"{name}/_parts")
+        return self.read_parts(name)
+
+    def _part_folders(self, name: str) -> list[str]:
+        return list(self.read(f"{name}/_parts").first()["folders"])
+
+    def read_parts(self, name: str) -> DataFrame:
+        """The table as last published by :meth:`replace_parts`; filters on its part column skip whole folders."""
+        listing = self.read(f"{name}/_parts").first()
+        columns = StructType.fromJson(json.loads(listing["columns"]))
+        if not listing["folders"]:
+            return self.spark.createDataFrame([], columns)
+        paths = [f"{self.path(name)}/{f}" for f in listing["folders"]]
+        return self.spark.read.schema(columns).option("basePath", self.path(name)).parquet(*paths).select(*columns.names)
+
     # ------------------------------------------------------------- batches
     def append(self, df: DataFrame, name: str, batch_id: str) -> str:
         """Write one idempotent batch; a replay of ``batch_id`` replaces only it."""

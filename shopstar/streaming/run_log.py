@@ -1,11 +1,9 @@
 """The execution log, maintained continuously from a stream of run events.
 
-Per-run state lives in Structured Streaming's state store: the earliest start
-and the latest end seen so far for each run, kept by a streaming aggregation
-across micro-batches and in the checkpoint across restarts. Each micro-batch
-emits only the runs it changed, and those rows replace theirs in the stored
-log state. Ends that arrive before their start are held until the start
-comes.
+Each micro-batch is reduced to the earliest start and the latest end it holds
+of each run, and these are stored under the batch's id. They are the state of
+the log: folded together, they give the same log in whatever order and batches
+the events came, and an end that arrives before its start waits there for it.
 """
 
 from __future__ import annotations
@@ -18,40 +16,27 @@ from shopstar.sources.lake import Lake
 
 
 def stream_execution_log(spark: SparkSession, events_dir: str, lake: Lake, checkpoint: str,
-                         name: str = "etl_execution_log_state", files_per_batch: int = 1) -> DataFrame:
-    """Fold a stream of run events into the execution log; return the log."""
+                         name: str = "etl_execution_log_state", files_per_batch: int = 16) -> DataFrame:
+    """Add newly arrived run events to the stored state of the execution log; return the log."""
     events = (
         spark.readStream.schema(schemas.RUN_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(events_dir)
     )
-    parts = runlog.run_parts(events)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if lake.exists(name):
-            kept = lake.read(name).join(changed.select("execution_id"), "execution_id", "left_anti")
-            changed = kept.unionByName(changed)
-        lake.replace(changed, name)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lake.append(runlog.run_parts(batch), name, f"{batch_id:08d}")
 
     query = (
-        parts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        events.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not lake.exists(name):
-        return spark.createDataFrame([], runlog_schema())
-    return runlog.log_from_parts(lake.read(name))
-
-
-def runlog_schema():
-    return schemas.schema(
-        "execution_id bigint, pipeline_run_id string, pipeline_name string, activity_name string, "
-        "source_id bigint, status string, execution_date timestamp_ntz, completion_date timestamp_ntz, "
-        "rows_processed bigint, rows_failed bigint, error_message string"
-    )
+    if not lake.batches(name):
+        return runlog.execution_log(spark.createDataFrame([], schemas.RUN_EVENTS))
+    return runlog.log_from_parts(runlog.merge_parts(lake.read_batches(name)))
 
 
 __all__ = ["stream_execution_log"]

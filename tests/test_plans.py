@@ -57,3 +57,15 @@ def test_global_ranks_rank_inside_buckets(spark, sf0001):
     plan = plan_of(jobs.product_rankings(spark, sf0001))
     in_bucket = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
     assert in_bucket and all("[_bucket" in line for line in in_bucket)
+
+
+@pytest.mark.parametrize("name", ["top_products_brief", "top_products", "revenue_by_category"])
+def test_product_totals_come_before_the_join_with_products(spark, sf0001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below = plan[plan.index("HashAggregate(keys=[product_id"):]
+    assert below[below.index("SortMergeJoin"):].startswith("SortMergeJoin [order_id")

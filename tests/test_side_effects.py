@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import glob
+import dataclasses
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from shopstar.plans import ingest, warehouse
 from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source, read_table
+from shopstar.streaming import run_log
 
 
 def test_configured_run_logs_each_source_and_activity(spark, sf0001, scratch):
@@ -102,17 +104,15 @@ def test_execution_ids_differ_between_runs_sources_and_activities():
     assert len(set(ids)) == len(ids) and all(0 <= i < 2**63 for i in ids)
 
 
-def _date_ids_by_file(folder: str) -> list[list[int]]:
-    return [pq.ParquetFile(f).read(["date_id"])["date_id"].to_pylist() for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)]
+def _date_ids_by_file(stored) -> list[list[int]]:
+    return [pq.ParquetFile(f.removeprefix("file://")).read(["date_id"])["date_id"].to_pylist() for f in stored.inputFiles()]
 
 
 def test_stored_facts_are_sorted_by_date_within_files(spark, sf0001, scratch):
     lake = Lake(spark, os.path.join(scratch, "sorted"))
     facts = warehouse.order_facts(load_source(spark, sf0001))
-    warehouse.write_order_facts(lake, facts)
-    warehouse.load_live_facts(lake, facts)
-    for name in ("order_facts", "order_facts_live"):
-        files = _date_ids_by_file(lake.path(name))
+    for stored in (warehouse.write_order_facts(lake, facts), warehouse.load_live_facts(lake, facts)):
+        files = _date_ids_by_file(stored)
         assert len(files) > 12 and any(len(set(f)) > 1 for f in files)
         assert all(f == sorted(f) for f in files)
 
@@ -122,3 +122,80 @@ def test_extracts_keep_blank_and_missing_text_apart(spark, scratch):
     path = drops.write_csv_drop(spark.createDataFrame(rows, "n int, status string"), os.path.join(scratch, "extract"))
     back = drops.csv_reader(spark.read).schema("n int, status string").csv(path)
     assert {tuple(r) for r in back.collect()} == set(rows)
+
+
+class _Stopped(Exception):
+    pass
+
+
+def _stop_before_publishing(lake, monkeypatch):
+    """Make the lake fail once a write's data is stored but not yet listed."""
+    replace = Lake.replace
+
+    def stop(self, df, name, **options):
+        if name.endswith("/_parts"):
+            raise _Stopped
+        return replace(self, df, name, **options)
+
+    monkeypatch.setattr(Lake, "replace", stop)
+
+
+def test_parts_change_together_or_not_at_all(spark, scratch, monkeypatch):
+    lake = Lake(spark, os.path.join(scratch, "parts"))
+
+    def table(*rows):
+        return spark.createDataFrame(list(rows), "n int, month string")
+
+    def stored():
+        return sorted(tuple(r) for r in lake.read_parts("t").collect())
+
+    lake.replace_parts(table((1, "2024-01"), (2, "2024-02"), (3, "2024-03")), "t", "month")
+    with monkeypatch.context() as patch:
+        _stop_before_publishing(lake, patch)
+        with pytest.raises(_Stopped):
+            lake.replace_parts(table((9, "2024-01")), "t", "month", ["2024-01", "2024-02"])
+    assert stored() == [(1, "2024-01"), (2, "2024-02"), (3, "2024-03")]
+    lake.replace_parts(table((9, "2024-01")), "t", "month", ["2024-01", "2024-02"])
+    assert stored() == [(3, "2024-03"), (9, "2024-01")]
+    lake.replace_parts(table(), "t", "month", ["2024-01", "2024-03"])
+    assert stored() == [] and lake.read_parts("t").columns == ["n", "month"]
+
+
+def test_fact_refresh_survives_a_stop_and_an_emptied_month(spark, sf0001, scratch, monkeypatch):
+    lake = Lake(spark, os.path.join(scratch, "refresh"))
+    src = load_source(spark, sf0001)
+    before = warehouse.load_live_facts(lake, warehouse.order_facts(src))
+    first, other = [r[0] for r in before.select("period").distinct().orderBy("period").limit(2).collect()]
+    untouched = {f for f in before.inputFiles() if f"period={first}" not in f and f"period={other}" not in f}
+    moved = F.date_format("order_date", "yyyy-MM") == first
+    headers = src.order_headers.withColumn("last_modified_date", F.when(moved, F.lit("2031-01-01").cast("timestamp_ntz")).otherwise(F.col("last_modified_date")))
+    headers = headers.withColumn("order_date", F.when(moved, F.lit(f"{other}-15").cast(headers.schema["order_date"].dataType)).otherwise(F.col("order_date")))
+    changed = dataclasses.replace(src, order_headers=headers)
+    with monkeypatch.context() as patch:
+        _stop_before_publishing(lake, patch)
+        with pytest.raises(_Stopped):
+            warehouse.refresh_order_facts(lake, changed, "2030-01-01 00:00:00")
+    assert lake.read_parts("order_facts_live").count() == before.count()
+    after = warehouse.refresh_order_facts(lake, changed, "2030-01-01 00:00:00")
+    assert after.where(F.col("period") == first).isEmpty()
+    assert untouched < set(after.inputFiles())
+    want = warehouse.order_facts(changed)
+    got = after.select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_streamed_run_events_add_to_the_log_without_rewriting_it(spark, scratch):
+    lake = Lake(spark, os.path.join(scratch, "events"))
+    landing, progress = lake.path("landing"), lake.path("_progress")
+
+    def land(kind, status, hour):
+        row = (7, "r", "load", "copy", 1, kind, status, 5, 0, None, dt.datetime(2025, 1, 1, hour))
+        ingest.run_event_rows(spark, [row]).write.mode("append").parquet(landing)
+
+    land("end", "SUCCESS", 2)
+    assert run_log.stream_execution_log(spark, landing, lake, progress).isEmpty()
+    stored = set(lake.read_batches("etl_execution_log_state").inputFiles())
+    land("start", "STARTED", 1)
+    log = run_log.stream_execution_log(spark, landing, lake, progress).collect()
+    assert [(r["execution_id"], r["status"], r["rows_processed"]) for r in log] == [(7, "SUCCESS", 5)]
+    assert stored < set(lake.read_batches("etl_execution_log_state").inputFiles())
