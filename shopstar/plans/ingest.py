@@ -552,6 +552,23 @@ _CHECKERS = {
 }
 
 
+def configured_drops(config: DataFrame, source_drops: Mapping[int, str], root: str, run_date=None,
+                     source_id: int | None = None) -> dict[str, DataFrame]:
+    """The CSV files that each active source's ``file_path`` names, as ``drop_tables`` of :func:`ingest_sources`.
+
+    Paths are relative to ``root``. With a run date only that day's drops are
+    read, otherwise all. A source without files gives an empty table.
+    """
+    found: dict[str, DataFrame] = {}
+    for s in active_sources(config, source_id).where(F.upper(F.trim("source_type")) == "CSV").collect():
+        name = drop_table_of(s, source_drops)
+        if name in found:
+            raise ValueError(f"source {s['source_id']} ({s['source_name']}) has its own files, but shares the drops {name} with another source")
+        columns = tuple(c for c in schemas.CONTROL_SCHEMAS[name].names if c != "file_name")
+        found[name] = drops.read_csv_drop(config.sparkSession, f"{root.rstrip('/')}/{s['file_path']}", columns, run_date, root)
+    return found
+
+
 def ingest_sources(
     lake: Lake,
     config: DataFrame,
@@ -565,9 +582,11 @@ def ingest_sources(
 ) -> DataFrame:
     """Load every active CSV source (or one) by its load type; one result row per source.
 
-    ``source_drops`` names the table of ``drop_tables`` that each source id loads.
+    ``source_drops`` names the table of ``drop_tables`` that each source id loads;
+    :func:`configured_drops` reads them from the sources' files.
     To go on where the last run ended, pass ``current_bookmarks`` as ``watermarks``.
-    FULL sources replace their bronze table with the latest snapshot;
+    FULL sources replace their bronze table with the latest snapshot, and keep
+    the table as it is when no snapshot has arrived;
     INCREMENTAL sources append the rows changed after their bookmark as a
     batch keyed by that bookmark. Rows are checked by the source's rules,
     quarantined rows and one quality-log row per file are written, start and
@@ -603,7 +622,8 @@ def ingest_sources(
         flush()
         if load_type == "FULL":
             batch = latest_snapshot(raw)
-            written = lake.replace_counted(batch, table)
+            arrived = not lake.exists(table) or not batch.isEmpty()
+            written = lake.replace_counted(batch, table) if arrived else 0
             column = None
         else:
             column = s["watermark_column"]
@@ -653,6 +673,7 @@ __all__ = [
     "bookmark_loaded_rows",
     "changed_after",
     "check_order_rows",
+    "configured_drops",
     "conform_csv_customers",
     "conform_csv_orders",
     "conform_csv_products",

@@ -23,6 +23,7 @@ from shopstar.functions import (
     parse_money,
     parse_timestamp,
 )
+from shopstar.sources.lake import matches_files
 
 DATE_PLACEHOLDER = "[YYYY-MM-DD]"
 
@@ -52,9 +53,12 @@ def read_csv_drop(spark: SparkSession, pattern: str, columns: tuple[str, ...], r
     """Read headed CSV drops with a declared all-text schema, keeping the file name.
 
     ``pattern`` may hold a ``[YYYY-MM-DD]`` template; ``file_name`` is the
-    file's path relative to ``root`` (or its base name without a root).
+    file's path relative to ``root`` (or its base name without a root). Drops
+    that have not arrived yet give no rows.
     """
     path = expand_template(pattern, run_date)
+    if not matches_files(spark, path):
+        return spark.createDataFrame([], schemas.text_schema(columns))
     schema = schemas.text_schema(columns, with_file=False)
     df = csv_reader(spark.read).schema(schema).csv(path)
     full = F.col("_metadata.file_path")

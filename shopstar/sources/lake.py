@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matches_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path that may hold wildcards."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session.
 

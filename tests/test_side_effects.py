@@ -199,3 +199,34 @@ def test_streamed_run_events_add_to_the_log_without_rewriting_it(spark, scratch)
     log = run_log.stream_execution_log(spark, landing, lake, progress).collect()
     assert [(r["execution_id"], r["status"], r["rows_processed"]) for r in log] == [(7, "SUCCESS", 5)]
     assert stored < set(lake.read_batches("etl_execution_log_state").inputFiles())
+
+
+def test_configured_run_reads_the_files_its_sources_name(spark, sf0001, scratch):
+    root = os.path.join(scratch, "arrivals")
+    config, watermarks = (read_table(spark, sf0001, t) for t in ("source_config", "watermarks"))
+    for name, folder in (("order_files", "landing/orders"), ("customer_files", "landing")):
+        for file_name, rows in read_table(spark, sf0001, name).toPandas().groupby("file_name"):
+            path = os.path.join(root, folder, file_name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            rows.drop(columns="file_name").to_csv(path, index=False)
+
+    lake = Lake(spark, os.path.join(scratch, "arrivals-lake"))
+
+    def run(**options):
+        tables = ingest.configured_drops(config, jobs.SOURCE_DROPS, root, **options)
+        out = ingest.ingest_sources(lake, config, watermarks, tables, jobs.SOURCE_DROPS, as_of="2025-01-01 00:00:00")
+        return tables, {r["source_id"]: r for r in out.collect()}
+
+    _, results = run()
+    given = {t: read_table(spark, sf0001, t) for t in ("order_files", "product_files", "customer_files")}
+    bookmark = ingest.stored_bookmark(watermarks, 1, "last_modified_date")
+    assert results[1]["rows_read"] == ingest.changed_after(given["order_files"], "last_modified_date", bookmark).count() > 0
+    assert results[2]["rows_read"] == ingest.latest_snapshot(given["customer_files"]).count() > 0
+    assert results[3]["rows_read"] == 0  # no product file has arrived
+
+    day = "2024-10-02"
+    tables, results = run(run_date=day)
+    assert tables["order_files"].count() == given["order_files"].where(F.col("file_name").contains(day)).count() > 0
+    # That day brought no customers, so the last snapshot stays.
+    assert results[2]["rows_read"] == 0
+    assert lake.read("bronze_crm_customers").count() == ingest.latest_snapshot(given["customer_files"]).count()
