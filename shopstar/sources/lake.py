@@ -18,8 +18,8 @@ Batch folders (``batch=<id>``) hold appends that must be idempotent: a replay
 of a batch overwrites its own folder and nothing else.
 
 The lake root is the session setting ``spark.shopstar.lake.dir`` or, when that
-is unset, a ``shopstar`` folder in the session's warehouse directory, which is
-shared storage on a cluster.
+is unset, a ``shopstar`` folder in the session's warehouse directory. On a cluster
+it has to be storage that all machines share.
 """
 
 from __future__ import annotations
