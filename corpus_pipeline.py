@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm import decontamination, jaccard_join, queries, secret_scan, source_mixing
@@ -42,16 +42,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(docs.columns)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which fewer than one word in twenty occurs in a window of a benchmark item."""
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with another text, and its length if they tell one."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+
+def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in which fewer than one word in twenty occurs in a window of a benchmark item, without those windows."""
     items = decontamination.item_parts(spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.where(~queries.is_contaminated(decontamination.find_contamination("text", items)))
+    found = docs.withColumn("found", decontamination.find_contamination("text", items)).where(~queries.is_contaminated(F.col("found")))
+    return _with_text(found, decontamination.remove_spans("text", F.col("found.spans"))).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret."""
-    clean = docs.withColumn("text", secret_scan.redact_secrets("text"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+    return _with_text(docs, secret_scan.redact_secrets("text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", keep_one_of_each_group),
-    ("benchmark decontamination", drop_contaminated),
+    ("benchmark decontamination", remove_benchmark_passages),
     ("secret scans", mask_secrets),
     ("source mixing", mix_sources),
 ]
