@@ -28,6 +28,9 @@ _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([^-]*)-----END \1PRIVATE KEY-----")
 _BLOB = re.compile(r"[A-Za-z0-9+/]{64,}={0,2}")
 _HEX_BLOB = re.compile(r"[0-9A-Fa-f]{96,}")
+#: What files and source code put between the lines of a key: white space and escaped line breaks, then quotes and what joins them.
+_BREAKS = re.compile(r"\s+|\\++[nr]?")
+_QUOTES = re.compile(r"""["'][+.,]?["']|["']""")
 
 
 def _decoded(text: str) -> bytes:
@@ -87,6 +90,19 @@ def _is_private_key(data: bytes) -> bool:
     return all(tag in (0x02, 0x04, 0x30, 0x31, 0xA0, 0xA1) for tag, _ in inner) and any(len(c) >= 16 for _, c in inner)
 
 
+def _is_encrypted_key(data: bytes) -> bool:
+    """A DER sequence of the cipher, which begins with its identifier, and the encrypted key."""
+    outer = _der_parts(data) if data[:1] == b"\x30" else None
+    inner = _der_parts(outer[0][1]) if outer and len(outer) == 1 else None
+    return bool(inner) and [tag for tag, _ in inner] == [0x30, 0x04] and inner[0][1][:1] == b"\x06" and len(inner[1][1]) >= 16
+
+
+def _is_armored_key(body: str) -> bool:
+    """Whether the text between the armor lines is a key. Only there, as digests in signatures are built like encrypted keys."""
+    data = _decoded(_QUOTES.sub("", _BREAKS.sub("", body)))
+    return _is_private_key(data) or _is_encrypted_key(data)
+
+
 def secrets_in(text: str | None) -> list[dict]:
     """Secrets of one text by start, then kind; positions count characters, the end is exclusive."""
     if not text:
@@ -98,7 +114,7 @@ def secrets_in(text: str | None) -> list[dict]:
     if "eyJ" in text:
         found |= {("signed_token", *m.span()) for m in _SIGNED.finditer(text) if _signed_header(m[0])}
     if "PRIVATE KEY-----" in text:
-        found |= {("private_key", *m.span()) for m in _ARMOR.finditer(text) if _is_private_key(_decoded(m[2]))}
+        found |= {("private_key", *m.span()) for m in _ARMOR.finditer(text) if _is_armored_key(m[2])}
     armored = [s[1:] for s in found if s[0] == "private_key"]
     for pattern, decode in ((_BLOB, _decoded), (_HEX_BLOB, lambda t: bytes.fromhex(t[: len(t) // 2 * 2]))):
         for m in pattern.finditer(text):

@@ -71,6 +71,21 @@ def test_an_armored_key_is_one_secret():
     assert _kinds(f"a {text} b") == [("private_key", text)]
 
 
+@pytest.mark.parametrize("between", ["\\n", "\\r\\n", "\\\\n", '\\n"\n    "', "\\n' +\n  '", "\\n\\\n"])
+def test_an_armored_key_with_escaped_line_breaks_is_one_secret(between):
+    lines = base64.encodebytes(_key_bytes()).decode().split()
+    text = between.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+    assert _kinds(f'{{"key": "{text}"}}') == [("private_key", text)]
+
+
+def test_encrypted_keys_count_in_armor_only():
+    cipher = _der(0x30, _der(6, b"\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d") + _der(0x30, b""))
+    body = base64.b64encode(_der(0x30, cipher + _der(4, b"\x05" * 160))).decode()
+    text = f"-----BEGIN ENCRYPTED PRIVATE KEY-----\n{body}\n-----END ENCRYPTED PRIVATE KEY-----"
+    assert _kinds(f"a {text} b") == [("private_key", text)]
+    assert _kinds(f"a {body} b") == []
+
+
 def test_columns_over_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "token = abcdefg"), (3, "token = abcdefg"), (4, "x" * 200_000 + " token = abcdefg")]
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(2)
