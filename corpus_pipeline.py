@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm import decontamination, jaccard_join, queries, secret_scan, source_mixing
-from shopstar.sources.lake import checkpoint_root
+from shopstar.sources.lake import checkpoint_root, use_checkpoint_dir
 from shopstar.sources.tables import table_path
 
 #: Removed ids that are sent to every executor, 8 bytes each; more of them are joined by a shuffle.
@@ -27,19 +27,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(F.col("text").isNull() | (chance[queries.TOXICITY_CHAIN.index("toxic")] < 0.5))
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents without repeated rows, and a ``row_key`` that is unique and ordered like their ids; without an id it is null."""
+    use_checkpoint_dir(docs.sparkSession)
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    # The text spreads an id with many rows, and the checkpoint keeps the numbers from being given out anew.
+    order = ["doc_id", F.xxhash64("text")]
+    named = named.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    return named.unionByName(docs.where("doc_id is null").withColumn("row_key", F.lit(None).cast("long")))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id, one stays. Documents without words or without an
-    id belong to no group and stay.
+    Of rows that repeat an id and its text, one stays; different texts under one
+    id are different documents. Documents without words or without an id belong
+    to no group and stay.
     """
-    groups = jaccard_join.join_near_duplicates(docs)
-    gone = groups.where("component_id != doc_id").select("doc_id").distinct().checkpoint()
-    kept = docs.join(F.broadcast(gone) if gone.count() <= MAX_BROADCAST_IDS else gone, "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    rows, key = docs, "doc_id"
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows, key = _with_row_keys(docs), "row_key"
+    groups = jaccard_join.join_near_duplicates(rows, doc_id=key)
+    gone = groups.where(F.col("component_id") != F.col(key)).select(key).distinct().checkpoint()
+    return rows.join(F.broadcast(gone) if gone.count() <= MAX_BROADCAST_IDS else gone, key, "left_anti").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -15,3 +15,12 @@ def test_benchmark_passages_are_cut_out_of_documents_that_stay(spark, tmp_path):
     assert kept.columns == docs.columns
     texts = {r.doc_id: (r.text, r.n_chars) for r in kept.collect()}
     assert texts == {1: (f"{long} . End", len(long) + 6), 3: ("clean", 5), 4: (None, None)}
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(7, one), (7, two), (7, two), (8, two), (9, three), (5, three), (5, ""), (5, ""), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, one), (7, two), (5, three), (5, ""), (None, one), (None, one)], key=str)
