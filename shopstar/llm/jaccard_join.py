@@ -64,7 +64,7 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tu
     ids, n, sets = ids[order], n[order], [sets[i] for i in order]
     owner = np.repeat(np.arange(len(sets)), n)
     flat = np.concatenate(sets)
-    points = np.bincount(owner * GROUPS + (flat >> np.uint32(26)), minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    points = np.bincount(owner * GROUPS + (flat % np.uint64(GROUPS)).astype(np.int64), minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
     _, gram = np.unique(flat, return_inverse=True)
     begin = np.r_[0, np.cumsum(n)]
     leaves = np.arange(0, len(sets), LEAF)
@@ -121,7 +121,7 @@ def _linked_sets(percent: int):
                 if row[:2] != now:
                     settle()
                     now, kept = row[:2], []
-                kept.append((row[2], np.frombuffer(row[3].as_buffer(), np.uint32).copy()))
+                kept.append((row[2], np.frombuffer(row[3].as_buffer(), np.uint64).copy()))
             if len(out) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
                 out.clear()
@@ -160,8 +160,7 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
     @F.arrow_udf("binary")
     def grams(texts: pa.Array) -> pa.Array:
-        # 32 bits tell the n-grams of two sets apart well enough to count their overlap.
-        return pa.array((s.astype(np.uint32).tobytes() for s in shingle_sets(texts, words)), pa.binary())
+        return pa.array((s.tobytes() for s in shingle_sets(texts, words)), pa.binary())
 
     profiles = docs.select("id", profile("text").alias("p")).select("id", "p.*").checkpoint()
     sets = profiles.where("n > 0 and id is not null").groupBy("n", "sign").agg(F.min("id").alias("first"), F.any_value("keys").alias("keys"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from shopstar.llm import jaccard_join
 from shopstar.llm.components import connected_components
 
@@ -64,6 +67,18 @@ def test_a_gathering_split_into_blocks_loses_no_link(spark, monkeypatch):
     assert got == _plain(rows)
 
 
+def test_ngrams_whose_hashes_agree_in_half_their_bits_are_not_shared(spark):
+    # Two texts of four n-grams, three of them shared: 60 percent, but 100 if the last ones counted as equal.
+    ends = [f"d e f g x{i}" for i in range(300_000)]
+    low = np.concatenate(list(jaccard_join.shingle_sets(pa.array(ends), 5))).astype(np.uint32)
+    order = np.argsort(low, kind="stable")
+    at = np.flatnonzero(low[order][1:] == low[order][:-1])
+    assert len(at)
+    rows = [(2 * k + side, f"a{k} b c {ends[order[i + side]]}") for k, i in enumerate(at.tolist()) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.component_id == r.doc_id for r in jaccard_join.join_near_duplicates(docs).collect())
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
