@@ -5,7 +5,8 @@ similar share one of their smallest hashes, so those hashes say which sets meet
 in a task. There, sets are points: n-grams are hashed into groups, and a set's
 coordinates are the numbers of its n-grams by group. The sum of coordinate
 minima bounds the overlap of two sets, and with the upper corner of a node of
-an R-tree, the overlap with all sets below it. Sets that pass are verified.
+an R-tree, the overlap with all sets below it. The tree groups sets with similar
+coordinates and is searched from the root. Sets that pass are verified.
 
 Only links that connect two clusters are kept, so a group of a thousand near
 copies yields a thousand links and not half a million.
@@ -28,8 +29,9 @@ from shopstar.sources.lake import use_checkpoint_dir
 KEYS = 16
 #: Coordinates of a point.
 GROUPS = 64
-#: Sets below one node of the tree.
-LEAF = 32
+#: Sets below a leaf of the tree, and nodes below each other node; powers of two.
+LEAF = 8
+FAN = 8
 #: N-grams that meet in one task because of one shared hash; larger gatherings are split into pairs of blocks.
 MAX_GRAMS = 6_000_000
 
@@ -57,19 +59,58 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield word[:0]
 
 
+def _by_coordinates(points: np.ndarray) -> np.ndarray:
+    """An order of the points in which those below a node are neighbours: halved where they differ most until leaves remain."""
+    parts, out = [np.arange(len(points))], []
+    while parts:
+        rows = parts.pop()
+        if len(rows) <= LEAF:
+            out.append(rows)
+            continue
+        # The first half fills whole nodes, so every node but the last of its level is full.
+        half = LEAF << (((len(rows) - 1) // LEAF).bit_length() - 1)
+        own = points[rows]
+        rows = rows[np.argpartition(own[:, np.ptp(own, axis=0).argmax()], half)]
+        parts += [rows[half:], rows[:half]]
+    return np.concatenate(out)
+
+
+class PointTree:
+    """An R-tree over points in the order of ``_by_coordinates``: upper corner and smallest set of each node, by level from the leaves up."""
+
+    def __init__(self, points: np.ndarray, n: np.ndarray):
+        self.points, self.n = points, n
+        self.levels, width = [(points, n)], LEAF
+        while len(self.levels[-1][1]) > 1:
+            corner, smallest = self.levels[-1]
+            first = np.arange(0, len(smallest), width)
+            self.levels.append((np.maximum.reduceat(corner, first), np.minimum.reduceat(smallest, first)))
+            width = FAN
+
+    def near(self, pivot: int, percent: int) -> np.ndarray:
+        """Rows of the sets that may share ``percent`` in 100 of their union with that of ``pivot``."""
+        rows = np.zeros(1, np.int64)
+        for k in range(len(self.levels) - 1, -1, -1):
+            corner, smallest = self.levels[k]
+            need = percent * (self.n[pivot] + smallest[rows]) / (100 + percent)
+            rows = rows[np.minimum(corner[rows], self.points[pivot]).sum(1) >= need]
+            if k:
+                width = FAN if k > 1 else LEAF
+                rows = (rows[:, None] * width + np.arange(width)).ravel()
+                rows = rows[rows < len(self.levels[k - 1][1])]
+        return rows
+
+
 def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links between the given sets that join all sets which similar pairs connect."""
     n = np.array([len(s) for s in sets])
-    order = np.argsort(n, kind="stable")  # sets of similar size are neighbours in the tree
-    ids, n, sets = ids[order], n[order], [sets[i] for i in order]
-    owner = np.repeat(np.arange(len(sets)), n)
+    points = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+    order = _by_coordinates(points)
+    ids, n, points, sets = ids[order], n[order], points[order], [sets[i] for i in order]
     flat = np.concatenate(sets)
-    points = np.bincount(owner * GROUPS + (flat % np.uint64(GROUPS)).astype(np.int64), minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
     _, gram = np.unique(flat, return_inverse=True)
     begin = np.r_[0, np.cumsum(n)]
-    leaves = np.arange(0, len(sets), LEAF)
-    corner = np.maximum.reduceat(points, leaves)
-    smallest = n[leaves]
+    tree = PointTree(points, n)
     cluster = np.arange(len(sets))
     size = np.ones(len(sets), np.int64)
     marked = np.zeros(int(gram.max()) + 1, bool)
@@ -78,13 +119,8 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tu
     pivot = int(np.minimum(points, points.mean(0)).sum(1).argmax()) if len(sets) > 2 else 0
     while True:
         waiting[pivot] = False
-        own, need = points[pivot], percent * (n[pivot] + n) / (100 + percent)
-        near = np.minimum(corner, own).sum(1) >= percent * (n[pivot] + smallest) / (100 + percent)
-        rows = (leaves[near][:, None] + np.arange(LEAF)).ravel()
-        rows = rows[rows < len(sets)]
+        rows = tree.near(pivot, percent)
         rows = rows[cluster[rows] != cluster[pivot]]
-        rows = rows[np.minimum(n[rows], n[pivot]) >= need[rows]]
-        rows = rows[np.minimum(points[rows], own).sum(1) >= need[rows]]
         if len(rows):
             marked[gram[begin[pivot] : begin[pivot + 1]]] = True
             spans = n[rows]

@@ -79,6 +79,23 @@ def test_ngrams_whose_hashes_agree_in_half_their_bits_are_not_shared(spark):
     assert all(r.component_id == r.doc_id for r in jaccard_join.join_near_duplicates(docs).collect())
 
 
+def test_the_tree_rules_out_sets_of_equal_size_by_their_coordinates():
+    rng = np.random.default_rng(1)
+    # Twenty kinds of sets, all with 640 n-grams, of which each kind has most in coordinates of its own.
+    kinds = [rng.permutation(np.r_[np.full(16, 30), np.full(32, 5), np.zeros(16, int)]) for _ in range(20)]
+    points = np.array([kinds[i % 20] for i in range(3000)], np.int32)
+    order = jaccard_join._by_coordinates(points)
+    assert sorted(order.tolist()) == list(range(3000))
+    tree = jaccard_join.PointTree(points[order], points[order].sum(1))
+    assert len(tree.levels) > 3
+    for pivot in (0, 1234, 2999):
+        bound = np.minimum(tree.points, tree.points[pivot]).sum(1)
+        assert tree.near(pivot, 75).tolist() == np.flatnonzero(175 * bound >= 150 * tree.n).tolist()
+    corner = tree.levels[1][0]
+    passed = np.minimum(corner, tree.points[0]).sum(1) * 175 >= 150 * tree.n[0]
+    assert passed.mean() < 0.3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
