@@ -60,8 +60,8 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which fewer than one word in twenty occurs in a window of a benchmark item, without those windows."""
-    items = decontamination.item_parts(spark.read.parquet(table_path(sf_dir, "benchmark")))
-    found = docs.withColumn("found", decontamination.find_contamination("text", items)).where(~queries.is_contaminated(F.col("found")))
+    found = decontamination.add_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    found = found.where(~queries.is_contaminated(F.col("found")))
     return _with_text(found, decontamination.remove_spans("text", F.col("found.spans"))).select(docs.columns)
 
 

@@ -36,8 +36,7 @@ def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     A document is contaminated if at least one word in twenty is hit.
     """
-    items = decontamination.item_parts(_table(spark, folder, "benchmark"))
-    docs = _table(spark, folder, "documents").select("doc_id", decontamination.find_contamination("text", items).alias("found"))
+    docs = decontamination.add_contamination(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     return docs.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"), is_contaminated(F.col("found")).alias("contaminated"),

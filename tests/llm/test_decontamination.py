@@ -65,6 +65,18 @@ def test_items_in_several_parts_give_the_same(spark):
     assert {i: (f.n_words, f.n_hit, f["items"]) for i, f in found.items()} == {i: _plain(t, items) for i, t in enumerate(texts)}
 
 
+def test_a_large_benchmark_gives_the_same_without_a_broadcast(spark, monkeypatch):
+    items, texts = _case(6)
+    table = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[9])], "doc_id int, text string").repartition(3)
+    small = decontamination.add_contamination(docs, table).collect()
+    monkeypatch.setattr(decontamination, "item_parts", None)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)
+    large = decontamination.add_contamination(docs, table, limit=300).collect()
+    assert sum(r.found.n_hit > 0 for r in small) > 5
+    assert sorted(large, key=repr) == sorted(small, key=repr)
+
+
 def test_without_items_nothing_is_hit(spark):
     found, _ = _found(spark, [("a", None)], ["some words", None])
     assert [(f.n_words, f.n_hit, f["items"]) for f in found.values()] == [(2, 0, []), (0, 0, [])]
