@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import decontamination, jaccard_join, language_id, repeated_passages, secret_scan, source_mixing, token_count, toxicity, url_filter, vector_search
+from shopstar.llm import decontamination, jaccard_join, language_id, repeated_passages, secret_scan, sharding, source_mixing, token_count, toxicity, url_filter, vector_search
 from shopstar.sources.tables import table_path
 
 
@@ -135,3 +135,17 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Files of a corpus that readers share out among themselves.
+SHARDS = 40
+#: Bytes that a stored document takes beside its text.
+ROW_OVERHEAD = 16
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, which holds about as many bytes as every other, and its place there."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    found = sharding.assign_shards(docs, ["doc_id"], F.col("size"), SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
