@@ -28,13 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents without repeated rows, and a ``row_key`` that is unique and ordered like their ids; without an id it is null."""
+    """``row``, the documents without repeated rows, and ``row_key``, unique and ordered like their ids; without an id it is null."""
     use_checkpoint_dir(docs.sparkSession)
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).select(_row(docs))
     # The text spreads an id with many rows, and the checkpoint keeps the numbers from being given out anew.
-    order = ["doc_id", F.xxhash64("text")]
+    order = ["row.doc_id", F.xxhash64("row.text")]
     named = named.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
-    return named.unionByName(docs.where("doc_id is null").withColumn("row_key", F.lit(None).cast("long")))
+    return named.unionByName(docs.where("doc_id is null").select(_row(docs), F.lit(None).cast("long").alias("row_key")))
+
+
+def _row(docs: DataFrame) -> Column:
+    """A document as one value, so that its columns may have any names."""
+    return F.struct(*[F.col(c) for c in docs.columns]).alias("row")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     id are different documents. Documents without words or without an id belong
     to no group and stay.
     """
-    rows, key = docs, "doc_id"
-    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        rows, key = _with_row_keys(docs), "row_key"
-    groups = jaccard_join.join_near_duplicates(rows, doc_id=key)
-    gone = groups.where(F.col("component_id") != F.col(key)).select(key).distinct().checkpoint()
-    return rows.join(F.broadcast(gone) if gone.count() <= MAX_BROADCAST_IDS else gone, key, "left_anti").select(docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.select(_row(docs), F.col("doc_id").alias("row_key"))
+    else:
+        rows = _with_row_keys(docs)
+    groups = jaccard_join.join_near_duplicates(rows.select("row_key", "row.text"), doc_id="row_key")
+    gone = groups.where("component_id != row_key").select("row_key").distinct().checkpoint()
+    return rows.join(F.broadcast(gone) if gone.count() <= MAX_BROADCAST_IDS else gone, "row_key", "left_anti").select("row.*")
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -60,9 +66,10 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which fewer than one word in twenty occurs in a window of a benchmark item, without those windows."""
-    found = decontamination.add_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    found = decontamination.add_contamination(docs.select(_row(docs), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
     found = found.where(~queries.is_contaminated(F.col("found")))
-    return _with_text(found, decontamination.remove_spans("text", F.col("found.spans"))).select(docs.columns)
+    clean = decontamination.remove_spans("text", F.col("found.spans"))
+    return _with_text(found.select(F.col("row").withField("text", clean).alias("row")).select("row.*"), F.col("text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
