@@ -243,7 +243,7 @@ def _united(text: str | Column, items: Column, spans: Column) -> Column:
 
 
 def add_contamination(docs: DataFrame, items: DataFrame, text: str = "text", window: int = 13, limit: int = MAX_ITEM_BYTES) -> DataFrame:
-    """``docs`` with ``found``: what ``find_contamination`` finds of the ``items`` (``item_id``, ``text``).
+    """``docs`` with ``found``: what ``find_contamination`` finds of the ``items`` (``item_id``, ``text``). A column of that name is replaced.
 
     Items of less than ``limit`` bytes are broadcast. A larger benchmark is dealt
     into parts of about that size, and each part meets every block of different
@@ -273,9 +273,11 @@ def add_contamination(docs: DataFrame, items: DataFrame, text: str = "text", win
 
     hits = texts.groupBy("part", "block").cogroup(named.groupBy("part", "block")).applyInArrow(scan, "text string, items array<string>, spans array<struct<start:long,end:long>>")
     hits = hits.groupBy(F.sha2("text", 256).alias("found_key")).agg(F.flatten(F.collect_list("items")).alias("found_items"), F.flatten(F.collect_list("spans")).alias("found_spans"))
-    joined = docs.withColumn("found_key", F.sha2(text, 256)).join(hits, "found_key", "left")
-    found = _united(text, F.coalesce("found_items", F.array().cast("array<string>")), F.col("found_spans"))
-    return joined.select(*docs.columns, found.alias("found"))
+    # The row travels as one value, so its columns may have any names.
+    row = F.struct(*[F.col(c) for c in docs.columns if c != "found"]).alias("row")
+    joined = docs.select(row, F.col(text).alias("text"), F.sha2(text, 256).alias("found_key")).join(hits, "found_key", "left")
+    found = _united("text", F.coalesce("found_items", F.array().cast("array<string>")), F.col("found_spans"))
+    return joined.select("row.*", found.alias("found"))
 
 
 def remove_spans(text: str | Column, spans: Column, min_bytes: int = 0) -> Column:

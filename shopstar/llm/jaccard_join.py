@@ -27,13 +27,15 @@ from shopstar.sources.lake import use_checkpoint_dir
 
 #: Smallest hashes by which a set is found. Two sets of similarity 0.75 share none of them with a chance of 0.25 to this power.
 KEYS = 16
-#: Coordinates of a point.
-GROUPS = 64
+#: N-grams of a set of middling size for each of its coordinates, and the fewest coordinates. With more n-grams to a
+#: coordinate, unrelated sets look alike.
+GRAMS_A_GROUP = 4
+MIN_GROUPS = 64
 #: Sets below a leaf of the tree, and nodes below each other node; powers of two.
 LEAF = 8
 FAN = 8
 #: N-grams that meet in one task because of one shared hash; larger gatherings are split into pairs of blocks.
-MAX_GRAMS = 6_000_000
+MAX_GRAMS = 2_000_000
 
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -101,14 +103,22 @@ class PointTree:
         return rows
 
 
+def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
+    """A point for each set: its numbers of n-grams by group. There are more groups for larger sets."""
+    mean = sum(map(len, sets)) // len(sets)
+    groups = max(MIN_GROUPS, 1 << (mean // GRAMS_A_GROUP).bit_length())
+    return np.array([np.bincount((s % np.uint64(groups)).astype(np.int64), minlength=groups) for s in sets], np.int32)
+
+
 def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links between the given sets that join all sets which similar pairs connect."""
     n = np.array([len(s) for s in sets])
-    points = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+    points = count_vectors(sets)
     order = _by_coordinates(points)
     ids, n, points, sets = ids[order], n[order], points[order], [sets[i] for i in order]
     flat = np.concatenate(sets)
-    _, gram = np.unique(flat, return_inverse=True)
+    gram = np.unique(flat, return_inverse=True)[1].astype(np.int32)
+    del flat
     begin = np.r_[0, np.cumsum(n)]
     tree = PointTree(points, n)
     cluster = np.arange(len(sets))
@@ -167,7 +177,7 @@ def _linked_sets(percent: int):
     return run
 
 
-def join_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
+def join_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5, percent: int = 75, exact: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
     A document's set holds the distinct n-grams of its whole text: ``words``
@@ -178,6 +188,11 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     Null, empty and blank texts have no n-grams and no links. Rows without an id
     are returned unlinked, with a null component; ids are whole numbers, and rows
     that repeat an id are linked as one document.
+
+    Sets meet by ``KEYS`` of their hashes, which misses a similar pair of large sets
+    with a chance of 0.25 to that power. With ``exact`` they meet by the smallest quarter of
+    their hashes and one more, of which similar sets always share one; that moves
+    several times as much data.
     """
     if percent < 75:
         raise ValueError("below 75 percent the shared hashes would miss links")
@@ -191,7 +206,7 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
         for s in shingle_sets(texts, words):
             n.append(len(s))
             sign.append(int(mix(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0)
-            keys.append(s[:KEYS].view(np.int64))
+            keys.append(s[: len(s) // 4 + 1 if exact else KEYS].view(np.int64))
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(sign, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["n", "sign", "keys"])
 
     @F.arrow_udf("binary")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm import decontamination, jaccard_join, language_id, repeated_passages, secret_scan, sharding, source_mixing, token_count, toxicity, url_filter, vector_search
+from shopstar.sources.lake import use_checkpoint_dir
 from shopstar.sources.tables import table_path
 
 
@@ -77,7 +78,9 @@ def mix_levels(words: Column) -> dict[str, Column]:
 
 def mix_training_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a balanced mixture as large as the corpus, and how often each is read."""
-    docs = _table(spark, folder, "documents").select("doc_id", "lang", "source", source_mixing.word_count("text").alias("n_words"))
+    use_checkpoint_dir(spark)
+    # The texts are read once, to count their words.
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "source", source_mixing.word_count("text").alias("n_words")).checkpoint()
     return source_mixing.mix_sources(docs, mix_levels(F.col("n_words")), MIX_WEIGHTS, tokens=F.col("n_words"))
 
 

@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +26,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A whole run of token characters with another one after a dot. Starting at whole runs only keeps long runs cheap.
+_FIRST_PART = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{11,}+(?=\.[A-Za-z0-9_-])")
 _ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([^-]*)-----END \1PRIVATE KEY-----")
 _BLOB = re.compile(r"[A-Za-z0-9+/]{64,}={0,2}")
 _HEX_BLOB = re.compile(r"[0-9A-Fa-f]{96,}")
@@ -51,6 +54,17 @@ def _signed_header(token: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str)
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the tokens of three parts that begin like encoded JSON and name an algorithm."""
+    end = 0
+    for part in _FIRST_PART.finditer(text):
+        at = text.find("eyJ", part.start(), part.end() - 8)
+        if at >= end and (m := _SIGNED.match(text, at)):
+            end = m.end()
+            if _signed_header(m[0]):
+                yield m.span()
+
+
 def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     """Tags and contents of consecutive DER elements that fill ``data`` exactly, else None."""
     parts, i = [], 0
@@ -112,7 +126,7 @@ def secrets_in(text: str | None) -> list[dict]:
     if "AKIA" in text:
         found |= {("access", *m.span()) for m in _ACCESS.finditer(text)}
     if "eyJ" in text:
-        found |= {("signed_token", *m.span()) for m in _SIGNED.finditer(text) if _signed_header(m[0])}
+        found |= {("signed_token", *span) for span in _signed_tokens(text)}
     if "PRIVATE KEY-----" in text:
         found |= {("private_key", *m.span()) for m in _ARMOR.finditer(text) if _is_armored_key(m[2])}
     armored = [s[1:] for s in found if s[0] == "private_key"]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text is still handled whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -68,7 +68,7 @@ def test_items_in_several_parts_give_the_same(spark):
 def test_a_large_benchmark_gives_the_same_without_a_broadcast(spark, monkeypatch):
     items, texts = _case(6)
     table = spark.createDataFrame(items, "item_id string, text string")
-    docs = spark.createDataFrame([*enumerate(texts), (0, texts[9])], "doc_id int, text string").repartition(3)
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in [*enumerate(texts), (0, texts[9])]], "doc_id int, text string, found_key int, found_items int, row int").repartition(3)
     small = decontamination.add_contamination(docs, table).collect()
     monkeypatch.setattr(decontamination, "item_parts", None)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)

@@ -96,6 +96,25 @@ def test_the_tree_rules_out_sets_of_equal_size_by_their_coordinates():
     assert passed.mean() < 0.3
 
 
+def test_the_tree_rules_out_unrelated_long_texts():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 2**63, 3000, np.uint64)) for _ in range(666)]
+    sets.append(np.sort(np.r_[sets[5][:2800], sets[6][:100]]))
+    points = jaccard_join.count_vectors(sets)
+    order = jaccard_join._by_coordinates(points)
+    tree = jaccard_join.PointTree(points[order], np.array([len(sets[i]) for i in order]))
+    found = [set(order[tree.near(int(np.flatnonzero(order == pivot)[0]), 75)].tolist()) for pivot in range(60)]
+    assert 666 in found[5] and sum(map(len, found)) < 60 * 6.66
+
+
+def test_sets_can_meet_by_as_many_hashes_as_an_exact_join_needs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "KEYS", 0)
+    rows = _texts(8)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_near_duplicates(docs, exact=True).collect()}
+    assert got == _plain(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

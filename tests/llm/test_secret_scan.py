@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import json
+import time
 
 import pytest
 
@@ -55,6 +56,14 @@ def test_signed_tokens_need_a_header_that_names_an_algorithm():
     assert not [k for k, _ in _kinds(f"see {bad} there") if k == "signed_token"]
 
 
+def test_a_megabyte_of_token_beginnings_takes_no_longer_than_other_text():
+    good = _token(json.dumps({"alg": "HS256"}).encode())
+    text = "eyJ" * 350_000 + f" x.{good} eyJ.eyJ." + "eyJ" * 9
+    begin = time.perf_counter()
+    assert _kinds(text) == [("signed_token", good)]
+    assert time.perf_counter() - begin < 3
+
+
 def test_private_keys_need_lengths_that_add_up():
     data = _key_bytes()
     for text in (base64.b64encode(data).decode(), data.hex()):

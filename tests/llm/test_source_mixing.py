@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from shopstar.llm import source_mixing
+from shopstar.llm import queries, source_mixing
 
 WEIGHTS = {"level_0": {"a": 3.0, "none": 0.0}, "level_1": {"x": 2.0, "off": 0.0}, "level_2": {}}
 
@@ -73,3 +73,9 @@ def test_empty_and_textless_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "two words")], "doc_id long, text string")
     assert [r.n_tokens for r in source_mixing.mix_sources(docs, {"all": F.lit("x")}, {}).collect()] == [2]
     assert source_mixing.mix_sources(docs.limit(0), {"all": F.lit("x")}, {}).collect() == []
+
+
+def test_the_job_goes_on_from_counts_and_not_from_texts(spark, sf0001):
+    mixture = queries.mix_training_sources(spark, sf0001)
+    assert "FileScan" not in mixture._jdf.queryExecution().toString()
+    assert mixture.count() > 0
