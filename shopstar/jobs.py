@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.functions import timestamp_literal
 from shopstar.plans import history as history_plans
-from shopstar.plans import ingest, medallion, quality, reports, runlog, warehouse
+from shopstar.plans import ingest, medallion, quality, reports, runlog, sales, warehouse
 from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source, read_table
@@ -160,6 +160,19 @@ def facts_without_dimension(spark: SparkSession, root: str) -> DataFrame:
     return quality.facts_without_dimension(_star(spark, root))
 
 
+def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that share a value declared unique, in source and control tables."""
+    return quality.unique_key_violations({t: _raw(spark, root, t) for t, _ in schemas.UNIQUE_KEYS})
+
+
+def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the stored star that break a constraint. The star is loaded first if it is not stored yet."""
+    lake = _lake(spark, root)
+    if not lake.exists("order_facts") or not lake.exists("date_dim"):
+        warehouse.build_warehouse(spark, load_source(spark, root), lake)
+    return quality.star_constraint_violations(warehouse.load_star(lake))
+
+
 def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_warehouse(load_source(spark, root))
 
@@ -270,6 +283,31 @@ def report_revenue_agreement(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_revenue_agreement(_star(spark, root))
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with all subtotals by period, category, country and status, stored for dashboards."""
+    return _lake(spark, root).replace(sales.sales_cube(_star(spark, root)), "sales_cube")
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return sales.products_bought_together(_star(spark, root).order_facts)
+
+
+def merge_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and lifetime value per person; the map from accounts to surviving accounts is stored."""
+    src = load_source(spark, root)
+    accounts = _lake(spark, root).replace(sales.surviving_accounts(src.customers), "surviving_accounts")
+    return sales.merged_customers(accounts, warehouse.order_facts(src))
+
+
+def unify_order_channels(spark: SparkSession, root: str) -> DataFrame:
+    """One order-line fact of the order-entry system and the web shop; web orders left out are stored with their reason."""
+    src, lake = load_source(spark, root), _lake(spark, root)
+    web = lake.replace(sales.checked_web_orders(conform_csv_orders(spark, root), src), "web_order_lines_checked")
+    lake.replace(web.where("reason is not null"), "web_orders_left_out")
+    return lake.replace(sales.all_channel_facts(warehouse.order_facts(src), web), "order_facts_all_channels")
+
+
 # ------------------------------------------------------------- ingestion
 #
 # How this deployment wires its sources: the order drops are source 1, the
@@ -305,6 +343,20 @@ def quarantine_order_files(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine_view(checked)
 
 
+def quarantine_product_files(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and reasons of every product drop row; bad rows go to a quarantine table."""
+    checked = ingest.check_product_rows(_raw(spark, root, "product_files"))
+    _lake(spark, root).replace(checked.where(~F.col("is_valid")), "quarantine_catalog_products")
+    return ingest.quarantine_view(checked, "product_id", "updated_at")
+
+
+def quarantine_customer_files(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and reasons of every customer snapshot row; bad rows go to a quarantine table."""
+    checked = ingest.check_customer_rows(_raw(spark, root, "customer_files"))
+    _lake(spark, root).replace(checked.where(~F.col("is_valid")), "quarantine_crm_customers")
+    return ingest.quarantine_view(checked, "customer_id", "updated_date")
+
+
 def data_quality_log(spark: SparkSession, root: str) -> DataFrame:
     """One quality-log row per order drop file, appended to the quality log."""
     config = ingest.source_row(_raw(spark, root, "source_config"), ORDER_SOURCE)

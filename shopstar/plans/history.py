@@ -50,7 +50,8 @@ def product_price_history(product_files: DataFrame) -> DataFrame:
 def customer_contact_history(customer_files: DataFrame) -> DataFrame:
     """Region and email versions of every customer from the full snapshots.
 
-    Snapshots are taken in drop-date order. A version starts when a customer
+    Snapshots are taken in drop-date order; of differing rows for one customer in a
+    snapshot, the one updated last counts (ties: the greatest region, then email). A version starts when a customer
     appears after being absent, or when region or email differs from the open
     version (compared trimmed, case-insensitively, NULL-safe); stored values
     are those first seen. A version ends at the drop date of the next
@@ -66,7 +67,8 @@ def customer_contact_history(customer_files: DataFrame) -> DataFrame:
         F.lead("drop_date").over(order).alias("next_drop"),
     ))
     per_snapshot = latest_per_key(
-        parsed.select("customer_id", "drop_date", "region", "email"), ["customer_id", "drop_date"], ["region", "email"]
+        parsed.select("customer_id", "drop_date", "updated_date", "region", "email"), ["customer_id", "drop_date"],
+        ["updated_date", "region", "email"],
     ).join(numbered, "drop_date")
     w = Window.partitionBy("customer_id").orderBy("snap")
     region_key, email_key = normalize_key("region"), normalize_key("email")
@@ -131,11 +133,12 @@ HISTORY_COLUMNS = ("customer_id", "region", "email", "effective_date", "end_date
 
 
 def snapshot_rows(customer_files: DataFrame, drop_date) -> DataFrame:
-    """One row per customer of the snapshot dropped on ``drop_date`` (repeats once)."""
+    """One row per customer of the snapshot dropped on ``drop_date``: the one updated last (ties: the greatest region, then email)."""
     parsed = drops.parse_customer_rows(customer_files).where(
         F.col("customer_id").isNotNull() & (F.col("drop_date") == F.lit(drop_date))
     )
-    return latest_per_key(parsed.select("customer_id", "region", "email"), ["customer_id"], ["region", "email"])
+    rows = parsed.select("customer_id", "updated_date", "region", "email")
+    return latest_per_key(rows, ["customer_id"], ["updated_date", "region", "email"]).drop("updated_date")
 
 
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date) -> DataFrame:

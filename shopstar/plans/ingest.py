@@ -186,11 +186,9 @@ def check_order_rows(raw: DataFrame) -> DataFrame:
     return drops.with_reasons(drops.parse_order_rows(raw, keep_raw=True), drops.order_rules())
 
 
-def quarantine_view(checked: DataFrame) -> DataFrame:
-    """The quarantine verdict of each order row: id, file, raw change time, validity, reasons."""
-    return checked.select(
-        "order_id", "file_name", F.col("raw_last_modified_date").alias("last_modified_date"), "is_valid", "reasons"
-    )
+def quarantine_view(checked: DataFrame, key: str = "order_id", changed: str = "last_modified_date") -> DataFrame:
+    """The quarantine verdict of each row: id, file, change time as given, validity, reasons."""
+    return checked.select(key, "file_name", F.col(f"raw_{changed}").alias(changed), "is_valid", "reasons")
 
 
 def data_quality_log(checked: DataFrame, source_id: int, table_name: str, as_of=None) -> DataFrame:
@@ -491,20 +489,14 @@ def replay_order_day(lake: Lake, raw: DataFrame, day, initial, table: str = "bro
 
 # ------------------------------------------------------- run summaries
 
-def quarantine_products(raw: DataFrame) -> DataFrame:
-    """Product drop rows with their broken rules: an unparseable id or a price not above 0."""
-    parsed = drops.parse_product_rows(raw)
-    rules = {
-        "bad_unit_price": F.coalesce(F.col("unit_price") <= 0, F.lit(True)),
-        "missing_product_id": F.col("product_id").isNull(),
-    }
-    return drops.with_reasons(parsed, rules)
+def check_product_rows(raw: DataFrame) -> DataFrame:
+    """Parsed product drop rows with every broken rule listed in ``reasons`` and ``is_valid``."""
+    return drops.with_reasons(drops.parse_product_rows(raw, keep_raw=True), drops.product_rules())
 
 
-def quarantine_customers(raw: DataFrame) -> DataFrame:
-    """Customer snapshot rows with their broken rules: an unparseable id."""
-    parsed = drops.parse_customer_rows(raw)
-    return drops.with_reasons(parsed, {"missing_customer_id": F.col("customer_id").isNull()})
+def check_customer_rows(raw: DataFrame) -> DataFrame:
+    """Parsed customer snapshot rows with every broken rule listed in ``reasons`` and ``is_valid``."""
+    return drops.with_reasons(drops.parse_customer_rows(raw, keep_raw=True), drops.customer_rules())
 
 
 def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
@@ -547,8 +539,8 @@ def execution_id(run_id: str, source_id: int | None, activity: str) -> int:
 
 _CHECKERS = {
     "order_files": check_order_rows,
-    "product_files": quarantine_products,
-    "customer_files": quarantine_customers,
+    "product_files": check_product_rows,
+    "customer_files": check_customer_rows,
 }
 
 
@@ -672,7 +664,9 @@ __all__ = [
     "batch_maximum",
     "bookmark_loaded_rows",
     "changed_after",
+    "check_customer_rows",
     "check_order_rows",
+    "check_product_rows",
     "configured_drops",
     "conform_csv_customers",
     "conform_csv_orders",
@@ -691,8 +685,6 @@ __all__ = [
     "missed_late_changes",
     "order_status_transitions",
     "parse_order_files",
-    "quarantine_customers",
-    "quarantine_products",
     "quarantine_view",
     "replay_order_day",
     "resume_order_ingest",

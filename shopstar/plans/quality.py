@@ -154,6 +154,44 @@ def facts_without_dimension(star: Star) -> DataFrame:
     ])
 
 
+def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row that shares a value declared unique with another row of its table, and how many rows do.
+
+    Text is compared without case and surrounding white space, and NULL equals NULL.
+    Counting comes first, so only values that repeat are looked up in the rows again.
+    """
+    found = []
+    for table, columns in schemas.UNIQUE_KEYS:
+        rows = tables[table]
+        text = {f.name for f in rows.schema.fields if f.dataType.typeName() == "string"}
+        # As parts of one value, two NULLs are equal in the join as well.
+        key = F.struct(*[(normalize_key(c) if c in text else F.col(c)).alias(c) for c in columns]).alias("key")
+        keyed = rows.select(key, F.col(rows.columns[0]).cast("bigint").alias("row_id"))
+        repeated = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("num_rows")).where("num_rows > 1")
+        found.append(keyed.join(repeated, "key").select(
+            F.lit(table).alias("table_name"), F.lit(", ".join(columns)).alias("key_columns"), "row_id", "num_rows"
+        ))
+    return checks.union_all(found)
+
+
+def star_constraint_violations(star: Star) -> DataFrame:
+    """Every row of the stored star beside each constraint that it breaks; NULL passes.
+
+    Distinct key values are looked up in the dimensions, and only the missing ones
+    in the facts, so the facts are scanned but not shuffled for it.
+    """
+    found = []
+    for name, table, column, dimension in schemas.STAR_FOREIGN_KEYS:
+        rows, parent = getattr(star, table), getattr(star, dimension)
+        lost = checks.missing_parents(rows.select(column).distinct(), column, parent, column)
+        found.append(rows.join(lost, column, "left_semi").select(F.col(rows.columns[0]).alias("id"), F.array(F.lit(name)).alias("broken"), F.lit(table).alias("table_name")))
+    for table in dict.fromkeys(t for _, t, _ in schemas.STAR_RULES):
+        rows = getattr(star, table)
+        broken = F.array_compact(F.array(*[F.when(~F.expr(rule), F.lit(name)) for name, t, rule in schemas.STAR_RULES if t == table]))
+        found.append(rows.select(F.col(rows.columns[0]).alias("id"), broken.alias("broken"), F.lit(table).alias("table_name")))
+    return checks.union_all(found).select("table_name", F.col("id").cast("bigint").alias("row_id"), F.explode("broken").alias("constraint_name"))
+
+
 def foreign_key_violations(src: Source) -> DataFrame:
     """Non-NULL references that point at no parent row, for every declared foreign key."""
     tables = src.tables()

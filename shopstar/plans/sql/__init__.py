@@ -6,12 +6,13 @@ first line is ``-- uses: <prelude>`` continues the common table expressions
 of ``<prelude>.sql``: ``star`` (calendar, dimensions and fact),
 ``order_checks`` (parsed and checked order drops), ``product_parse`` (parsed
 product drops, category keys and the merged products) and ``order_bookmarks``
-(order drops beside their day's bookmark). The test suite compares every job
+(order drops beside their day's bookmark); several are separated by commas. The test suite compares every job
 that has such a file with DuckDB's answer.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 PRELUDES = ("star", "order_checks", "product_parse", "order_bookmarks")
@@ -45,6 +46,7 @@ def reference_sql(name: str) -> str:
     if first.strip().startswith(_SAME):
         return reference_sql(first.strip()[len(_SAME):].strip())
     if first.strip().startswith(_MARK):
-        prelude = first.strip()[len(_MARK):].strip()
-        return _read(prelude) + "\n" + rest
+        first, *others = (_read(name.strip()) for name in first.strip()[len(_MARK):].split(","))
+        # One WITH begins the whole; the preludes after the first go on from it.
+        return "\n".join([first, *(re.sub("^WITH ", ", ", other, count=1, flags=re.MULTILINE) for other in others), rest])
     return body

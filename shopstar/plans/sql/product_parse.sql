@@ -7,7 +7,7 @@ WITH t AS (
          nullif(regexp_replace(stock_quantity, '^\s+|\s+$', '', 'g'), '') AS sq,
          nullif(regexp_replace(created_date, '^\s+|\s+$', '', 'g'), '') AS cd,
          nullif(regexp_replace(updated_at, '^\s+|\s+$', '', 'g'), '') AS ua,
-         file_name
+         updated_at AS given, file_name
   FROM product_files
 ), parsed AS (
   SELECT TRY_CAST(pid AS BIGINT) AS product_id, product_name, category,

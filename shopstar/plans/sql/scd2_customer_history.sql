@@ -2,7 +2,9 @@ WITH t AS (
   SELECT DISTINCT TRY_CAST(nullif(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'), '') AS BIGINT) AS customer_id,
          nullif(regexp_replace(region, '^\s+|\s+$', '', 'g'), '') AS region,
          nullif(regexp_replace(email, '^\s+|\s+$', '', 'g'), '') AS email,
-         TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS drop_date
+         TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS drop_date,
+         CASE WHEN regexp_full_match(regexp_replace(updated_date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(regexp_replace(updated_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') END AS updated
   FROM customer_files
 ), snaps AS (
   SELECT drop_date, row_number() OVER (ORDER BY drop_date) AS snap, lead(drop_date) OVER (ORDER BY drop_date) AS next_drop
@@ -10,7 +12,7 @@ WITH t AS (
 ), rows AS (
   SELECT * FROM (
     SELECT t.*, s.snap, s.next_drop,
-           row_number() OVER (PARTITION BY t.customer_id, t.drop_date ORDER BY t.region DESC NULLS LAST, t.email DESC NULLS LAST) AS k
+           row_number() OVER (PARTITION BY t.customer_id, t.drop_date ORDER BY t.updated DESC NULLS LAST, t.region DESC NULLS LAST, t.email DESC NULLS LAST) AS k
     FROM t JOIN snaps s ON t.drop_date = s.drop_date WHERE t.customer_id IS NOT NULL) WHERE k = 1
 ), flagged AS (
   SELECT *, CASE WHEN lag(snap) OVER w IS NULL OR lag(snap) OVER w <> snap - 1

@@ -96,6 +96,39 @@ UNIQUE_COLUMNS = (
     ("watermarks", "watermark_id"),
 )
 
+# Keys declared unique: (table, columns). Text is compared without case and surrounding white space.
+UNIQUE_KEYS = (
+    ("categories", ("category_id",)),
+    ("categories", ("category_name",)),
+    ("products", ("product_id",)),
+    ("customers", ("customer_id",)),
+    ("customers", ("email",)),
+    ("order_headers", ("order_id",)),
+    ("order_items", ("order_item_id",)),
+    ("source_config", ("source_id",)),
+    ("source_config", ("source_name",)),
+    ("watermarks", ("watermark_id",)),
+    ("watermarks", ("source_id", "watermark_column")),
+)
+
+# Foreign keys of the stored star: (constraint, table, column, dimension).
+STAR_FOREIGN_KEYS = (
+    ("fk_order_facts_product", "order_facts", "product_id", "product_dim"),
+    ("fk_order_facts_customer", "order_facts", "customer_id", "customer_dim"),
+    ("fk_order_facts_date", "order_facts", "date_id", "date_dim"),
+    ("fk_order_facts_category", "order_facts", "category_id", "category_dim"),
+    ("fk_product_dim_category", "product_dim", "category_id", "category_dim"),
+)
+
+# CHECK rules of the stored star: (constraint, table, SQL predicate). A NULL value passes.
+STAR_RULES = (
+    ("ck_order_facts_quantity", "order_facts", "quantity > 0"),
+    ("ck_order_facts_unit_price", "order_facts", "unit_price > 0"),
+    ("ck_order_facts_total", "order_facts", "total_amount > 0"),
+    ("ck_date_dim_month", "date_dim", "month BETWEEN 1 AND 12"),
+    ("ck_date_dim_day", "date_dim", "day_of_month BETWEEN 1 AND 31"),
+)
+
 # Declared text widths in characters: (table, column, width).
 TEXT_WIDTHS = (
     ("categories", "category_name", 100),

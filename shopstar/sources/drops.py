@@ -8,6 +8,7 @@ that turn a bad value into NULL and say so, instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from shopstar.functions import (
     parse_money,
     parse_timestamp,
 )
-from shopstar.sources.lake import matches_files
+from shopstar.sources.lake import matches_files, matching_paths
 
 DATE_PLACEHOLDER = "[YYYY-MM-DD]"
 
@@ -59,6 +60,23 @@ def read_csv_drop(spark: SparkSession, pattern: str, columns: tuple[str, ...], r
     path = expand_template(pattern, run_date)
     if not matches_files(spark, path):
         return spark.createDataFrame([], schemas.text_schema(columns))
+    return _read_csv_files(spark, path, columns, root)
+
+
+def landed_dates(spark: SparkSession, pattern: str) -> list[dt.date]:
+    """Dates for which a path with a ``[YYYY-MM-DD]`` template has a file or folder, ascending."""
+    start, end = (re.escape(part) for part in pattern.split(DATE_PLACEHOLDER, 1))
+    found = (re.search(rf"{start}(\d{{4}}-\d{{2}}-\d{{2}}){end.replace(re.escape(DATE_PLACEHOLDER), '.*')}$", p) for p in matching_paths(spark, expand_template(pattern)))
+    return sorted({dt.date.fromisoformat(m[1]) for m in found if m})
+
+
+def read_landed_drops(spark: SparkSession, pattern: str, columns: tuple[str, ...], dates: list[dt.date], root: str) -> DataFrame:
+    """The CSV drops of some landed dates, and no other files, with ``file_name`` relative to ``root`` and ``run_date``."""
+    paths = [expand_template(pattern, day) for day in dates]
+    return _read_csv_files(spark, paths, columns, root).withColumn("run_date", file_drop_date("file_name"))
+
+
+def _read_csv_files(spark: SparkSession, path: str | list[str], columns: tuple[str, ...], root: str | None) -> DataFrame:
     schema = schemas.text_schema(columns, with_file=False)
     df = csv_reader(spark.read).schema(schema).csv(path)
     full = F.col("_metadata.file_path")
@@ -179,15 +197,50 @@ def order_rules() -> dict[str, Column]:
     return dict(sorted(rules.items()))
 
 
+def product_rules() -> dict[str, Column]:
+    """Quarantine rules of product drop rows parsed with their text as given, named by their reason."""
+    price = blank_to_null("raw_unit_price").try_cast("decimal(38,18)")
+    return {
+        "missing_product_id": F.col("product_id").isNull(),
+        "missing_product_name": F.col("product_name").isNull(),
+        "missing_category": F.col("category").isNull(),
+        "bad_unit_price": F.coalesce(price <= 0, F.lit(True)),
+        "bad_stock_quantity": F.col("stock_quantity").isNull(),
+        "bad_updated_at": F.col("updated_at").isNull(),
+    }
+
+
+def customer_rules() -> dict[str, Column]:
+    """Quarantine rules of customer snapshot rows, named by their reason."""
+    underscore = F.instr("customer_name", "_")
+    return {
+        "missing_customer_id": F.col("customer_id").isNull(),
+        "bad_customer_name": F.coalesce((underscore <= 1) | (underscore == F.length("customer_name")), F.lit(True)),
+        "missing_email": F.col("email").isNull(),
+        "bad_created_date": F.col("created_date").isNull(),
+        "bad_updated_date": F.col("updated_date").isNull(),
+    }
+
+
 def with_reasons(parsed: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Adds ``reasons`` (broken rules, alphabetical) and ``is_valid``."""
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(rules.items())]))
     return parsed.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def parse_product_rows(raw: DataFrame) -> DataFrame:
-    """Type product drop rows: trimmed text, empty to NULL, strict times, money to cents."""
-    return _cleaned(raw, schemas.PRODUCT_FILE_COLUMNS).select(
+def _as_given(columns: tuple[str, ...], keep_raw: bool) -> tuple[list[Column], list[str]]:
+    """Columns that keep the text of ``columns`` as given, and their names."""
+    names = [f"raw_{c}" for c in columns if keep_raw]
+    return [F.col(c).alias(name) for c, name in zip(columns, names)], names
+
+
+def parse_product_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Type product drop rows: trimmed text, empty to NULL, strict times, money to cents.
+
+    ``keep_raw`` adds the price and change time as given.
+    """
+    extra, names = _as_given(("unit_price", "updated_at"), keep_raw)
+    return _cleaned(raw, schemas.PRODUCT_FILE_COLUMNS, extra).select(
         parse_bigint("product_id", cleaned=True).alias("product_id"),
         "product_name",
         "category",
@@ -197,12 +250,17 @@ def parse_product_rows(raw: DataFrame) -> DataFrame:
         parse_timestamp("updated_at", cleaned=True).alias("updated_at"),
         F.col("file_name"),
         file_drop_date("file_name").alias("drop_date"),
+        *names,
     )
 
 
-def parse_customer_rows(raw: DataFrame) -> DataFrame:
-    """Type customer snapshot rows: trimmed text, empty to NULL, strict times."""
-    return _cleaned(raw, schemas.CUSTOMER_FILE_COLUMNS).select(
+def parse_customer_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Type customer snapshot rows: trimmed text, empty to NULL, strict times.
+
+    ``keep_raw`` adds the change time as given.
+    """
+    extra, names = _as_given(("updated_date",), keep_raw)
+    return _cleaned(raw, schemas.CUSTOMER_FILE_COLUMNS, extra).select(
         parse_bigint("customer_id", cleaned=True).alias("customer_id"),
         "customer_name",
         "email",
@@ -213,6 +271,7 @@ def parse_customer_rows(raw: DataFrame) -> DataFrame:
         parse_timestamp("updated_date", cleaned=True).alias("updated_date"),
         F.col("file_name"),
         file_drop_date("file_name").alias("drop_date"),
+        *names,
     )
 
 
@@ -231,12 +290,16 @@ __all__ = [
     "change_time",
     "csv_reader",
     "csv_writer",
+    "customer_rules",
     "expand_template",
+    "landed_dates",
     "order_rules",
     "parse_customer_rows",
     "parse_order_rows",
     "parse_product_rows",
+    "product_rules",
     "read_csv_drop",
+    "read_landed_drops",
     "template_regex",
     "with_reasons",
     "write_csv_drop",

@@ -58,10 +58,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path, which may hold wildcards."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(jpath) or [])
+
+
 def matches_files(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path that may hold wildcards."""
-    fs, jpath = _hadoop_fs(spark, pattern)
-    return bool(fs.globStatus(jpath))
+    return bool(matching_paths(spark, pattern))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

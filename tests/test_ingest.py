@@ -216,3 +216,24 @@ def test_daily_price_merges_fold_to_the_batch_history(spark):
     for day in sorted({dt.date(2024, 10, d) for d in (1, 3, 5, 7)}):
         merged = history.merge_price_changes(merged, history.daily_price_changes(raw, day), day)
     assert sorted(merged.collect(), key=repr) == sorted(history.product_price_history(raw).collect(), key=repr)
+
+
+def test_product_and_customer_rows_list_every_broken_rule(spark):
+    good = ("1", "Lamp", "Home", "0.004", "3", None, " 2024-01-02 03:04:05 ", "p.csv")
+    products = [good, (None, " ", None, "-1", "many", None, "2024-01-02", "p.csv"), ("x", "Lamp", "Home", "free", "3", None, None, "p.csv")]
+    found = ingest.check_product_rows(spark.createDataFrame(products, schemas.PRODUCT_FILES)).collect()
+    assert [r.reasons for r in found] == [
+        [], ["bad_stock_quantity", "bad_unit_price", "bad_updated_at", "missing_category", "missing_product_id", "missing_product_name"],
+        ["bad_unit_price", "bad_updated_at", "missing_product_id"],
+    ]
+    names = {"Ann_Lee": [], "Ann_": ["bad_customer_name"], "_Lee": ["bad_customer_name"], "Ann": ["bad_customer_name"], None: ["bad_customer_name"], "A_b_": []}
+    rows = [("1", name, "a@x.org", None, None, None, "2024-01-02 03:04:05", "2024-01-02 03:04:05", "c.csv") for name in names]
+    found = ingest.check_customer_rows(spark.createDataFrame(rows, schemas.CUSTOMER_FILES)).collect()
+    assert {r.customer_name: r.reasons for r in found} == names
+
+
+def test_the_row_updated_last_counts_in_a_snapshot(spark):
+    rows = [("1", "A_b", "a@x.org", region, None, None, None, f"2024-01-0{day} 00:00:00", "customers/2024-02-01/customers_full.csv") for region, day in (("West", 1), ("East", 2))]
+    files = spark.createDataFrame(rows, schemas.CUSTOMER_FILES)
+    assert [r.region for r in history.customer_contact_history(files).collect()] == ["East"]
+    assert [r.region for r in history.snapshot_rows(files, dt.date(2024, 2, 1)).collect()] == ["East"]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
+from shopstar import schemas
 from shopstar.plans import quality, warehouse
 from tests.builders import D, header, line, source
 
@@ -113,3 +115,30 @@ def test_facts_without_dimension_counts_rows_per_key(spark):
                  items=[line(1, 1, 10, 1, "10.00"), line(2, 2, 11, 1, "20.00"), line(3, 2, 12, 1, "20.00")])
     found = {r["key_column"]: r["fact_rows"] for r in quality.facts_without_dimension(warehouse.build_star(spark, src)).collect()}
     assert found == {"date_id": 2, "category_id": 0, "product_id": 0, "customer_id": 0}
+
+
+def test_stored_star_constraints(spark):
+    src = source(
+        spark,
+        headers=[header(1, 1, dt.date(2031, 1, 1), "5.00"), header(2, 2, DAY, "5.00")],
+        items=[line(1, 1, 10, 1, "5.00"), line(2, 1, 11, 1, "5.00"), line(3, 2, 10, 0, "5.00"), line(4, 2, 10, -1, "0.00"), line(5, 2, 10, 2, "5.00")],
+    )
+    star = warehouse.build_star(spark, src)
+    # A dimension that was loaded before its customer and category arrived.
+    star = replace(star, customer_dim=star.customer_dim.where("customer_id != 2"), category_dim=star.category_dim.where("category_id != 2"))
+    found = sorted((r.row_id, r.constraint_name) for r in quality.star_constraint_violations(star).where("table_name = 'order_facts'").collect())
+    assert found == sorted(
+        [(1, "fk_order_facts_date"), (2, "fk_order_facts_date"), (2, "fk_order_facts_category")] + [(i, "fk_order_facts_customer") for i in (3, 4, 5)]
+        + [(i, f"ck_order_facts_{c}") for i in (3, 4) for c in ("quantity", "total")] + [(4, "ck_order_facts_unit_price")]
+    )
+    products = quality.star_constraint_violations(star).where("table_name = 'product_dim'").collect()
+    assert sorted(r.row_id for r in products) == [11, 12]
+
+
+def test_rows_that_share_a_unique_value(spark):
+    marks = [(1, 1, "at", None, "x", None), (2, 1, " AT", None, "x", None), (3, 2, None, None, "x", None), (4, 2, None, None, "x", None), (5, 2, "at", None, "x", None)]
+    tables = dict(source(spark).tables())
+    tables["source_config"] = spark.createDataFrame([], schemas.SOURCE_CONFIG)
+    tables["watermarks"] = spark.createDataFrame(marks, schemas.WATERMARKS)
+    found = sorted((r.key_columns, r.row_id, r.num_rows) for r in quality.unique_key_violations(tables).collect())
+    assert found == [("source_id, watermark_column", i, 2) for i in (1, 2, 3, 4)]
