@@ -510,6 +510,12 @@ def order_price_vs_list(spark: SparkSession, root: str) -> DataFrame:
     return history_plans.list_price_at_order(orders, prices)
 
 
+def region_sales_then_and_now(spark: SparkSession, root: str) -> DataFrame:
+    """Web sales per month by the customers' region when they ordered and by their present one."""
+    history = history_plans.customer_contact_history(_raw(spark, root, "customer_files"))
+    return history_plans.region_sales_then_and_now(conform_csv_orders(spark, root), history)
+
+
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of status changes between consecutive valid versions of the drop orders."""
     return ingest.order_status_transitions(ingest.check_order_rows(_raw(spark, root, "order_files")))

@@ -1,13 +1,9 @@
 """Global rankings and consecutive keys computed across the cluster.
 
-A window with an ORDER BY but no PARTITION BY runs in a single task. Here the
-rows are range-partitioned on the ranked value instead: equal values always
-land in the same range bucket, so ties never straddle buckets. Each bucket is
-ranked on its own, and every bucket's ranks are shifted by the row count (and
-the distinct-value count, for dense ranks) of all buckets before it. The only
-single-task step sees one row per bucket. A bucket holding one huge tie group
-is still one task, but a sort of one column pair with spill, never a gather
-to the driver.
+Rows are numbered by their place in the global order (see
+:mod:`shopstar.operators.ordered`). Ranks of ties are found inside each partition;
+where a group of ties goes on from one partition to the next, the table with one row
+for each partition says where it began. So one value on all rows spreads over tasks.
 """
 
 from __future__ import annotations
@@ -15,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.sources.lake import use_checkpoint_dir
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from shopstar.operators.ordered import in_order, parts_before
 
 
 def global_ranks(
@@ -39,40 +29,32 @@ def global_ranks(
     """
     value = F.col(value_col)
     order = value.desc_nulls_last() if descending else value.asc_nulls_last()
-    n = _bucket_count(df, buckets)
-    # Bucket sizes and in-bucket ranks must see the same bucket of every row, so
-    # the bucketed rows are materialized once in the shared checkpoint folder
-    # rather than range-sampled again by each branch.
-    use_checkpoint_dir(df.sparkSession)
-    bucketed = df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
-
-    sizes = bucketed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(value).alias("_values"),
-        F.max(value.isNull().cast("int")).alias("_has_null"),
-    )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(
-        sizes.select(
-            "_bucket",
-            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
-            F.coalesce(F.sum(F.col("_values") + F.col("_has_null")).over(before), F.lit(0)).alias("_value_offset"),
-        )
-    )
+    placed = in_order(df, [order, F.col(id_col).asc()], buckets)
+    ties = Window.partitionBy("_part").orderBy(order)
+    ranked = placed.select("*", F.rank().over(ties).alias("_rank"), F.dense_rank().over(ties).alias("_dense"))
 
-    local = Window.partitionBy("_bucket").orderBy(order, F.col(id_col).asc())
-    local_ties = Window.partitionBy("_bucket").orderBy(order)
-    ranked = bucketed.select(
-        "*",
-        F.row_number().over(local).alias("_rn"),
-        F.rank().over(local_ties).alias("_rk"),
-        F.dense_rank().over(local_ties).alias("_dr"),
+    boxed = F.struct(value.alias("v"))
+    parts = ranked.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_dense").alias("values"), F.max("_rank").alias("last_rank"),
+        F.min_by(boxed, "_place").alias("first"), F.max_by(boxed, "_place").alias("last"),
     )
-    return ranked.join(offsets, "_bucket").select(
-        *[c for c in df.columns],
-        (F.col("_row_offset") + F.col("_rn")).cast("bigint").alias("row_number"),
-        (F.col("_row_offset") + F.col("_rk")).cast("bigint").alias("rank"),
-        (F.col("_value_offset") + F.col("_dr")).cast("bigint").alias("dense_rank"),
+    by_part = Window.orderBy("_part")
+    so_far = by_part.rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.withColumn("rows_before", F.coalesce(F.sum("rows").over(parts_before()), F.lit(0)))
+    parts = parts.withColumn("goes_on", F.coalesce(F.col("first").eqNullSafe(F.lag("last").over(by_part)), F.lit(False)))
+    # Where the last group of ties began, unless it fills the partition and began before it.
+    began = F.when(F.col("values") > 1, F.col("rows_before") + F.col("last_rank")).when(~F.col("goes_on"), F.col("rows_before") + 1)
+    parts = parts.withColumn("began", F.last(began, ignorenulls=True).over(so_far))
+    parts = F.broadcast(parts.select(
+        "_part", "rows_before",
+        F.when(F.col("goes_on"), F.lag("began").over(by_part)).otherwise(F.col("rows_before") + 1).alias("first_rank"),
+        (F.coalesce(F.sum("values").over(parts_before()), F.lit(0)) - F.sum(F.col("goes_on").cast("int")).over(so_far)).alias("values_before"),
+    ))
+    return ranked.join(parts, "_part").select(
+        *df.columns,
+        (F.col("rows_before") + F.col("_place") + 1).cast("bigint").alias("row_number"),
+        F.when(F.col("_rank") == 1, F.col("first_rank")).otherwise(F.col("rows_before") + F.col("_rank")).cast("bigint").alias("rank"),
+        (F.col("values_before") + F.col("_dense")).cast("bigint").alias("dense_rank"),
     )
 
 

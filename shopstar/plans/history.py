@@ -8,11 +8,12 @@ window never holds more than one key's change days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import normalize_key
 from shopstar.operators.latest import latest_per_key
+from shopstar.operators.ordered import latest_before
 from shopstar.sources import drops
 
 
@@ -104,31 +105,40 @@ def list_price_at_order(orders: DataFrame, price_history: DataFrame) -> DataFram
     """Each order line beside the product's list price valid on its order date.
 
     An as-of lookup into the type-2 history: equal product, and the order date
-    inside ``[effective_date, end_date)``. Versions of a product never overlap,
-    so a line meets at most one; lines before a product's first version keep
-    a NULL list price. The equi-join on the product id carries the date range
-    as a join condition, so each product's few versions meet only its lines.
+    inside ``[effective_date, end_date)``. Lines before a product's first version keep
+    a NULL list price. A product with many lines and versions is spread over tasks.
     """
-    lines = orders.select("order_id", "product_id", F.to_date("order_date").alias("order_day"), "unit_price")
-    versions = price_history.select(
-        F.col("product_id").alias("_pid"), "list_price", "effective_date", "end_date"
-    )
-    cond = (
-        (lines.product_id == versions._pid)
-        & (versions.effective_date <= lines.order_day)
-        & (versions.end_date.isNull() | (lines.order_day < versions.end_date))
-    )
-    joined = lines.join(versions, cond, "left")
-    return joined.select(
-        "order_id",
-        "product_id",
-        F.col("order_day").alias("order_date"),
-        F.col("unit_price").alias("paid_price"),
-        "list_price",
-        (F.col("unit_price") - F.col("list_price")).cast("decimal(12,2)").alias("price_gap"),
+    lines = orders.select("order_id", "product_id", F.to_date("order_date").alias("order_date"), F.col("unit_price").alias("paid_price"))
+    found = latest_before(lines, price_history, "product_id", "order_date", "effective_date")
+    return found.select(*lines.columns, _valid("list_price", "order_date").alias("list_price")).withColumn(
+        "price_gap", (F.col("paid_price") - F.col("list_price")).cast("decimal(12,2)")
     )
 
 
+def _valid(column: str, day: str) -> Column:
+    """A column of the ``version`` that began last, unless that has ended by ``day``."""
+    ended = F.col("version.end_date") <= F.col(day)
+    return F.when(~F.coalesce(ended, F.lit(False)), F.col(f"version.{column}"))
+
+
+def region_sales_then_and_now(orders: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Orders and revenue per month by the region customers lived in when they ordered, and by their present one.
+
+    ``orders`` have the order-entry shape. Regions are lower-cased; ``unknown`` stands for
+    a missing one, and for customers without a version on the order date, or now.
+    """
+    lines = orders.select("order_id", "customer_id", "order_date", "total_amount")
+    then = latest_before(lines, customer_history, "customer_id", "order_date", "effective_date")
+    then = then.select("customer_id", F.date_format("order_date", "yyyy-MM").alias("year_month"), F.lower(_valid("region", "order_date")).alias("region_then"), "total_amount")
+    # One row for each customer, month and region meets the customers, however many orders one has.
+    sold = then.groupBy("customer_id", "year_month", "region_then").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
+    current = customer_history.where("is_current").select("customer_id", F.lower("region").alias("region_now"))
+    unknown = F.lit("unknown")
+    return sold.join(current, "customer_id", "left").groupBy(
+        "year_month", F.coalesce("region_then", unknown).alias("region_then"), F.coalesce("region_now", unknown).alias("region_now")
+    ).agg(F.sum("n").alias("num_orders"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+
+
 HISTORY_COLUMNS = ("customer_id", "region", "email", "effective_date", "end_date", "is_current")
 
 

@@ -6,7 +6,7 @@ first line is ``-- uses: <prelude>`` continues the common table expressions
 of ``<prelude>.sql``: ``star`` (calendar, dimensions and fact),
 ``order_checks`` (parsed and checked order drops), ``product_parse`` (parsed
 product drops, category keys and the merged products) and ``order_bookmarks``
-(order drops beside their day's bookmark); several are separated by commas. The test suite compares every job
+(order drops beside their day's bookmark) and ``customer_history``; several are separated by commas. The test suite compares every job
 that has such a file with DuckDB's answer.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-PRELUDES = ("star", "order_checks", "product_parse", "order_bookmarks")
+PRELUDES = ("star", "order_checks", "product_parse", "order_bookmarks", "customer_history")
 # Columns whose value is the run time, so no fixed answer exists for them.
 UNFIXED_COLUMNS = {"data_quality_log": ("execution_date",)}
 _MARK = "-- uses:"

@@ -29,6 +29,7 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -226,10 +227,11 @@ class Lake:
         """:meth:`append`, then the batch read back."""
         return self.spark.read.schema(df.schema).parquet(self.append(df, name, batch_id))
 
-    def batches(self, name: str) -> list[str]:
+    def batches(self, name: str, after: str = "") -> list[str]:
+        """Ids of the complete batches of an appended table, or of those with greater ids than ``after``."""
         out = []
         for d in list_dirs(self.spark, self.path(name)):
-            if d.startswith("batch=") and path_exists(self.spark, f"{self.path(name)}/{d}/_SUCCESS"):
+            if d.startswith("batch=") and d[len("batch="):] > after and path_exists(self.spark, f"{self.path(name)}/{d}/_SUCCESS"):
                 out.append(d[len("batch="):])
         return out
 
@@ -242,3 +244,30 @@ class Lake:
         if not paths:
             raise FileNotFoundError(f"table {name} has no batch under {self.root}")
         return reader.option("basePath", self.path(name)).parquet(*paths)
+
+    # ---------------------------------------------------------- compaction
+    def _base(self, name: str) -> tuple[str, str]:
+        """Folder of the table's merged base, and the last batch in it; both empty without one."""
+        row = self.read(f"{name}/_merged").first() if self.exists(f"{name}/_merged") else None
+        return (f"{self.path(name)}/_base/{row['version']}", row["through"]) if row else ("", "")
+
+    def read_merged(self, name: str, schema: StructType) -> DataFrame:
+        """The merged base of an appended table and the batches since, as they are."""
+        base, through = self._base(name)
+        paths = [base] * bool(base) + [f"{self.path(name)}/batch={b}" for b in self.batches(name, through)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame], schema: StructType, least: int = 1) -> bool:
+        """Merge the base and the batches since into a new base, if there are ``least`` of them.
+
+        The base is written first and then published together with the id of the
+        last batch in it, so readers see each batch once, and a stop loses nothing.
+        One job at a time may add batches or compact, and their ids have to ascend.
+        """
+        new = self.batches(name, self._base(name)[1])
+        if len(new) < max(least, 1):
+            return False
+        self.replace(merge(self.read_merged(name, schema)), f"{name}/_base")
+        published = self.spark.createDataFrame([(self.versions(f"{name}/_base")[-1], new[-1])], "version string, through string")
+        self.replace(published.coalesce(1), f"{name}/_merged")
+        return True

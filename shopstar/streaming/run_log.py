@@ -14,6 +14,9 @@ from shopstar import schemas
 from shopstar.plans import runlog
 from shopstar.sources.lake import Lake
 
+#: Batches after which the stored state is merged into a new base.
+COMPACT_AFTER = 16
+
 
 def stream_execution_log(spark: SparkSession, events_dir: str, lake: Lake, checkpoint: str,
                          name: str = "etl_execution_log_state", files_per_batch: int = 16) -> DataFrame:
@@ -34,9 +37,9 @@ def stream_execution_log(spark: SparkSession, events_dir: str, lake: Lake, check
         .start()
     )
     query.awaitTermination()
-    if not lake.batches(name):
-        return runlog.execution_log(spark.createDataFrame([], schemas.RUN_EVENTS))
-    return runlog.log_from_parts(runlog.merge_parts(lake.read_batches(name)))
+    state = runlog.run_parts(spark.createDataFrame([], schemas.RUN_EVENTS)).schema
+    lake.compact(name, runlog.merge_parts, state, COMPACT_AFTER)
+    return runlog.log_from_parts(runlog.merge_parts(lake.read_merged(name, state)))
 
 
 __all__ = ["stream_execution_log"]

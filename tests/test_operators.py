@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from shopstar.operators.hierarchy import walk_tree
 from shopstar.operators.latest import latest_per_key
+from shopstar.operators.ordered import latest_before
 from shopstar.operators.ranking import consecutive_keys, global_ranks
 
 
@@ -61,3 +64,24 @@ def test_latest_per_key_is_idempotent_and_order_free(spark):
     step = latest_per_key(latest_per_key(first, ["k"], ["t"]).unionByName(second), ["k"], ["t"])
     again = latest_per_key(step.unionByName(df), ["k"], ["t"])
     assert sorted(tuple(r) for r in again.collect()) == once
+
+
+def test_one_value_on_all_rows_spreads_over_tasks(spark):
+    df = spark.range(4000).select("id", F.when(F.col("id") < 3990, 5).otherwise(F.col("id")).alias("v"))
+    ranked = global_ranks(df, "v", "id", buckets=6)
+    assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+    got = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in ranked.collect()}
+    assert got == {i: (i + 11, 11, 11) if i < 3990 else (4000 - i, 4000 - i, 4000 - i) for i in range(4000)}
+
+
+def test_latest_version_before_each_row(spark):
+    rnd = random.Random(9)
+    versions = sorted({(rnd.choice([1, 1, 1, 2, 3]), rnd.randrange(100)) for _ in range(150)})
+    rows = [(i, rnd.choice([1, 1, 1, 1, 2, 4, None]), rnd.choice([None, *range(100)])) for i in range(3000)]
+    found = latest_before(
+        spark.createDataFrame(rows, "id long, k long, day int"), spark.createDataFrame([(*v, "x") for v in versions], "k long, since int, id string"), "k", "day", "since"
+    ).collect()
+    assert len(found) == 3000
+    for r in found:
+        own = [s for k, s in versions if k == r.k and r.day is not None and s <= r.day]
+        assert (r.version.since if r.version else None) == max(own, default=None)
