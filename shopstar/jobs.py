@@ -510,6 +510,11 @@ def order_price_vs_list(spark: SparkSession, root: str) -> DataFrame:
     return history_plans.list_price_at_order(orders, prices)
 
 
+def price_history_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """What the price history said after each product drop, stored as a table of its own."""
+    return history_plans.load_price_drops(_lake(spark, root).child("price_knowledge"), _raw(spark, root, "product_files"))
+
+
 def region_sales_then_and_now(spark: SparkSession, root: str) -> DataFrame:
     """Web sales per month by the customers' region when they ordered and by their present one."""
     history = history_plans.customer_contact_history(_raw(spark, root, "customer_files"))

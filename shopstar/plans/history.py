@@ -15,6 +15,7 @@ from shopstar.functions import normalize_key
 from shopstar.operators.latest import latest_per_key
 from shopstar.operators.ordered import latest_before
 from shopstar.sources import drops
+from shopstar.sources.lake import Lake
 
 
 def product_price_history(product_files: DataFrame) -> DataFrame:
@@ -25,27 +26,88 @@ def product_price_history(product_files: DataFrame) -> DataFrame:
     change counts (ties to the later file). A new version starts whenever the
     price differs from the open version's; unchanged prices extend it.
     """
+    daily = latest_per_key(price_changes(product_files), ["product_id", "day"], ["updated_at", "drop_date"])
+    return _price_versions(daily, ["product_id"]).withColumn("is_current", F.col("end_date").isNull())
+
+
+def price_changes(product_files: DataFrame) -> DataFrame:
+    """Valid prices of the product drops with the calendar ``day`` they changed on."""
     parsed = drops.parse_product_rows(product_files).where(
         F.col("product_id").isNotNull() & F.col("updated_at").isNotNull() & (F.col("unit_price") > 0)
     )
-    daily = latest_per_key(
-        parsed.select("product_id", F.to_date("updated_at").alias("day"), "updated_at", "drop_date", "unit_price"),
-        ["product_id", "day"],
-        ["updated_at", "drop_date"],
-    )
-    w = Window.partitionBy("product_id").orderBy("day")
+    return parsed.select("product_id", F.to_date("updated_at").alias("day"), "updated_at", "drop_date", "unit_price")
+
+
+def _price_versions(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Intervals of equal price from one row per ``keys`` and day."""
+    w = Window.partitionBy(*keys).orderBy("day")
     starts = (
         daily.withColumn("_prev", F.lag("unit_price").over(w))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("unit_price")))
-        .select("product_id", F.col("unit_price").alias("list_price"), F.col("day").alias("effective_date"))
+        .select(*keys, F.col("unit_price").alias("list_price"), F.col("day").alias("effective_date"))
     )
-    v = Window.partitionBy("product_id").orderBy("effective_date")
-    return starts.select(
-        "product_id",
-        "list_price",
-        "effective_date",
-        F.lead("effective_date").over(v).alias("end_date"),
-    ).withColumn("is_current", F.col("end_date").isNull())
+    v = Window.partitionBy(*keys).orderBy("effective_date")
+    return starts.withColumn("end_date", F.lead("effective_date").over(v))
+
+
+PRICE_VERSION = ("product_id", "list_price", "effective_date", "end_date")
+
+
+def learn_prices(known: DataFrame, changes: DataFrame, dropped: set | list) -> DataFrame:
+    """What the price history said after each drop, brought up to date with the drops of some dates.
+
+    ``known`` has the versions with the interval ``[known_from, known_until)`` of drop
+    dates after which the history held them; ``changes`` all price changes so far, the
+    new drops' included, and ``dropped`` the new drops' dates. Only products in those drops
+    are looked at, from their first new drop on: what the history said after it
+    and each later drop is worked out from the changes known by then. So drops may
+    come late, in any order, or again.
+    """
+    points = changes.where(F.col("drop_date").isNotNull()).select("product_id", "drop_date").distinct()
+    first = points.where(F.col("drop_date").isin(list(dropped))).groupBy("product_id").agg(F.min("drop_date").alias("first"))
+    w = Window.partitionBy("product_id").orderBy("drop_date")
+    points = points.join(first, "product_id").where("drop_date >= first").select(
+        "product_id", F.col("drop_date").alias("as_of"), F.row_number().over(w).alias("k"), F.lead("drop_date").over(w).alias("next")
+    )
+    by_then = changes.join(points, "product_id").where("drop_date <= as_of")
+    daily = latest_per_key(by_then, ["product_id", "k", "as_of", "next", "day"], ["updated_at", "drop_date"])
+    now = _price_versions(daily, ["product_id", "k", "as_of", "next"]).select(*PRICE_VERSION, "k", "as_of", "next")
+
+    both = known.join(first, "product_id", "left")
+    # Held until the first new drop: the state that the new ones go on from.
+    held = (F.col("known_from") < F.col("first")) & (F.col("known_until").isNull() | (F.col("known_until") >= F.col("first")))
+    settled = both.where(F.col("first").isNull() | (F.col("known_until") < F.col("first"))).drop("first")
+    before = both.where(held).select(*PRICE_VERSION, F.lit(0).alias("k"), F.col("known_from").alias("as_of"), F.col("first").alias("next"))
+    same = Window.partitionBy(*PRICE_VERSION).orderBy("k")
+    runs = now.unionByName(before).withColumn("run", F.col("k") - F.row_number().over(same)).groupBy(*PRICE_VERSION, "run").agg(
+        F.min("as_of").alias("known_from"), F.max_by("next", "k").alias("known_until")
+    )
+    return settled.unionByName(runs.drop("run"))
+
+
+def load_price_drops(lake: Lake, product_files: DataFrame) -> DataFrame:
+    """Load product drops into the stored history of what was known when; return all of it.
+
+    Best loaded drop by drop: the work for a product grows with the square of the
+    drops that it has in one load. A stop or a repeated load changes nothing.
+    """
+    spark = product_files.sparkSession
+    new = price_changes(product_files)
+    dates = [r[0] for r in new.select("drop_date").where("drop_date is not null").distinct().collect()]
+    if lake.exists("price_changes"):
+        stored = lake.read("price_changes")
+        new = stored.where(~F.col("drop_date").isin(dates)).unionByName(new) if dates else stored
+    changes = lake.replace(latest_per_key(new, ["product_id", "day", "drop_date"], ["updated_at"]), "price_changes")
+    known = lake.read("price_history_known") if lake.exists("price_history_known") else spark.createDataFrame(
+        [], "product_id bigint, list_price decimal(10,2), effective_date date, end_date date, known_from date, known_until date"
+    )
+    return lake.replace(learn_prices(known, changes, dates), "price_history_known")
+
+
+def price_history_on(known: DataFrame, drop_date) -> DataFrame:
+    """The price history as it stood after the drops up to ``drop_date``."""
+    day = F.lit(drop_date).cast("date")
+    return known.where((F.col("known_from") <= day) & (F.col("known_until").isNull() | (F.col("known_until") > day))).select(*PRICE_VERSION)
 
 
 def customer_contact_history(customer_files: DataFrame) -> DataFrame:
