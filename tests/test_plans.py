@@ -55,8 +55,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_global_ranks_rank_inside_buckets(spark, sf0001):
     plan = plan_of(jobs.product_rankings(spark, sf0001))
-    in_bucket = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
-    assert in_bucket and all("[_bucket" in line for line in in_bucket)
+    ranking = [line for line in plan.splitlines() if "Window [" in line and "rank(" in line]
+    assert ranking and all("[_part" in line for line in ranking)
+    assert "row_number()" not in plan
 
 
 @pytest.mark.parametrize("name", ["top_products_brief", "top_products", "revenue_by_category"])
