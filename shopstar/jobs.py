@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.functions import timestamp_literal
 from shopstar.plans import history as history_plans
-from shopstar.plans import ingest, medallion, quality, reports, runlog, sales, warehouse
+from shopstar.plans import ingest, medallion, order_book, quality, reports, runlog, sales, warehouse
 from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source, read_table
@@ -526,6 +526,11 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ingest.order_status_transitions(ingest.check_order_rows(_raw(spark, root, "order_files")))
 
 
+def daily_order_book(spark: SparkSession, root: str) -> DataFrame:
+    """Web orders standing in each status at the end of every day, and their value."""
+    return order_book.daily_order_book(ingest.check_order_rows(_raw(spark, root, "order_files")))
+
+
 def customer_history_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Customer history kept by merging each full snapshot, in drop order, into the last version.
 
