@@ -28,6 +28,7 @@ _TYPES: dict[str, DataType] = {
     "boolean": BooleanType(),
     "decimal(10,2)": DecimalType(10, 2),
     "decimal(12,2)": DecimalType(12, 2),
+    "decimal(18,2)": DecimalType(18, 2),
 }
 
 
