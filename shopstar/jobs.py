@@ -532,23 +532,12 @@ def daily_order_book(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Customer history kept by merging each full snapshot, in drop order, into the last version.
+    """Customer history kept by merging each full snapshot, in drop order, into what is stored.
 
-    Each merge reads the stored history and writes its next version, as one
-    run per arriving snapshot would; the result equals the history rebuilt
-    from all snapshots at once.
+    Only snapshots that have arrived since the last run are read; the result equals
+    the history rebuilt from all snapshots at once.
     """
-    from shopstar.functions import file_drop_date
-
-    raw = _raw(spark, root, "customer_files")
-    lake = _lake(spark, root).child("customer_history_runs")
-    days = sorted(r[0] for r in raw.select(file_drop_date("file_name")).distinct().collect() if r[0] is not None)
-    history = history_plans.empty_customer_history(spark)
-    for day in days:
-        history = lake.replace(
-            history_plans.merge_snapshot(history, history_plans.snapshot_rows(raw, day), day), "customer_dim_history"
-        )
-    return history
+    return history_plans.load_snapshots(_lake(spark, root), _raw(spark, root, "customer_files"))
 
 
 # --------------------------------------------------- refresh and export

@@ -8,9 +8,12 @@ window never holds more than one key's change days.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstar import schemas
 from shopstar.functions import normalize_key
 from shopstar.operators.latest import latest_per_key
 from shopstar.operators.ordered import latest_before
@@ -201,7 +204,8 @@ def region_sales_then_and_now(orders: DataFrame, customer_history: DataFrame) ->
     ).agg(F.sum("n").alias("num_orders"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
 
 
-HISTORY_COLUMNS = ("customer_id", "region", "email", "effective_date", "end_date", "is_current")
+CUSTOMER_HISTORY = "customer_id bigint, region string, email string, effective_date date, end_date date, is_current boolean"
+HISTORY_COLUMNS = tuple(schemas.schema(CUSTOMER_HISTORY).names)
 
 
 def snapshot_rows(customer_files: DataFrame, drop_date) -> DataFrame:
@@ -259,11 +263,33 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date) -> Da
 
 
 def empty_customer_history(spark) -> DataFrame:
-    from shopstar.schemas import schema
+    return spark.createDataFrame([], schemas.schema(CUSTOMER_HISTORY))
 
-    return spark.createDataFrame([], schema(
-        "customer_id bigint, region string, email string, effective_date date, end_date date, is_current boolean"
-    ))
+
+def load_snapshots(lake: Lake, customer_files: DataFrame, name: str = "customer_versions") -> DataFrame:
+    """Merge the snapshots that have arrived since the last load into the stored history; return all of it.
+
+    ``customer_files`` has all snapshots, of which only new ones are read. Each leaves one
+    batch: the versions open after it, and those it closed. The next merge needs only the
+    open ones, and closed versions are never read or written again. A batch is named
+    for its snapshot and all before it, so a stop or a repeated load changes nothing,
+    and a snapshot that comes late leads to new batches from its date on.
+    """
+    day = drops.file_drop_date("file_name")
+    files = customer_files.select("file_name", day.alias("day")).distinct().where("day is not null").collect()
+    days = sorted({f["day"] for f in files})
+    batches = [f"{d}-{hashlib.sha1(' '.join(map(str, days[:k])).encode()).hexdigest()[:12]}" for k, d in enumerate(days)]
+    stored = schemas.schema("batch string, " + CUSTOMER_HISTORY)
+    done = set(lake.batches(name))
+    for k, (snapshot_date, batch) in enumerate(zip(days, batches, strict=True)):
+        if batch not in done:
+            arrived = customer_files.where(F.col("file_name").isin([f["file_name"] for f in files if f["day"] == snapshot_date]))
+            before = lake.read_batches(name, stored, batches[k - 1:k]).where("is_current") if k else empty_customer_history(lake.spark)
+            lake.append(merge_snapshot(before, snapshot_rows(arrived, snapshot_date), snapshot_date), name, batch, ("is_current",))
+    if not days:
+        return empty_customer_history(lake.spark)
+    last = F.col("batch") == batches[-1]
+    return lake.read_batches(name, stored, batches).where(~F.col("is_current") | last).select(*HISTORY_COLUMNS)
 
 
 def daily_price_changes(product_files: DataFrame, day) -> DataFrame:
@@ -315,8 +341,6 @@ def merge_price_changes(history: DataFrame, changes: DataFrame, day) -> DataFram
 
 
 def empty_price_history(spark) -> DataFrame:
-    from shopstar.schemas import schema
-
-    return spark.createDataFrame([], schema(
+    return spark.createDataFrame([], schemas.schema(
         "product_id bigint, list_price decimal(10,2), effective_date date, end_date date, is_current boolean"
     ))

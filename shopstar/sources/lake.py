@@ -201,10 +201,10 @@ class Lake:
         return self.spark.read.schema(columns).option("basePath", self.path(name)).parquet(*paths).select(*columns.names)
 
     # ------------------------------------------------------------- batches
-    def append(self, df: DataFrame, name: str, batch_id: str) -> str:
+    def append(self, df: DataFrame, name: str, batch_id: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write one idempotent batch; a replay of ``batch_id`` replaces only it."""
         target = f"{self.path(name)}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
         return target
 
     def append_counted(self, df: DataFrame, name: str, batch_id: str) -> int:
@@ -235,12 +235,12 @@ class Lake:
                 out.append(d[len("batch="):])
         return out
 
-    def read_batches(self, name: str, schema=None) -> DataFrame:
-        """All complete batches of an appended table, with their ``batch`` id."""
+    def read_batches(self, name: str, schema=None, only: list[str] | None = None) -> DataFrame:
+        """All complete batches of an appended table, or ``only`` some of them, with their ``batch`` id."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        paths = [f"{self.path(name)}/batch={b}" for b in self.batches(name)]
+        paths = [f"{self.path(name)}/batch={b}" for b in (self.batches(name) if only is None else only)]
         if not paths:
             raise FileNotFoundError(f"table {name} has no batch under {self.root}")
         return reader.option("basePath", self.path(name)).parquet(*paths)

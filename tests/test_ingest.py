@@ -202,6 +202,33 @@ def test_snapshot_merges_fold_to_the_batch_history(spark):
     assert merged.where("customer_id = 1 AND is_current").count() == 0
 
 
+def test_snapshots_load_once_and_a_late_one_corrects_the_history(spark, tmp_path, monkeypatch):
+    def snap(day, *customers):
+        return [(str(i), "A_B", "a@x.io", region, "Active", "1", "", "", f"customers/{day}/customers_full.csv") for i, region in customers]
+
+    lake = Lake(spark, str(tmp_path))
+    arrived = [
+        snap("2024-10-06", (1, "North"), (2, "East")),
+        snap("2024-11-03", (1, "South"), (3, "West")),
+        snap("2024-10-20", (1, "North"), (2, "West")),
+        snap("2024-11-17", (2, "West"), (3, "West")),
+    ]
+    written = []
+    append = lake.append
+    monkeypatch.setattr(lake, "append", lambda df, name, batch, *parts: (written.append(batch[:10]), append(df, name, batch, *parts)))
+    rows = []
+    for new in arrived:
+        rows += new
+        raw = spark.createDataFrame(rows, schemas.CUSTOMER_FILES)
+        for _ in range(2):
+            found = history.load_snapshots(lake, raw)
+            assert sorted(found.collect(), key=repr) == sorted(history.customer_contact_history(raw).collect(), key=repr)
+    assert written == ["2024-10-06", "2024-11-03", "2024-10-20", "2024-11-03", "2024-11-17"]
+    # Open versions of earlier snapshots are skipped by folder, so the scan is all there is to the plan.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(NOT is_current" in plan and "DataFilters: []" in plan
+
+
 def test_daily_price_merges_fold_to_the_batch_history(spark):
     def p(pid, price, at, day):
         return (pid, "Kite", "Toys", price, "1", "2022-01-01 00:00:00", at, f"products_{day}.csv")
