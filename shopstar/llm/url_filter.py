@@ -4,7 +4,8 @@ A rule is a regular expression over ``host + path``. Among the literal tokens
 every matching URL must hold, the one that the fewest rules share becomes the
 rule's index entry. A URL's own tokens fetch its candidate rules, and only
 those run their expressions. The index is a literal inside the plan: no join,
-no shuffle and no Python on the rows.
+no shuffle and no Python on the rows. A list too long for a plan is a table
+instead, which the URLs' tokens are joined with.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: More rules than this belong in a table joined by token, not in the plan.
+#: More rules than this are a table joined by token instead of a part of the plan, with the same results.
 MAX_RULES = 20_000
-_INDEX = "array<array<struct<rank:int,name:string,verdict:string,token:string,pattern:string,by_host:boolean>>>"
+#: Rules compare by rank, then by name.
+_RULE = "struct<rank:int,name:string,verdict:string,token:string,pattern:string,by_host:boolean>"
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,35 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _subject() -> Column:
+    return F.concat("host", "path")
+
+
+def _tokens() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(_subject()), F.lit("([a-z0-9]+)"), F.lit(1)))
+
+
+def _with_rule_from_plan(pages: DataFrame, buckets: list[list[dict]]) -> DataFrame:
+    """``pages`` with ``__best_rule``, from an index that is a literal."""
+    index = F.from_json(F.lit(json.dumps(buckets)), f"array<array<{_RULE}>>")
+
+    def fetched(token: Column) -> Column:
+        slot = F.pmod(F.crc32(token.cast("binary")), F.lit(len(buckets))).cast("int")
+        return F.filter(F.get(index, slot), lambda r: r["token"] == token)
+
+    fits = F.filter(F.flatten(F.transform(_tokens(), fetched)), lambda r: F.regexp_like(_subject(), r["pattern"]))
+    return pages.withColumn("__best_rule", F.array_max(fits))
+
+
+def _with_rule_from_table(pages: DataFrame, buckets: list[list[dict]]) -> DataFrame:
+    """``pages`` with ``__best_rule``, from a join of the tokens of each different URL with the rules."""
+    entries = pages.sparkSession.createDataFrame([(rule,) for bucket in buckets for rule in bucket], f"rule {_RULE}")
+    judged = pages.select("host", "path").distinct().select(_subject().alias("__subject"), F.explode(_tokens()).alias("token"))
+    fits = judged.join(entries, F.col("token") == F.col("rule.token")).where(F.regexp_like("__subject", F.col("rule.pattern")))
+    best = fits.groupBy("__subject").agg(F.max("rule").alias("__best_rule"))
+    return pages.withColumn("__subject", _subject()).join(best, "__subject", "left").drop("__subject")
+
+
 def filter_urls(
     pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", page_rules: Sequence[UrlRule] = PAGE_RULES, default: str = "allow"
 ) -> DataFrame:
@@ -102,22 +133,11 @@ def filter_urls(
     repeated rows are judged one by one.
     """
     every = [*rules, *page_rules]
-    if len(every) > MAX_RULES:
-        raise ValueError(f"{len(every)} rules; at most {MAX_RULES} fit into a plan")
-    buckets = _buckets(every)
-    index = F.from_json(F.lit(json.dumps(buckets)), _INDEX)
-    subject = F.concat("host", "path")
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower(subject), F.lit("([a-z0-9]+)"), F.lit(1)))
-
-    def fetched(token: Column) -> Column:
-        slot = F.pmod(F.crc32(token.cast("binary")), F.lit(len(buckets))).cast("int")
-        return F.filter(F.get(index, slot), lambda r: r["token"] == token)
-
-    fits = F.filter(F.flatten(F.transform(tokens, fetched)), lambda r: F.regexp_like(subject, r["pattern"]))
+    with_rule = _with_rule_from_plan if len(every) <= MAX_RULES else _with_rule_from_table
+    located = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     found = F.col("__best_rule")
     return (
-        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-        .withColumn("__best_rule", F.array_max(fits))
+        with_rule(located, _buckets(every))
         .withColumns({
             "rule": F.when(found["by_host"], found["name"]),
             "verdict": F.coalesce(found["verdict"], F.lit(default)),
