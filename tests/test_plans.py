@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import partial
 
 import pytest
 
 from shopstar import jobs
+from shopstar.operators.spread import spread
 from shopstar.plans import reports, warehouse
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source
@@ -70,3 +73,11 @@ def test_product_totals_come_before_the_join_with_products(spark, sf0001, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     below = plan[plan.index("HashAggregate(keys=[product_id"):]
     assert below[below.index("SortMergeJoin"):].startswith("SortMergeJoin [order_id")
+
+
+@pytest.mark.parametrize("name", ["fact_grain_check"])
+def test_lines_are_counted_per_order_in_tasks_of_a_bounded_size(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(warehouse, "spread", partial(spread, per_task=50))
+    tasks = -(-load_source(spark, sf0001).order_items.count() // 50)
+    by_order = re.findall(r"hashpartitioning\([^)]*\border_id#[^)]*, (\d+)\), (\w+)", plan_of(getattr(jobs, name)(spark, sf0001)))
+    assert by_order and set(by_order) == {(str(tasks), "REPARTITION_BY_NUM")}
