@@ -75,7 +75,7 @@ def test_product_totals_come_before_the_join_with_products(spark, sf0001, name):
     assert below[below.index("SortMergeJoin"):].startswith("SortMergeJoin [order_id")
 
 
-@pytest.mark.parametrize("name", ["fact_grain_check", "revenue_by_country", "monthly_sales_trend", "top_customers_favorite_category"])
+@pytest.mark.parametrize("name", ["fact_grain_check", "revenue_by_country", "monthly_sales_trend", "top_customers_favorite_category", "year_over_year_revenue"])
 def test_lines_are_counted_per_order_in_tasks_of_a_bounded_size(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(warehouse, "spread", partial(spread, per_task=50))
     tasks = -(-load_source(spark, sf0001).order_items.count() // 50)
