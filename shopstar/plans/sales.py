@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import key_year_month, normalize_key
+from shopstar.operators.spread import spread
 from shopstar.plans.warehouse import Star, date_key
 from shopstar.sources.lake import use_checkpoint_dir
 from shopstar.sources.tables import Source
@@ -42,9 +43,13 @@ def _summed(cells: DataFrame, *measures: str, by_category: bool = True) -> DataF
     return cells.select(_groupings(by_category), *measures).groupBy("cell").agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _distinct(cells: DataFrame, key: str, measure: str) -> DataFrame:
-    """Distinct values of ``key`` in every group. Each value's cells are brought together once and counted there."""
-    return cells.repartition(key).select(key, _groupings()).distinct().groupBy("cell").agg(F.count(F.lit(1)).alias(measure))
+#: Rows whose cells are told apart in one task; each is in 24 groups.
+CELLS_PER_TASK = 100_000
+
+
+def _distinct(cells: DataFrame, rows: int, key: str, measure: str) -> DataFrame:
+    """Distinct values of ``key`` in every group. Each value's cells are brought together once, in tasks that hold theirs in memory, and counted there."""
+    return spread(cells, rows, key, per_task=CELLS_PER_TASK).select(key, _groupings()).distinct().groupBy("cell").agg(F.count(F.lit(1)).alias(measure))
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -53,22 +58,21 @@ def sales_cube(star: Star) -> DataFrame:
     Lines are added up per order and category first. From there, amounts and numbers
     of orders are added up cell by cell, as an order has one month, country and status;
     orders with several (repeated headers) and customers are counted from their
-    distinct cells. So no copy of the fact is made for the 24 groupings.
+    distinct cells. So no copy of the fact is made for the 24 groupings. Steps that hold
+    orders or customers in memory get tasks of a bounded number of rows, so they don't spill.
     """
     use_checkpoint_dir(star.order_facts.sparkSession)
-    lines = star.order_facts.join(star.customer_dim.select("customer_id", "country"), "customer_id").select(
-        "*", key_year_month("date_id").alias("year_month")
-    )
-    keys = ["order_id", "customer_id", *ORDER_DIMENSIONS, "category_id"]
-    # The one step that moves rows in proportion to the fact.
-    sold = lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("num_lines"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
-    ).checkpoint()
+    keys = ["order_id", "customer_id", "year_month", "order_status", "category_id"]
+    lines = star.order_facts.withColumn("year_month", key_year_month("date_id"))
+    sold = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_lines"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
+    sold = sold.join(star.customer_dim.select("customer_id", "country"), "customer_id").checkpoint()
+    rows = sold.count()
 
     finest = [*ORDER_DIMENSIONS, "category_id"]
     amounts = sold.groupBy(*finest).agg(*[F.sum(m).alias(m) for m in ("num_lines", "units", "revenue")])
-    orders = sold.groupBy("order_id", *ORDER_DIMENSIONS).agg(F.collect_set("category_id").alias("categories"))
+    orders = spread(sold, rows, "order_id").groupBy("order_id", *ORDER_DIMENSIONS).agg(F.collect_set("category_id").alias("categories"))
     orders = orders.withColumn("homes", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    bought = spread(sold.select("customer_id", *finest), rows, "customer_id", *finest).distinct()
     once, often = orders.where("homes = 1"), orders.where("homes > 1")
     in_category = once.select(*ORDER_DIMENSIONS, F.explode("categories").alias("category_id"))
     in_category = in_category.groupBy(*finest).agg(F.count(F.lit(1)).alias("num_orders"))
@@ -77,8 +81,8 @@ def sales_cube(star: Star) -> DataFrame:
         _summed(amounts, "num_lines", "units", "revenue"),
         _summed(in_category, "num_orders").where("cell.category_id is not null"),
         _summed(in_any, "num_orders", by_category=False),
-        _distinct(often.select("order_id", *ORDER_DIMENSIONS, F.explode("categories").alias("category_id")), "order_id", "num_orders"),
-        _distinct(sold.select("customer_id", *finest).distinct(), "customer_id", "num_customers"),
+        _distinct(often.select("order_id", *ORDER_DIMENSIONS, F.explode("categories").alias("category_id")), rows, "order_id", "num_orders"),
+        _distinct(bought, rows, "customer_id", "num_customers"),
     ]
     cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
     cube = cells.groupBy("cell").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY if m == "revenue" else "bigint").alias(m) for m in _TOTALS])

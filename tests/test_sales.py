@@ -8,6 +8,8 @@ from collections import defaultdict
 from decimal import Decimal as D
 from itertools import combinations, product
 
+import pytest
+
 from shopstar.plans import sales, warehouse
 from tests.builders import T0, header, line, source
 
@@ -27,7 +29,9 @@ def _cube(lines: list[tuple]) -> dict[tuple, tuple]:
     }
 
 
-def test_cube_counts_orders_and_customers_once_in_every_group(spark):
+@pytest.mark.parametrize("cells_per_task", [sales.CELLS_PER_TASK, 3])
+def test_cube_counts_orders_and_customers_once_in_every_group(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(sales, "CELLS_PER_TASK", cells_per_task)
     rng = random.Random(5)
     customers = [(i, "A", "B", f"{i}@example.com", None, None, c, DAY, T0) for i, c in ((1, "Norway"), (2, None), (3, "Peru"))]
     days = [dt.date(2023, 12, 31), dt.date(2024, 1, 1), DAY]
