@@ -100,19 +100,24 @@ def products_bought_together(facts: DataFrame, max_basket: int = MAX_BASKET) ->
 
     ``lift`` is the share of orders with both over the product of the shares with each.
     Pairs are counted in the tasks that make them, so what is exchanged grows with
-    the number of different pairs. No pair is left out.
+    the number of different pairs, and a task pairs a bounded number of products sold.
+    No pair is left out.
     """
-    baskets = facts.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    use_checkpoint_dir(facts.sparkSession)
+    sales = facts.select("order_id", "product_id").distinct().checkpoint()
+    rows = sales.count()
+    baskets = sales.where("order_id is not null and product_id is not null")
     size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
     dealt = baskets.withColumn("blocks", F.ceil(size / max_basket).cast("int")).withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # The lower product meets the higher one where both their blocks are named: exactly once.
     low = dealt.select("order_id", F.col("product_id").alias("product_a"), F.col("block").alias("block_a"), other.alias("block_b"))
     high = dealt.select("order_id", F.col("product_id").alias("product_b"), other.alias("block_a"), F.col("block").alias("block_b"))
-    pairs = low.join(high, ["order_id", "block_a", "block_b"]).where("product_a < product_b")
+    meeting = ["order_id", "block_a", "block_b"]
+    pairs = spread(low, rows, *meeting).join(spread(high, rows, *meeting), meeting).where("product_a < product_b")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    every = facts.agg(F.count_distinct("order_id").alias("every"))
+    every = sales.agg(F.count_distinct("order_id").alias("every"))
     found = pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
     found = found.join(sold.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
     lift = F.col("orders_together").cast("double") * F.col("every") / F.col("orders_a") / F.col("orders_b")

@@ -6,10 +6,12 @@ import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal as D
+from functools import partial
 from itertools import combinations, product
 
 import pytest
 
+from shopstar.operators.spread import spread
 from shopstar.plans import sales, warehouse
 from tests.builders import T0, header, line, source
 
@@ -49,7 +51,9 @@ def test_cube_counts_orders_and_customers_once_in_every_group(spark, monkeypatch
     assert found == _cube(lines)
 
 
-def test_large_baskets_are_paired_in_blocks_without_losing_a_pair(spark):
+@pytest.mark.parametrize("rows_per_task", [100_000, 30])
+def test_large_baskets_are_paired_in_blocks_without_losing_a_pair(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(sales, "spread", partial(spread, per_task=rows_per_task))
     rng = random.Random(6)
     baskets = {o: set(rng.choices(range(60), k=rng.choice([1, 2, 5, 50]))) for o in range(40)}
     rows = [(o, p) for o, own in baskets.items() for p in own for _ in range(rng.choice([1, 2]))] + [(None, 1), (3, None)]
