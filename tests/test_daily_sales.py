@@ -68,3 +68,12 @@ def test_an_order_that_moves_takes_its_old_row_along(spark, tmp_path):
         _land(spark, landing, [row])
         (found,) = daily_sales.stream_daily_sales(spark, landing, lake, f"{tmp_path}/cp").collect()
         assert (str(found.order_date), found.order_status, found.num_orders, found.units) == (row[3][:10], row[7], 1, 2)
+
+
+def test_neighbouring_orders_share_an_entry_of_the_state(spark, tmp_path):
+    lake, landing, checkpoint = Lake(spark, f"{tmp_path}/lake"), f"{tmp_path}/in", f"{tmp_path}/cp"
+    _land(spark, landing, [
+        (str(order), "1", "1", "2024-01-01 00:00:00", "1", "2", "2.00", "pending", "2024-02-01 00:00:00", "orders_2024-02-01.csv") for order in range(256)
+    ])
+    assert daily_sales.stream_daily_sales(spark, landing, lake, checkpoint).first().num_orders == 256
+    assert spark.read.format("statestore").load(f"{checkpoint}/totals").count() == 1
