@@ -9,9 +9,12 @@ the memory of a task the same, however large the table grows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Rows that a task sorts and groups at a time, in some tens of MB.
 ROWS_PER_TASK = 500_000
+#: Rows of a looked-up table that every task gets whole.
+ROWS_FOR_ALL_TASKS = 1_000_000
 
 
 def spread(df: DataFrame, rows: int, *keys: str, per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -19,3 +22,14 @@ def spread(df: DataFrame, rows: int, *keys: str, per_task: int = ROWS_PER_TASK)
     if rows <= per_task:
         return df
     return df.repartition(max(-(-rows // per_task), df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def looked_up(parents: DataFrame, rows: int, per_task: int = ROWS_PER_TASK, for_all: int = ROWS_FOR_ALL_TASKS) -> DataFrame:
+    """``parents`` for a join in which ``rows`` rows look them up without being sorted.
+
+    Parents are sent to every task or, if there are more than ``for_all``, hashed in parts that the
+    rows stream past. So a parent that many rows share takes no memory for them.
+    """
+    if rows <= per_task:
+        return parents
+    return F.broadcast(parents) if parents.count() <= for_all else parents.hint("shuffle_hash")

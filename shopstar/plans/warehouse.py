@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstar.schemas import schema
 from shopstar.functions import date_key, day_name, month_name, timestamp_literal, week_number, year_month
-from shopstar.operators.spread import spread
+from shopstar.operators.spread import looked_up, spread
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import Source
 
@@ -148,51 +148,46 @@ def fact_status(status) -> "F.Column":
     return F.coalesce(F.lower(F.trim(status)), F.lit("unknown"))
 
 
-def ordered_lines(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+def ordered_lines(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """The fact's rows and columns before products are looked up: lines whose order and customer exist.
 
     Totals per product start from these, so that a product on a third of all
     lines meets the product table as one row. Lines and headers meet in tasks of a
     bounded number of lines, and what is counted per order is counted there too.
+    ``rows`` is the number of lines, if it is known; further columns of ``items`` are kept.
     """
     headers = src.order_headers if headers is None else headers
     items = src.order_items if items is None else items
-    live_headers = headers.join(src.customers.select("customer_id"), "customer_id", "left_semi").select(
+    rows = items.count() if rows is None else rows
+    live_headers = headers.join(looked_up(src.customers.select("customer_id"), rows), "customer_id", "left_semi").select(
         "order_id",
         "customer_id",
         date_key("order_date").alias("date_id"),
         fact_status(F.col("order_status")).alias("order_status"),
     )
-    lines = items.count()
-    return spread(items, lines, "order_id").join(spread(live_headers, lines, "order_id"), "order_id", "inner").select(
-        F.col("order_item_id").alias("order_fact_id"),
-        "order_id",
-        "product_id",
-        "customer_id",
-        "date_id",
-        "quantity",
-        "unit_price",
-        F.col("item_total").alias("total_amount"),
-        "order_status",
-    )
+    lines = spread(items, rows, "order_id").join(spread(live_headers, rows, "order_id"), "order_id", "inner")
+    return lines.withColumnsRenamed({"order_item_id": "order_fact_id", "item_total": "total_amount"})
 
 
-def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """One row per order line whose order, customer, product and category exist.
 
     ``order_fact_id`` is the line id. Customer, date key and status come from
     the header; category from the product; quantity, price paid and line total
     from the line. Every status counts, cancelled included. ``headers`` and
     ``items`` narrow the build to some orders (used by the incremental refresh);
-    ``lines`` are :func:`ordered_lines`, if they are at hand.
+    ``rows`` is the number of lines, if it is known.
 
     Existence checks are semi-joins, so a line can never be repeated by them.
+    Products come first: the lines of an order then stay together for the reports.
     """
+    items = src.order_items if items is None else items
+    rows = items.count() if rows is None else rows
     live_products = src.products.join(
         src.categories.select("category_id"), "category_id", "left_semi"
     ).select("product_id", "category_id")
-    lines = ordered_lines(src, headers, items) if lines is None else lines
-    return lines.join(live_products, "product_id", "inner").select(*FACT_COLUMNS)
+    sold = items.join(looked_up(live_products, rows), "product_id", "inner")
+    return ordered_lines(src, headers, sold, rows).select(*FACT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -241,14 +236,14 @@ class Star:
 def build_star(spark: SparkSession, src: Source, as_of=DEFAULT_AS_OF,
                start=CALENDAR_START, end=CALENDAR_END) -> Star:
     """The star as lazy plans over the source, whose order lines are counted for them."""
-    lines = ordered_lines(src)
+    rows = src.order_items.count()
     return Star(
         date_dim=date_dim(spark, start, end),
         category_dim=category_dim(src.categories, as_of),
         product_dim=product_dim(src.products, src.categories, as_of),
         customer_dim=customer_dim(src.customers, as_of),
-        order_facts=order_facts(src, lines=lines),
-        product_lines=lines,
+        order_facts=order_facts(src, rows=rows),
+        product_lines=ordered_lines(src, rows=rows),
         calendar_days=(_as_date(end) - _as_date(start)).days + 1,
     )
 

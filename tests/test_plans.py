@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from shopstar import jobs
-from shopstar.operators.spread import spread
+from shopstar.operators.spread import looked_up, spread
 from shopstar.plans import reports, warehouse
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source
@@ -81,3 +81,24 @@ def test_lines_are_counted_per_order_in_tasks_of_a_bounded_size(spark, sf0001, m
     tasks = -(-load_source(spark, sf0001).order_items.count() // 50)
     by_order = re.findall(r"hashpartitioning\([^)]*\border_id#[^)]*, (\d+)\), (\w+)", plan_of(getattr(jobs, name)(spark, sf0001)))
     assert by_order and set(by_order) == {(str(tasks), "REPARTITION_BY_NUM")}
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_trend"])
+def test_lines_stay_with_their_order_when_products_are_too_many_to_broadcast(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(warehouse, "spread", partial(spread, per_task=50))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        by_order = re.findall(r"hashpartitioning\([^)]*\border_id#[^)]*, \d+\), (\w+)", plan_of(getattr(jobs, name)(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert by_order and set(by_order) == {"REPARTITION_BY_NUM"}
+
+
+@pytest.mark.parametrize("for_all, join", [(10, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
+def test_rows_look_up_their_parents_without_being_sorted(spark, for_all, join):
+    rows = spark.range(100).selectExpr("id", "if(id < 90, 3, id) AS parent")
+    found = rows.join(looked_up(spark.range(10).selectExpr("id AS parent"), 100, per_task=50, for_all=for_all), "parent")
+    plan = plan_of(found)
+    assert join in plan and "Sort [" not in plan
+    assert sorted(r.id for r in found.collect()) == list(range(90))
