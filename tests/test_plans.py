@@ -83,7 +83,7 @@ def test_lines_are_counted_per_order_in_tasks_of_a_bounded_size(spark, sf0001, m
     assert by_order and set(by_order) == {(str(tasks), "REPARTITION_BY_NUM")}
 
 
-@pytest.mark.parametrize("name", ["revenue_by_country", "monthly_sales_trend", "top_customers_favorite_category"])
+@pytest.mark.parametrize("name", ["revenue_by_country", "monthly_sales_trend", "top_customers_favorite_category", "year_over_year_revenue"])
 def test_lines_stay_with_their_order_when_products_are_too_many_to_broadcast(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(warehouse, "spread", partial(spread, per_task=50))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
