@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstar.schemas import schema
 from shopstar.functions import date_key, day_name, month_name, timestamp_literal, week_number, year_month
-from shopstar.operators.spread import looked_up, spread
+from shopstar.operators.spread import look_up, spread
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import Source
 
@@ -159,7 +159,7 @@ def ordered_lines(src: Source, headers: DataFrame | None = None, items: DataFram
     headers = src.order_headers if headers is None else headers
     items = src.order_items if items is None else items
     rows = items.count() if rows is None else rows
-    live_headers = headers.join(looked_up(src.customers.select("customer_id"), rows), "customer_id", "left_semi").select(
+    live_headers = look_up(headers, src.customers.select("customer_id"), "customer_id", rows, "order_id", "left_semi").select(
         "order_id",
         "customer_id",
         date_key("order_date").alias("date_id"),
@@ -186,7 +186,7 @@ def order_facts(src: Source, headers: DataFrame | None = None, items: DataFrame
     live_products = src.products.join(
         src.categories.select("category_id"), "category_id", "left_semi"
     ).select("product_id", "category_id")
-    sold = items.join(looked_up(live_products, rows), "product_id", "inner")
+    sold = look_up(items, live_products, "product_id", rows, "order_item_id")
     return ordered_lines(src, headers, sold, rows).select(*FACT_COLUMNS)
 
 

@@ -7,9 +7,10 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstar import jobs
-from shopstar.operators.spread import looked_up, spread
+from shopstar.operators.spread import look_up, looked_up, spread
 from shopstar.plans import reports, warehouse
 from shopstar.sources.lake import Lake
 from shopstar.sources.tables import load_source
@@ -102,3 +103,17 @@ def test_rows_look_up_their_parents_without_being_sorted(spark, for_all, join):
     plan = plan_of(found)
     assert join in plan and "Sort [" not in plan
     assert sorted(r.id for r in found.collect()) == list(range(90))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_rows_of_a_common_parent_are_looked_up_in_several_tasks(spark, how):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id < 900 THEN 3 WHEN id < 990 THEN id END AS parent")
+    parents = spark.range(950).selectExpr("id AS parent")
+    found = look_up(rows, parents, "parent", 1000, "id", how, per_task=50, for_all=9)
+    assert set(found.columns) == {"parent", "id"}
+    assert "ShuffledHashJoin" in plan_of(found)
+    with_task = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in with_task) == list(range(950))
+    assert len({r.task for r in with_task if r.parent == 3}) > 1
