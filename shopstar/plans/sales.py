sales_cube: count orders with the amounts, customers by country

Symptom: sales_cube shuffled 603 MB for 0.07 GB of input (3.3 million order lines), though it needs each line only with its order and its customer.
Evidence: after the fact build, the 3.1 million rows per order and category were exchanged five more times: for the country, for amounts, for orders (twice) and for customers (twice); the 24 groups of every customer alone wrote 124 MB and took a third of the CPU time.
Fix: Mark one row of each order while its lines are still together, so orders add up like amounts; add up per customer before the country is looked up; tell customers apart only in the 12 groups of their country and add countries up afterwards. Only orders with several headers are still counted from their distinct groups. Periods travel as integers.
Effect: at 1 GB of input CPU 1735 -> 1011 s, shuffle 5.88 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 445 -> 449 MB; at 6 GB of input CPU 8232 -> 4644 s, shuffle 39.46 -> 29.16 GB, spill 0.16 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 944 -> 449 MB; with hot keys, at 1 GB of input CPU 1347 -> 870 s, shuffle 4.66 -> 3.32 GB, spill 0.12 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 672 -> 688 MB.

@@ -18,75 +18,99 @@ MONEY = "decimal(18,2)"
 
 # ------------------------------------------------------------------ cube
 
-#: What an order has once, and what its lines have.
-ORDER_DIMENSIONS = ("year_month", "country", "order_status")
-CUBE_DIMENSIONS = ("year", "year_month", "category_id", "country", "order_status")
+#: The dimensions of an order line, apart from its customer's country.
+LINE_DIMENSIONS = ("period", "order_status", "category_id")
+_AMOUNTS = ("num_lines", "units", "revenue")
 _TOTALS = ("num_lines", "num_orders", "num_customers", "units", "revenue")
 
 
-def _groupings(by_category: bool = True) -> Column:
-    """Every group that a row of the finest level counts in, as structs; a totalled dimension is NULL."""
-    year = F.left("year_month", F.lit(4)).cast("int")
-    periods = [(None, None), (year, None), (year, F.col("year_month"))]
-    groups = [
-        [*period, F.col("category_id") if category else None, F.col("country") if country else None, F.col("order_status") if status else None]
-        for period, category, country, status in product(periods, (True, False) if by_category else (False,), (True, False), (True, False))
-    ]
-    types = ("int", "string", "bigint", "string", "string")
+def _groupings(countries: tuple[bool, ...] = (True, False)) -> Column:
+    """Every group that a row of a month counts in, as structs; a totalled dimension is NULL. ``countries`` tells whether the country is kept.
+
+    A period is the date key of its days with zeros for the day, and for the month if it is a year.
+    """
+    month = F.col("period")
+    levels = product((F.lit(None).cast("int"), month - month % 10000, month), (True, False), countries, (True, False))
     return F.explode(F.array(*[
-        F.struct(*[(F.lit(None) if c is None else c).cast(t).alias(n) for c, t, n in zip(group, types, CUBE_DIMENSIONS)]) for group in groups
+        F.struct(period.alias("period"), *[
+            F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in (("category_id", category), ("country", country), ("order_status", status))
+        ]) for period, category, country, status in levels
     ])).alias("cell")
 
 
-def _summed(cells: DataFrame, *measures: str, by_category: bool = True) -> DataFrame:
-    """Totals of additive measures in every group."""
-    return cells.select(_groupings(by_category), *measures).groupBy("cell").agg(*[F.sum(m).alias(m) for m in measures])
+#: Rows whose cells are told apart in one task; each is in 12 groups of its country, or in 24.
+CELLS_PER_TASK = 100_000
 
 
-#: Rows whose cells are told apart in one task; each is in 24 groups.
-CELLS_PER_TASK = 100_000
+def _order_lines(facts: DataFrame) -> DataFrame:
+    """Lines added up per order and category, and whether the order has one header (``once``) and is counted at this row (``first``)."""
+    head, order = ("customer_id", "period", "order_status"), Window.partitionBy("order_id")
+    date = F.coalesce("date_id", F.raise_error(F.lit("An order line has no date")))
+    sold = facts.withColumn("period", date - date % 100).groupBy("order_id", *head, "category_id").agg(
+        F.count(F.lit(1)).alias("num_lines"), F.sum("quantity").alias("units"), F.sum("total_amount").cast(MONEY).alias("revenue")
+    )
+    sold = sold.withColumn("once", F.min(F.struct(*head)).over(order) == F.max(F.struct(*head)).over(order))
+    return sold.withColumn("first", F.col("once") & (F.col("category_id") == F.min("category_id").over(order)))
 
 
-def _distinct(cells: DataFrame, rows: int, key: str, measure: str) -> DataFrame:
-    """Distinct values of ``key`` in every group. Each value's cells are brought together once, in tasks that hold theirs in memory, and counted there."""
-    return spread(cells, rows, key, per_task=CELLS_PER_TASK).select(key, _groupings()).distinct().groupBy("cell").agg(F.count(F.lit(1)).alias(measure))
+def _country_cells(sold: DataFrame, customers: DataFrame, rows: int) -> DataFrame:
+    """Customers in every group that keeps the country; in the finest groups also amounts and orders.
+
+    What a customer bought is added up for each month, status and category before it
+    is brought together, so a customer with many orders takes no more than these.
+    A customer stored with several countries counts in each; ``home`` marks one of them.
+    """
+    bought = spread(sold.drop("order_id"), rows, "customer_id", *LINE_DIMENSIONS).groupBy("customer_id", *LINE_DIMENSIONS).agg(
+        *[F.sum(m).cast(MONEY if m == "revenue" else "bigint").alias(m) for m in _AMOUNTS],
+        F.count_if("once").alias("orders_in_category"), F.count_if("first").alias("orders"),
+    )
+    homes = spread(customers.select("customer_id", "country"), rows, "customer_id", per_task=CELLS_PER_TASK)
+    homes = homes.withColumn("home", F.col("country") == F.min("country").over(Window.partitionBy("customer_id")))
+    cells = spread(bought, rows, "customer_id", per_task=CELLS_PER_TASK).join(homes, "customer_id").select("*", _groupings(countries=(True,)))
+    finest = (F.col("cell.period") % 10000 != 0) & F.col("cell.category_id").isNotNull() & F.col("cell.order_status").isNotNull()
+    each = cells.groupBy("customer_id", "home", "cell").agg(
+        *[F.sum(F.when(finest, F.col(m))).alias(m) for m in _AMOUNTS],
+        *[F.max(F.when(finest, F.col(m))).alias(m) for m in ("orders_in_category", "orders")],
+    )
+    measures = (*_AMOUNTS, "orders_in_category", "orders")
+    return each.groupBy("home", "cell").agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("num_customers"))
 
 
 def sales_cube(star: Star) -> DataFrame:
     """Sales for every combination of period, category, country and status, with all subtotals.
 
-    Lines are added up per order and category first. From there, amounts and numbers
-    of orders are added up cell by cell, as an order has one month, country and status;
-    orders with several (repeated headers) and customers are counted from their
-    distinct cells. So no copy of the fact is made for the 24 groupings. Steps that hold
-    orders or customers in memory get tasks of a bounded number of rows, so they don't spill.
+    Lines are added up per order and category, then per customer, month, status and
+    category. From there, amounts and orders are added up cell by cell, as an order has
+    one month, country and status, and customers once for their country. Only orders
+    with several (repeated headers) are counted from their distinct cells. So no copy of
+    the fact is made for the 24 groupings. Steps that hold orders or customers in memory
+    get tasks of a bounded number of rows, so they don't spill.
     """
     use_checkpoint_dir(star.order_facts.sparkSession)
-    keys = ["order_id", "customer_id", "year_month", "order_status", "category_id"]
-    lines = star.order_facts.withColumn("year_month", key_year_month("date_id"))
-    sold = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_lines"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
-    sold = sold.join(star.customer_dim.select("customer_id", "country"), "customer_id").checkpoint()
-    rows = sold.count()
-
-    finest = [*ORDER_DIMENSIONS, "category_id"]
-    amounts = sold.groupBy(*finest).agg(*[F.sum(m).alias(m) for m in ("num_lines", "units", "revenue")])
-    orders = spread(sold, rows, "order_id").groupBy("order_id", *ORDER_DIMENSIONS).agg(F.collect_set("category_id").alias("categories"))
-    orders = orders.withColumn("homes", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
-    bought = spread(sold.select("customer_id", *finest), rows, "customer_id", *finest).distinct()
-    once, often = orders.where("homes = 1"), orders.where("homes > 1")
-    in_category = once.select(*ORDER_DIMENSIONS, F.explode("categories").alias("category_id"))
-    in_category = in_category.groupBy(*finest).agg(F.count(F.lit(1)).alias("num_orders"))
-    in_any = once.groupBy(*ORDER_DIMENSIONS).agg(F.count(F.lit(1)).alias("num_orders"))
+    sold = _order_lines(star.order_facts).checkpoint()
+    rows, repeated = sold.agg(F.count(F.lit(1)), F.count_if(~F.col("once"))).first()
+
+    cells = _country_cells(sold, star.customer_dim, rows).checkpoint()
+    counts_once = F.col("home") | F.col("cell.country").isNotNull()
+    orders = F.when(F.col("cell.category_id").isNull(), F.col("orders")).otherwise(F.col("orders_in_category"))
+    finest = cells.where("num_lines is not null").select("cell.*", "home", *_AMOUNTS, "orders_in_category", "orders")
+    anywhere = F.col("cell").withField("country", F.lit(None).cast("string"))
     found = [
-        _summed(amounts, "num_lines", "units", "revenue"),
-        _summed(in_category, "num_orders").where("cell.category_id is not null"),
-        _summed(in_any, "num_orders", by_category=False),
-        _distinct(often.select("order_id", *ORDER_DIMENSIONS, F.explode("categories").alias("category_id")), rows, "order_id", "num_orders"),
-        _distinct(bought, rows, "customer_id", "num_customers"),
+        finest.select(_groupings(), "home", *_AMOUNTS, "orders_in_category", "orders").select("cell", *_AMOUNTS, F.when(counts_once, orders).alias("num_orders")),
+        cells.select("cell", "num_customers"),
+        cells.where("home").select(anywhere.alias("cell"), "num_customers"),
     ]
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    cube = cells.groupBy("cell").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY if m == "revenue" else "bigint").alias(m) for m in _TOTALS])
-    return cube.select("cell.*", *_TOTALS)
+    if repeated:
+        several = sold.where(~F.col("once")).join(star.customer_dim.select("customer_id", "country"), "customer_id")
+        several = spread(several, repeated, "order_id", per_task=CELLS_PER_TASK).select("order_id", _groupings()).distinct()
+        found.append(several.select("cell", F.lit(1).alias("num_orders")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    cube = every.groupBy("cell").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY if m == "revenue" else "bigint").alias(m) for m in _TOTALS])
+    period = F.col("cell.period")
+    return cube.select(
+        (period / 10000).cast("int").alias("year"), F.when(period % 10000 != 0, key_year_month(period)).alias("year_month"),
+        "cell.category_id", "cell.country", "cell.order_status", *_TOTALS,
+    )
 
 
 # --------------------------------------------------------------- baskets

@@ -51,6 +51,39 @@ def test_cube_counts_orders_and_customers_once_in_every_group(spark, monkeypatch
     assert found == _cube(lines)
 
 
+def test_cube_with_repeated_customers_and_headers(spark):
+    # Customer 1 is stored with two countries and customer 2 twice with one, so their lines count twice, but orders and customers once.
+    countries = [(1, "Norway"), (1, "Peru"), (2, "Peru"), (2, "Peru"), (3, None)]
+    customers = [(i, "A", "B", f"{i}@example.com", None, None, c, DAY, T0) for i, c in countries]
+    # Order 4 has two headers alike, and order 5 has headers of two customers.
+    heads = [header(o, c, DAY, "1.00") for o, c in ((1, 1), (2, 2), (3, 3), (4, 1), (4, 1), (5, 2), (5, 3), (6, 1))]
+    items = [line(i, 1 + i % 6, (10, 11, 12)[i % 3 if i < 12 else 0], 1, "10.00") for i in range(18)]
+    category = {10: 1, 11: 2, 12: 2}
+    lines = [
+        (o, h[1], h[2], category[p], country or "Unknown", h[4].strip().lower(), q, total)
+        for _, o, p, q, _, total in items for h in heads if h[0] == o for c, country in countries if c == h[1]
+    ]
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in sales.sales_cube(warehouse.build_star(spark, source(spark, customers=customers, headers=heads, items=items))).collect()}
+    assert found == _cube(lines)
+
+
+def test_cube_refuses_lines_without_a_date(spark):
+    src = source(spark, headers=[header(1, 1, DAY, "1.00"), header(2, 1, None, "1.00")], items=[line(1, 1, 10, 1, "10.00"), line(2, 2, 10, 1, "10.00")])
+    with pytest.raises(Exception, match="no date"):
+        sales.sales_cube(warehouse.build_star(spark, src)).collect()
+
+
+@pytest.mark.parametrize("customers_of_order_1", [[1], [1, 2]])
+def test_cube_deals_out_by_order_only_what_has_several_headers(spark, monkeypatch, customers_of_order_1):
+    dealt = []
+    monkeypatch.setattr(sales, "spread", lambda df, rows, *keys, **sizes: dealt.append((keys[0], rows)) or spread(df, rows, *keys, **sizes))
+    heads = [header(1, c, DAY, "1.00") for c in customers_of_order_1] + [header(2, 1, DAY, "1.00")]
+    src = source(spark, headers=heads, items=[line(i, 1 + i % 2, 10, 1, "10.00") for i in range(6)])
+    total = sales.sales_cube(warehouse.build_star(spark, src)).where("year is null and category_id is null and country is null and order_status is null").first()
+    assert (total.num_orders, total.num_customers) == (2, len(customers_of_order_1))
+    assert [rows for key, rows in dealt if key == "order_id"] == ([] if len(customers_of_order_1) == 1 else [2])
+
+
 @pytest.mark.parametrize("rows_per_task", [100_000, 30])
 def test_large_baskets_are_paired_in_blocks_without_losing_a_pair(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(sales, "spread", partial(spread, per_task=rows_per_task))
