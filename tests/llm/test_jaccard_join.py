@@ -107,6 +107,20 @@ def test_the_tree_rules_out_unrelated_long_texts():
     assert 666 in found[5] and sum(map(len, found)) < 60 * 6.66
 
 
+def test_sets_that_share_only_a_phrase_are_not_compared(monkeypatch):
+    rng = np.random.default_rng(4)
+    phrase = rng.integers(0, 2**63, 20, np.uint64)
+    sets = [np.unique(np.r_[phrase, rng.integers(0, 2**63, 180, np.uint64)]) for _ in range(60)]
+    copy = np.unique(np.r_[sets[7][:190], rng.integers(0, 2**63, 10, np.uint64)])
+    compared = []
+    monkeypatch.setattr(jaccard_join, "count_vectors", lambda own, f=jaccard_join.count_vectors: compared.append(len(own)) or f(own))
+    empty = np.zeros(0, np.uint64)
+    assert {frozenset(x) for x in jaccard_join._links(np.arange(62), [*sets, copy, empty], 75)} == {frozenset((7, 60))}
+    assert compared == [3]
+    assert not list(jaccard_join._links(np.arange(60), sets, 75))
+    assert compared == [3]
+
+
 def test_sets_can_meet_by_as_many_hashes_as_an_exact_join_needs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "KEYS", 0)
     rows = _texts(8)
