@@ -5,18 +5,19 @@ bookmarks before and after, are kept as a table of runs. Runs that are due are
 found by comparing it with the landed files, and a replayed date finds the
 bookmark it had before, so stops, restarts and replays change nothing.
 
-All runs due for a source are loaded together: their files are read once for
-the newest change times of each date, which fix all bookmarks, and once to write
-the rows, in a folder for each date. Only these dates' control rows reach the
+All runs due for a source are loaded together: their files, except those of the
+last date, are read once for the newest change times of each date, which fix all
+bookmarks, and all are read once to write the rows, in a folder for each date. Only these dates' control rows reach the
 Spark driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopstar import schemas
@@ -45,27 +46,54 @@ def day_bookmarks(newest: Mapping[dt.date, dt.datetime | None], start: dt.dateti
     return found
 
 
-def _load_snapshots(lake: Lake, source: Row, rows: DataFrame, due: list[dt.date], newest_done: dt.date | None) -> list[tuple]:
-    """Count each date's snapshot; the newest one becomes the bronze table, unless a newer one is there."""
-    counts = dict(map(tuple, rows.groupBy("run_date").count().collect()))
+def _load_snapshots(lake: Lake, source: Row, read: Callable[[list[dt.date]], DataFrame], due: list[dt.date], newest_done: dt.date | None) -> list[tuple]:
+    """Count each date's snapshot; the newest one becomes the bronze table, where it is counted, unless a newer one is there."""
+    counts, others = {}, due
     if newest_done is None or due[-1] >= newest_done:
-        lake.replace(rows.where(F.col("run_date") == F.lit(due[-1])).drop("run_date"), source["table_name"])
+        others = due[:-1]
+        stored = lake.replace(read(due[-1:]).where(F.col("run_date") == F.lit(due[-1])).drop("run_date"), source["table_name"])
+        counts[due[-1]] = stored.count()
+    if others:
+        counts |= dict(map(tuple, read(others).groupBy("run_date").count().collect()))
     return [(day, source["source_id"], counts.get(day, 0), None, None) for day in due]
 
 
-def _load_changes(lake: Lake, source: Row, rows: DataFrame, due: list[dt.date], start: dt.datetime, known: dict[dt.date, dt.datetime]) -> list[tuple]:
-    """Write each date's rows changed after its bookmark into the date's folder of the bronze table."""
-    spark, changed = rows.sparkSession, parse_timestamp(source["watermark_column"])
-    past = F.max(F.when(changed < F.col("run_date").cast("timestamp_ntz"), changed))
-    newest = dict.fromkeys(due) | dict(map(tuple, rows.groupBy("run_date").agg(past).collect()))
+def changed_since(rows: DataFrame, bookmarks: DataFrame, changed: Column) -> DataFrame:
+    """Rows that ``changed`` after the bookmark of their ``run_date``.
+
+    No bookmark is without a date, so dates are compared as if nulls could be equal. Otherwise Spark
+    first drops rows without a date, and takes the date from the file's name once more for that.
+    """
+    marks = bookmarks.withColumnRenamed("run_date", "due")
+    return rows.join(marks, F.col("run_date").eqNullSafe(F.col("due"))).where(changed > F.col("bookmark")).select(*rows.columns)
+
+
+def _load_changes(
+    lake: Lake, source: Row, read: Callable[[list[dt.date]], DataFrame], due: list[dt.date], start: dt.datetime, known: dict[dt.date, dt.datetime]
+) -> list[tuple]:
+    """Write each date's rows changed after its bookmark into the date's folder of the bronze table.
+
+    A bookmark follows from the dates before it. So the last date is read only to
+    be loaded, and its newest change is found among the rows written.
+    """
+    changed, last = parse_timestamp(source["watermark_column"]), due[-1]
+    in_time = changed < F.col("run_date").cast("timestamp_ntz")
+    newest = dict.fromkeys(due)
+    if due[:-1]:
+        newest |= dict(map(tuple, read(due[:-1]).groupBy("run_date").agg(F.max(F.when(in_time, changed))).collect()))
     marks = day_bookmarks(newest, start, known)
+    rows = read(due)
+    spark = rows.sparkSession
     # One row for each date.
     before = F.broadcast(spark.createDataFrame([(day, marks[day][0]) for day in due], "run_date date, bookmark timestamp_ntz"))
     target = lake.path(source["table_name"])
-    loaded = rows.join(before, "run_date").where(changed > F.col("bookmark")).select(*rows.columns)
+    loaded = changed_since(rows, before, changed)
     loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(target)
     written = spark.read.schema(loaded.schema).parquet(target).where(F.col("run_date").isin(due))
-    counts = dict(map(tuple, written.groupBy("run_date").count().collect()))
+    found = written.groupBy("run_date").agg(F.count(F.lit(1)), F.max(F.when((F.col("run_date") == F.lit(last)) & in_time, changed))).collect()
+    counts = {day: n for day, n, _ in found}
+    newest[last] = next((at for day, _, at in found if day == last), None)
+    marks = day_bookmarks(newest, start, known)
     return [(day, source["source_id"], counts.get(day, 0), *marks[day]) for day in due]
 
 
@@ -89,12 +117,12 @@ def load_landed_drops(lake: Lake, config: DataFrame, watermarks: DataFrame, sour
         if not due:
             continue
         kind = schemas.CONTROL_SCHEMAS[ingest.drop_table_of(s, source_drops)].names
-        rows = drops.read_landed_drops(spark, pattern, tuple(c for c in kind if c != "file_name"), due, root)
+        read = partial(drops.read_landed_drops, spark, pattern, tuple(c for c in kind if c != "file_name"), root=root)
         if s["load_type"].strip().upper() == "FULL":
-            made += _load_snapshots(lake, s, rows, due, max(done, default=None))
+            made += _load_snapshots(lake, s, read, due, max(done, default=None))
         else:
             start = ingest.stored_bookmark(watermarks, s["source_id"], s["watermark_column"])
-            made += _load_changes(lake, s, rows, due, start, {d: mark for d, mark in done.items() if d not in due})
+            made += _load_changes(lake, s, read, due, start, {d: mark for d, mark in done.items() if d not in due})
     if made:
         new = spark.createDataFrame(made, RUN_SCHEMA)
         runs = lake.replace(runs.join(F.broadcast(new), ["run_date", "source_id"], "left_anti").unionByName(new), RUNS)

@@ -6,9 +6,12 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstar import schemas
+from shopstar.functions import parse_timestamp
 from shopstar.plans import ingest, landing
+from shopstar.sources import drops
 from shopstar.sources.lake import Lake
 
 KINDS = {1: "order_files", 2: "customer_files"}
@@ -83,3 +86,26 @@ def test_a_stop_between_data_and_bookmarks_changes_nothing(spark, landed, tmp_pa
     assert len(_bronze(spark, lake)) == 5
     _land(landed, DAYS[3], ["2024-03-02 08:00:00", "2024-03-03 08:00:00"])
     assert _run(spark, lake, landed)[3] == (1, 4, 1, "03-02 09", "03-03 08")
+
+
+def test_files_of_the_last_date_are_read_once(spark, landed, tmp_path, monkeypatch):
+    read, dates = drops.read_landed_drops, []
+    monkeypatch.setattr(drops, "read_landed_drops", lambda spark, pattern, columns, due, root: dates.append([d.day for d in due]) or read(spark, pattern, columns, due, root))
+    lake = Lake(spark, f"{tmp_path}/lake")
+    assert _run(spark, lake, landed) == EXPECTED
+    assert sorted(dates) == [[1], [1, 2], [1, 2, 3], [3]]
+    dates.clear()
+    _land(landed, DAYS[3], ["2024-03-02 08:00:00", "2024-03-03 08:00:00"])
+    assert _run(spark, lake, landed)[3] == (1, 4, 1, "03-02 09", "03-03 08")
+    assert dates == [[4]]
+
+
+def test_a_date_is_taken_from_the_file_name_once(spark, landed):
+    columns = tuple(c for c in schemas.ORDER_FILE_COLUMNS if c != "file_name")
+    rows = drops.read_landed_drops(spark, f"{landed}/in/orders_[YYYY-MM-DD].csv", columns, DAYS[:2], str(landed))
+    marks = spark.createDataFrame([(DAYS[0], dt.datetime(2024, 2, 28))], "run_date date, bookmark timestamp_ntz")
+    undated = rows.withColumn("run_date", F.lit(None).cast("date"))
+    assert landing.changed_since(undated, marks, parse_timestamp("last_modified_date")).count() == 0
+    found = landing.changed_since(rows, marks, parse_timestamp("last_modified_date"))
+    assert sorted(r.order_id for r in found.collect()) == ["1", "2"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
